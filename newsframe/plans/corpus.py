@@ -167,7 +167,9 @@ def model_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned bodies with each token replaced by its lexicon lemma."""
     from newsframe.operators.linguistics import lemmatize_text
-    raw = _raw(spark, data_dir).select("article_id", T.clean_text(F.col("text")).alias("clean_body"))
+    from newsframe.operators.vectorize import spread_by_document
+    raw = spread_by_document(_raw(spark, data_dir).select("article_id", "text"))
+    raw = raw.select("article_id", T.clean_text(F.col("text")).alias("clean_body"))
     return lemmatize_text(raw, tables.tag_lexicon(spark, data_dir), "clean_body", "lemmas")
 
 
