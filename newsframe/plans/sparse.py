@@ -415,3 +415,87 @@ def error_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = error_rows(spark, data_dir)
     write_template(rows, workspace(spark, "review", "multinomial_nb_template"))
     return rows
+
+
+# -- logistic regression and linear SVM on the default features ------------------------
+
+def _vocab_terms(sf: SparseFeatures) -> list[str]:
+    """The default vocabulary in term-index order (model-sized, bounded by max_features)."""
+    rows = sf.vocab.select("term", "term_idx").orderBy("term_idx").collect()
+    return [r["term"] for r in rows]
+
+
+def logistic_regression_weights(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
+    """Term weights and intercept (term null) of L2 logistic regression on train counts."""
+    sf = _default_features(spark, data_dir)
+    terms = _vocab_terms(sf)
+    docs = config_documents(spark, data_dir, [DEFAULT_TEXT]).where(F.col("split") == "train")
+    train = M.count_vectors(docs.select("label", "terms"), "terms", terms).persist()
+    model = M.logistic_regression(train, C=C)
+    coef = model.coefficients.toArray()
+    rows = [(t, float(coef[i])) for i, t in enumerate(terms)] + [(None, float(model.intercept))]
+    return spark.createDataFrame(rows, "term string, weight double")
+
+
+def linear_svm_weights(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
+    """Term weights and intercept (term null) of the squared-hinge linear SVM on train counts."""
+    sf = _default_features(spark, data_dir)
+    terms = _vocab_terms(sf)
+    train_feats = sf.features.where(F.col("split") == "train")
+    packed = V.sparse_rows(train_feats, [], DOC_IDS)
+    docs = sf.docs.where(F.col("split") == "train").select(*DOC_IDS)
+    rows = docs.join(packed, DOC_IDS, "left").select(
+        "label", F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
+        F.coalesce("values", F.array().cast("array<double>")).alias("values")).persist()
+    w, b, _ = M.fit_squared_hinge(rows, len(terms), C=C)
+    out = [(t, float(w[i])) for i, t in enumerate(terms)] + [(None, float(b))]
+    return spark.createDataFrame(out, "term string, weight double")
+
+
+def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2 logistic regression (C = 1) on default bag-of-words train features."""
+    return logistic_regression_weights(spark, data_dir)
+
+
+def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared-hinge linear SVM (C = 1, penalised intercept) on default train features."""
+    return linear_svm_weights(spark, data_dir)
+
+
+OVERLAP_MODELS = ("logistic_regression", "multinomial_nb", "linear_svm")
+
+
+def term_overlap_table(tops: DataFrame, models: tuple[str, ...] = OVERLAP_MODELS) -> DataFrame:
+    """Intersection size and Jaccard index of top-term sets per model pair and direction."""
+    spark = tops.sparkSession
+    pairs = spark.createDataFrame(
+        [(d, a, b) for d in ("fake", "real") for i, a in enumerate(models) for b in models[i:]],
+        "direction string, model_a string, model_b string")
+    sizes = tops.groupBy("model", "direction").agg(F.count(F.lit(1)).alias("n"))
+    a = tops.select(F.col("model").alias("model_a"), "direction", "term")
+    b = tops.select(F.col("model").alias("model_b"), "direction", "term")
+    inter = a.join(b, ["direction", "term"]).groupBy("direction", "model_a", "model_b").agg(
+        F.count(F.lit(1)).alias("overlap"))
+    sa = sizes.select(F.col("model").alias("model_a"), "direction", F.col("n").alias("na"))
+    sb = sizes.select(F.col("model").alias("model_b"), "direction", F.col("n").alias("nb"))
+    out = (pairs.join(inter, ["direction", "model_a", "model_b"], "left")
+           .join(sa, ["direction", "model_a"], "left").join(sb, ["direction", "model_b"], "left")
+           .fillna(0, subset=["overlap", "na", "nb"]))
+    union = F.col("na") + F.col("nb") - F.col("overlap")
+    return out.select("direction", "model_a", "model_b", F.col("overlap").cast("long").alias("overlap"),
+                      F.when(union > 0, F.col("overlap") / union).otherwise(F.lit(0.0)).alias("jaccard"))
+
+
+def term_overlap(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """Agreement of logistic regression, Naive Bayes and SVM on their top-15 terms."""
+    weights = {
+        "logistic_regression": logistic_regression_weights(spark, data_dir),
+        "multinomial_nb": nb_weights(spark, data_dir),
+        "linear_svm": linear_svm_weights(spark, data_dir),
+    }
+    tops = None
+    for name, w in weights.items():
+        t = directional_top(w.where(F.col("term").isNotNull()), n).select(
+            F.lit(name).alias("model"), "direction", "term")
+        tops = t if tops is None else tops.unionByName(t)
+    return term_overlap_table(tops)
