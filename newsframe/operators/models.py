@@ -158,13 +158,18 @@ def logistic_regression(train: DataFrame, C: float = 1.0, max_iter: int = 1000,
 _GRAD_SCHEMA = T.StructType([T.StructField("j", T.IntegerType()), T.StructField("g", T.DoubleType())])
 
 
-def _hinge_partition(w_b, dim: int, C: float):
-    """Per-partition loss and gradient of ``C * sum(max(0, 1 - y m)^2)``."""
+def _loss_partition(w_b, dim: int, C: float, loss: str):
+    """Per-partition loss and gradient of ``C * sum(loss(y * margin))``.
+
+    ``loss`` is ``squared_hinge`` (``max(0, 1 - z)^2``) or ``logistic``
+    (``ln(1 + exp(-z))``).  Emits the non-zero gradient entries, the intercept
+    entry at index ``dim`` and the loss at index -1.
+    """
     w = np.asarray(w_b[:-1])
     b = float(w_b[-1])
 
     def run(batches):
-        loss = 0.0
+        total = 0.0
         grad = np.zeros(dim + 1)
         touched = False
         for pdf in batches:
@@ -173,51 +178,92 @@ def _hinge_partition(w_b, dim: int, C: float):
             touched = True
             lens = pdf["indices"].map(len).to_numpy()
             rows = np.repeat(np.arange(len(pdf)), lens)
-            idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["indices"]]) if lens.sum() else np.zeros(0, np.int64)
-            val = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf["values"]]) if lens.sum() else np.zeros(0)
+            if lens.sum():
+                idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["indices"]])
+                val = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf["values"]])
+            else:
+                idx, val = np.zeros(0, np.int64), np.zeros(0)
             y = np.where(pdf["label"].to_numpy() == 1, 1.0, -1.0)
-            m = np.bincount(rows, weights=val * w[idx], minlength=len(pdf)) + b
-            slack = np.maximum(0.0, 1.0 - y * m)
-            loss += C * float(np.sum(slack * slack))
-            coef = -2.0 * C * y * slack
+            z = y * (np.bincount(rows, weights=val * w[idx], minlength=len(pdf)) + b)
+            if loss == "squared_hinge":
+                slack = np.maximum(0.0, 1.0 - z)
+                total += C * float(np.sum(slack * slack))
+                coef = -2.0 * C * y * slack
+            else:
+                total += C * float(np.sum(np.logaddexp(0.0, -z)))
+                coef = -C * y * np.exp(-np.logaddexp(0.0, z))
             grad[:dim] += np.bincount(idx, weights=val * coef[rows], minlength=dim)
             grad[dim] += float(np.sum(coef))
         if touched:
             nz = np.nonzero(grad)[0]
-            yield pd.DataFrame({"j": np.append(nz, -1).astype("int32"),
-                                "g": np.append(grad[nz], loss)})
+            yield pd.DataFrame({"j": np.append(nz, -1).astype("int32"), "g": np.append(grad[nz], total)})
     return run
 
 
-def fit_squared_hinge(rows: DataFrame, dim: int, C: float = 1.0, max_iter: int = 500,
-                      gtol: float = 1e-6, memory: int = 10) -> tuple[np.ndarray, float, int]:
-    """Minimise ``0.5 (|w|^2 + b^2) + C * sum(max(0, 1 - y (w.x + b))^2)``.
+# Training rows per partition when a fit sizes its own partitions.
+ROWS_PER_PARTITION = 20_000
+# Up to this many partitions, partial gradients are summed on the driver.
+DIRECT_SUM_PARTITIONS = 16
+
+
+def fit_linear(rows: DataFrame, dim: int, C: float = 1.0, loss: str = "squared_hinge",
+               penalize_intercept: bool = True, max_iter: int = 1000, gtol: float = 1e-6,
+               memory: int = 20) -> tuple[np.ndarray, float, int]:
+    """Minimise ``0.5 |w|^2 (+ 0.5 b^2) + C * sum(loss(y (w.x + b)))`` over sparse rows.
 
     ``rows`` has one row per training document with ``label`` and the sparse
-    ``indices``/``values`` arrays; it should be persisted by the caller.  Each
+    ``indices``/``values`` arrays.  They are re-partitioned to about
+    ``ROWS_PER_PARTITION`` rows per task and persisted for the fit.  Each
     evaluation is one pass that emits per-partition gradient entries, summed
-    by index in a shuffle and collected as a model-sized vector.  Returns the
+    by index in a shuffle and collected as a model-sized vector; the L-BFGS
+    iterations run on the driver over that vector only.  Returns the
     weights, the intercept and the number of iterations.
     """
+    spark = rows.sparkSession
     rows = rows.select("label", "indices", "values")
-
-    def f_and_g(x: np.ndarray) -> tuple[float, np.ndarray]:
-        parts = rows.mapInPandas(_hinge_partition(x.tolist(), dim, C), _GRAD_SCHEMA)
-        summed = parts.groupBy("j").agg(F.sum("g").alias("g")).collect()
-        g = np.zeros(dim + 1)
-        loss = 0.0
+    n_rows = rows.count()
+    cap = max(1, spark.sparkContext.defaultParallelism * 4)
+    rows = rows.repartition(max(1, min(cap, -(-n_rows // ROWS_PER_PARTITION)))).persist()
+    reg = np.ones(dim + 1)
+    if not penalize_intercept:
+        reg[dim] = 0.0
+    few = rows.rdd.getNumPartitions() <= DIRECT_SUM_PARTITIONS
+
+    def collect_vector(parts: DataFrame) -> tuple[np.ndarray, float]:
+        # With few partitions the partial vectors are summed on the driver
+        # (one stage); otherwise a shuffle sums them by index first.
+        out = np.zeros(dim + 1)
+        extra = 0.0
+        summed = parts.collect() if few else parts.groupBy("j").agg(F.sum("g").alias("g")).collect()
         for r in summed:
             if r["j"] < 0:
-                loss = r["g"]
+                extra += r["g"]
             else:
-                g[r["j"]] = r["g"]
-        loss += 0.5 * float(x @ x)
-        return loss, g + x
+                out[r["j"]] += r["g"]
+        return out, extra
+
+    def f_and_g(x: np.ndarray) -> tuple[float, np.ndarray]:
+        g, value = collect_vector(rows.mapInPandas(_loss_partition(x.tolist(), dim, C, loss), _GRAD_SCHEMA))
+        return value + 0.5 * float(x @ (reg * x)), g + reg * x
 
     x, it = lbfgs(f_and_g, np.zeros(dim + 1), max_iter=max_iter, gtol=gtol, memory=memory)
+    rows.unpersist()
     return x[:-1], float(x[-1]), it
 
 
+def fit_squared_hinge(rows: DataFrame, dim: int, C: float = 1.0, max_iter: int = 1000,
+                      gtol: float = 1e-6) -> tuple[np.ndarray, float, int]:
+    """Linear SVM: squared hinge loss with the intercept penalised like a weight."""
+    return fit_linear(rows, dim, C, "squared_hinge", True, max_iter, gtol)
+
+
+def fit_logistic_sparse(rows: DataFrame, dim: int, C: float = 1.0, max_iter: int = 1000,
+                        gtol: float = 1e-6) -> tuple[np.ndarray, float]:
+    """Logistic regression with an unpenalised intercept on any sparse feature values."""
+    w, b, _ = fit_linear(rows, dim, C, "logistic", False, max_iter, gtol)
+    return w, b
+
+
 def lbfgs(f_and_g, x0: np.ndarray, max_iter: int = 500, gtol: float = 1e-6,
           memory: int = 10) -> tuple[np.ndarray, int]:
     """Limited-memory BFGS with a backtracking Armijo line search.
