@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsframe.operators.common import join_lookup
 
 LABELS = (0, 1)
 
@@ -94,7 +93,8 @@ def naive_bayes_joint(features: DataFrame, docs: DataFrame, log_probs: DataFrame
     lp = log_probs.groupBy(*g, "term").agg(
         F.sum(F.when(F.col("label") == 0, F.col("log_prob"))).alias("lp0"),
         F.sum(F.when(F.col("label") == 1, F.col("log_prob"))).alias("lp1"))
-    known = join_lookup(features, lp, on=[*g, "term"], how="inner")
+    # Vocabulary-sized (bounded by max_features per configuration): broadcast.
+    known = features.join(F.broadcast(lp), on=[*g, "term"], how="inner")
     ev = known.groupBy(*g, *id_cols).agg(
         F.sum(F.col("value") * F.col("lp0")).alias("_e0"), F.sum(F.col("value") * F.col("lp1")).alias("_e1"))
     pr = priors.groupBy(*g).agg(
@@ -119,7 +119,8 @@ def linear_scores(features: DataFrame, docs: DataFrame, weights: DataFrame, inte
     """
     g = list(group_cols)
     wg = [c for c in weights.columns if c not in ("term", "weight")]
-    known = join_lookup(features, weights, on=[c for c in wg if c in features.columns] + ["term"], how="inner")
+    # Weights are vocabulary-sized per model (bounded by max_features): broadcast.
+    known = features.join(F.broadcast(weights), on=[c for c in wg if c in features.columns] + ["term"], how="inner")
     sums = known.groupBy(*wg, *id_cols).agg(F.sum(F.col("value") * F.col("weight")).alias("_s"))
     scored = join_small(docs, intercepts, g).join(sums, [*wg, *id_cols], "left")
     margin = F.col("intercept") + F.coalesce(F.col("_s"), F.lit(0.0))

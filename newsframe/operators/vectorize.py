@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsframe.functions import text as TX
-from newsframe.operators.common import join_lookup
 
 # Runs of two or more word characters: the sparse models' token rule.
 TERM_PATTERN = f"{TX.WORD}{{2,}}"
@@ -108,7 +107,9 @@ def weighted_terms(counts: DataFrame, vocab: DataFrame, keys: list[str],
     ids..., term, term_idx, value.
     """
     g = [*keys, "max_features"]
-    known = join_lookup(counts, vocab.select(*g, "term", "term_idx", "idf"), on=[*keys, "term"], how="inner")
+    # The vocabulary holds at most max_features terms per configuration, a
+    # bound set by parameters, so it is broadcast without counting it first.
+    known = counts.join(F.broadcast(vocab.select(*g, "term", "term_idx", "idf")), on=[*keys, "term"], how="inner")
     outs = []
     if "bow" in weightings:
         outs.append(known.select(*g, F.lit("bow").alias("vectorizer"), *id_cols, "term", "term_idx",

@@ -36,10 +36,32 @@ def prepared_rows(spark: SparkSession, data_dir: str, stopwords: list[str] | Non
     return C.with_clean_variants(C.with_text_fields(split), stop)
 
 
+# Content keys already computed in this process, by input folder and file listing.
+_KNOWN_KEYS: dict[tuple, str] = {}
+
+
+def _file_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Paths, sizes and modification times of the input files (metadata only, no data columns)."""
+    sig = []
+    for name in ("news_articles", "stop_terms"):
+        meta = tables.read_table(spark, data_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        sig.extend(sorted((r[0], r[1], str(r[2])) for r in meta.collect()))
+    return tuple(sig)
+
+
 def _input_key(spark: SparkSession, data_dir: str, stopwords: list[str]) -> str:
-    raw = _raw(spark, data_dir)
-    params = [PREPARE_VERSION, "stop=" + "\u0001".join(stopwords)]
-    return fingerprint_value(raw, ["article_id", "title", "text", "subject", "date", "label"], params)
+    """Content fingerprint of the raw articles and the stopword list.
+
+    The full-content hash is computed once per process for a given file
+    listing; unchanged files (same paths, sizes and modification times) reuse it.
+    """
+    memo = (data_dir, _file_signature(spark, data_dir), tuple(stopwords))
+    if memo not in _KNOWN_KEYS:
+        raw = _raw(spark, data_dir)
+        params = [PREPARE_VERSION, "stop=" + "\u0001".join(stopwords)]
+        _KNOWN_KEYS[memo] = fingerprint_value(raw, ["article_id", "title", "text", "subject", "date", "label"], params)
+    return _KNOWN_KEYS[memo]
 
 
 def split_store(spark: SparkSession, data_dir: str, force: bool = False) -> SplitStore:
