@@ -108,15 +108,17 @@ def clean_text(col: Column) -> Column:
 def drop_stopwords(cleaned: Column, stopwords: list[str]) -> Column:
     """Drop tokens equal to a stopword from an already cleaned string.
 
-    Cleaned text has single spaces only, so tokens are split at ``" "``; order
-    and repeats of the remaining tokens are kept.
+    Cleaned text has single spaces between tokens, so a stopword token is a
+    whole space-delimited run equal to a listed word (case-sensitive; ``what?``
+    is not ``what``).  One regular expression removes each such token with the
+    space before it; order and repeats of the remaining tokens are kept.
     """
-    stop = F.array(*[F.lit(w) for w in sorted(set(stopwords))]) if stopwords else None
-    if stop is None:
+    words = sorted(set(w for w in stopwords if w), key=lambda w: (-len(w), w))
+    if not words:
         return cleaned
-    tokens = F.split(cleaned, " ")
-    kept = F.filter(tokens, lambda t: ~F.array_contains(stop, t))
-    return F.array_join(kept, " ")
+    alternation = "|".join(re.escape(w) for w in words)
+    removed = F.regexp_replace(cleaned, f"(?:^| )(?:{alternation})(?= |$)", "")
+    return F.regexp_replace(removed, "^ ", "")
 
 
 def style_text(col: Column, mask: Column | bool = False) -> Column:

@@ -27,6 +27,19 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def widen(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow scan over the cluster before per-row text work.
+
+    A table stored as a few large files scans into a few partitions, and the
+    regular expressions that follow would then run in a few tasks.  Only when
+    the scan has fewer partitions than the cluster's parallelism are rows
+    redistributed; a wide scan (the normal case at scale) is left alone, so
+    no shuffle is added there.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``small`` has at most ``max_rows`` rows (counted, not guessed)."""
     return small.limit(max_rows + 1).count() <= max_rows

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsframe.operators.common import safe_div
+from newsframe.session import checkpoint_root
 
 METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1", "f2"]
 
@@ -67,6 +68,10 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_c
     Adds ``cum_<col>`` for every value column.
     """
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The input is read twice (range boundaries, then sums); a checkpoint in
+    # the shared folder computes it once and cuts its lineage.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     probs = [i / n for i in range(1, n)]
     cuts = sorted(set(v for v in df.approxQuantile(order_col, probs, 0.001) if v is not None))
     splits = [float("-inf"), *cuts, float("inf")]
@@ -111,7 +116,7 @@ def roc_curve(pred: DataFrame, group_cols: list[str]) -> DataFrame:
     counts = _score_counts(pred, group_cols, "_s").withColumn("_desc", -F.col("_s"))
     cum = running_totals(counts, group_cols, "_desc", ["pos", "neg"])
     g = list(group_cols)
-    totals = counts.groupBy(*g).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n")).where(
+    totals = cum.groupBy(*g).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n")).where(
         (F.col("_p") > 0) & (F.col("_n") > 0))
     points = cum.join(F.broadcast(totals), g, "inner").select(
         *g, F.col("_s").alias("threshold"),

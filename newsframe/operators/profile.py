@@ -213,9 +213,13 @@ def word_tokens(col: Column) -> Column:
 
 
 def adjacent_pairs(tokens: Column) -> Column:
-    """Bigrams of adjacent tokens joined by one space (empty for < 2 tokens)."""
-    pairs = F.transform(tokens, lambda x, i: F.when(i > 0, F.concat(tokens[i - 1], F.lit(" "), x)))
-    return F.filter(pairs, lambda x: x.isNotNull())
+    """Bigrams of adjacent tokens joined by one space (empty for < 2 tokens).
+
+    ``tokens`` should be a column reference: the pairs read it twice, and an
+    inlined tokenizer would run twice per document.
+    """
+    rest = F.greatest(F.size(tokens) - 1, F.lit(0))
+    return F.zip_with(F.slice(tokens, 1, rest), F.slice(tokens, 2, rest), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def top_words(df: DataFrame, text_col: str = "full_text", k: int = 20) -> DataFrame:
@@ -225,7 +229,8 @@ def top_words(df: DataFrame, text_col: str = "full_text", k: int = 20) -> DataFr
 
 
 def top_ngrams(df: DataFrame, text_col: str, k: int = 20) -> DataFrame:
-    grams = df.select("label", F.explode(adjacent_pairs(word_tokens(F.col(text_col)))).alias("bigram"))
+    toks = df.select("label", word_tokens(F.col(text_col)).alias("_tokens"))
+    grams = toks.select("label", F.explode(adjacent_pairs(F.col("_tokens"))).alias("bigram"))
     counts = grams.groupBy("label", "bigram").agg(F.count(F.lit(1)).alias("count"))
     return top_k(counts, "label", "bigram", k).select("label", F.col("rank").cast("int"), "bigram", "count")
 

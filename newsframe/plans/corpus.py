@@ -14,6 +14,7 @@ from newsframe.functions import text as T
 from newsframe.operators import corpus as C
 from newsframe.operators.fingerprint import fingerprint_value
 from newsframe.session import workspace
+from newsframe.operators.common import widen
 from newsframe.sources import tables
 from newsframe.sources.splits import SplitStore
 
@@ -22,7 +23,7 @@ PREPARE_VERSION = "prepare-v1"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.news_articles(spark, data_dir)
+    return widen(tables.news_articles(spark, data_dir))
 
 
 def _stopwords(spark: SparkSession, data_dir: str) -> list[str]:

@@ -10,11 +10,12 @@ from newsframe.operators import corpus as C
 from newsframe.operators import profile as PR
 from newsframe.operators.fingerprint import corpus_fingerprint as _fingerprint
 from newsframe.plans.corpus import politics_splits, prepare_corpus
+from newsframe.operators.common import widen
 from newsframe.sources import tables
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.news_articles(spark, data_dir)
+    return widen(tables.news_articles(spark, data_dir))
 
 
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,9 @@ def config_documents(spark: SparkSession, data_dir: str, configs: list[TextConfi
         F.lit(int(c.ngram_max)).alias("ngram_max"), F.lit(bool(c.masked)).alias("masked"),
         text_of(c).alias("text")) for c in configs])
     out = rows.select(*DOC_IDS, F.inline(per_config))
-    return out.withColumn("terms", V.ngram_terms(V.term_tokens(F.col("text")), F.col("ngram_max")))
+    # Tokens are staged as a column so the bigram builder reads them instead of re-running the tokenizer.
+    staged = out.withColumn("_tokens", V.term_tokens(F.col("text")))
+    return staged.withColumn("terms", V.ngram_terms(F.col("_tokens"), F.col("ngram_max"))).drop("_tokens")
 
 
 def sparse_features(spark: SparkSession, data_dir: str, configs: list[TextConfig],

@@ -48,8 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     a non-local master without the setting is an error.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if root and not context_dir:
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
+    root = root or context_dir
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""

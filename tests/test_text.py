@@ -68,3 +68,12 @@ def test_transformer_text_caps_and_keeps_lead(spark):
 
 def test_allcaps_words_example(spark):
     assert one(spark, "BIG WOW! U.S. I news", allcaps_words) == 1
+
+
+def test_drop_stopwords_matches_token_filter(spark):
+    stop = ["the", "a", "what", "don", "i"]
+    cases = ["the a the x a", "what? the", "x the", "the", "", "a b a c the", "theme athe the-x i", "i i i"]
+    df = spark.createDataFrame([(c,) for c in cases], "s string")
+    got = [r["o"] for r in df.select(T.drop_stopwords(F.col("s"), stop).alias("o")).collect()]
+    want = [" ".join(t for t in c.split(" ") if t not in stop) for c in cases]
+    assert got == want
