@@ -274,20 +274,9 @@ def _grid_order() -> F.Column:
     return order
 
 
-def naive_bayes_grid_runs(spark: SparkSession, data_dir: str, scope: str = SCOPE_POLITICS,
-                          masked: bool = False) -> tuple[NaiveBayesRuns, DataFrame]:
-    sf = sparse_features(spark, data_dir, grid_text_configs(masked), VOCAB_SIZES, WEIGHTINGS, scope)
-    nb = fit_naive_bayes(sf, VOCAB_SIZES, WEIGHTINGS, NB_ALPHAS)
-    scored = score_naive_bayes(nb, ("val",), NB_ALPHAS)
-    metrics = EV.classification_metrics(scored, [*RUN_KEYS, "alpha"])
-    best = Window.partitionBy(*RUN_KEYS).orderBy(F.desc("f2"), F.asc("alpha"))
-    chosen = metrics.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-    return nb, chosen.select(*RUN_KEYS, F.col("alpha").alias("best_param"), *EV.METRIC_COLUMNS)
-
-
 def naive_bayes_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 72 text and vectorizer configurations with Naive Bayes, alpha chosen on validation F2."""
-    _, rows = naive_bayes_grid_runs(spark, data_dir)
+    rows = naive_bayes_grid_wide(spark, data_dir)
     return rows.select("text_field", "stopwords", "ngram_max", "max_features", "vectorizer", "best_param",
                        *EV.METRIC_COLUMNS)
 
@@ -318,8 +307,7 @@ def evaluate_best(spark: SparkSession, data_dir: str) -> DataFrame:
     The refitted model (weights, intercept and configuration) is stored in the
     model store so later jobs can load it instead of refitting.
     """
-    _, rows = naive_bayes_grid_runs(spark, data_dir)
-    cfg = best_of_grid(rows)
+    cfg = best_of_grid(naive_bayes_grid_wide(spark, data_dir))
     metrics, nb = evaluate_config(spark, data_dir, cfg)
     from newsframe.sources.models import ModelStore
     store = ModelStore(spark, workspace(spark, "models"))
@@ -501,3 +489,74 @@ def term_overlap(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
             F.lit(name).alias("model"), "direction", "term")
         tops = t if tops is None else tops.unionByName(t)
     return term_overlap_table(tops)
+
+
+def naive_bayes_grid_wide(spark: SparkSession, data_dir: str, scope: str = SCOPE_POLITICS, masked: bool = False,
+                          sizes: tuple[int, ...] = VOCAB_SIZES, weightings: tuple[str, ...] = WEIGHTINGS,
+                          alphas: tuple[float, ...] = NB_ALPHAS) -> DataFrame:
+    """Validation metrics of every grid configuration, smoothing chosen on validation F2.
+
+    The vocabulary sizes and weightings of one text configuration share a
+    single row per (document, term): each variant is a value column (null
+    outside its vocabulary), so training sums, per-document TF-IDF norms and
+    validation margins of all variants come from one aggregation each instead
+    of one row per variant.  Output: run keys, best_param and the metrics.
+    """
+    variants = [(s, w) for s in sizes for w in weightings]
+    docs = config_documents(spark, data_dir, grid_text_configs(masked), scope)
+    counts = V.term_counts(docs, TEXT_KEYS, "terms", DOC_IDS)
+    train_docs = docs.where(F.col("split") == "train").select(*TEXT_KEYS, "article_id", "label")
+    vocab = V.vocabulary(counts.where(F.col("split") == "train"), train_docs, TEXT_KEYS, max(sizes)).select(
+        *TEXT_KEYS, "term", "term_rank", "idf")
+    # Bounded by max(sizes) terms per text configuration: broadcast.
+    known = counts.join(F.broadcast(vocab), [*TEXT_KEYS, "term"], "inner")
+    raw = F.col("count") * F.col("idf")
+    per_doc = Window.partitionBy(*TEXT_KEYS, "article_id")
+    inside = {s: F.col("term_rank") <= s for s in sizes}
+    norms = {s: F.sqrt(F.sum(F.when(inside[s], raw * raw)).over(per_doc)) for s in sizes}
+    values = {}
+    for i, (s, w) in enumerate(variants):
+        v = F.col("count").cast("double") if w == "bow" else raw / norms[s]
+        values[f"_v{i}"] = F.when(inside[s], v)
+    valued = known.select(*TEXT_KEYS, *DOC_IDS, "term", "term_rank", *[c.alias(k) for k, c in values.items()])
+
+    # Naive Bayes sums per class and term for every variant in one aggregation.
+    train = valued.where(F.col("split") == "train")
+    sums = train.groupBy(*TEXT_KEYS, "term").agg(*[
+        F.sum(F.when(F.col("label") == k, F.col(f"_v{i}"))).alias(f"_x{k}_{i}")
+        for i in range(len(variants)) for k in (0, 1)])
+    cells = vocab.join(sums, [*TEXT_KEYS, "term"], "left").fillna(0.0)
+    totals = cells.groupBy(*TEXT_KEYS).agg(
+        *[F.sum(F.when(inside[s], F.col(f"_x{k}_{i}"))).alias(f"_t{k}_{i}")
+          for i, (s, _) in enumerate(variants) for k in (0, 1)],
+        *[F.count_if(inside[s]).alias(f"_n{s}") for s in sizes])
+    cells = cells.join(F.broadcast(totals), TEXT_KEYS, "inner")
+    weight_cols = {}
+    for i, (s, _) in enumerate(variants):
+        for j, a in enumerate(alphas):
+            def lp(k):
+                return F.log((F.col(f"_x{k}_{i}") + a) / (F.col(f"_t{k}_{i}") + a * F.col(f"_n{s}")))
+            weight_cols[f"_w{i}_{j}"] = F.when(inside[s], lp(1) - lp(0))
+    weights = cells.select(*TEXT_KEYS, "term", *[c.alias(k) for k, c in weight_cols.items()])
+    docs_per_class = train_docs.groupBy(*TEXT_KEYS).agg(
+        F.count_if(F.col("label") == 1).alias("_n1"), F.count_if(F.col("label") == 0).alias("_n0"))
+    intercept = F.log(F.col("_n1").cast("double")) - F.log(F.col("_n0").cast("double"))
+
+    # Validation margins of every variant and smoothing value.
+    val = valued.where(F.col("split") == "val").join(F.broadcast(weights), [*TEXT_KEYS, "term"], "inner")
+    contrib = val.groupBy(*TEXT_KEYS, "article_id").agg(*[
+        F.sum(F.col(f"_v{i}") * F.col(f"_w{i}_{j}")).alias(f"_s{i}_{j}")
+        for i in range(len(variants)) for j in range(len(alphas))])
+    val_docs = docs.where(F.col("split") == "val").select(*TEXT_KEYS, "article_id", "label")
+    scored = (val_docs.join(contrib, [*TEXT_KEYS, "article_id"], "left")
+              .join(F.broadcast(docs_per_class.select(*TEXT_KEYS, intercept.alias("_b"))), TEXT_KEYS, "inner"))
+    runs = F.array(*[F.struct(F.lit(int(s)).alias("max_features"), F.lit(w).alias("vectorizer"),
+                              F.lit(float(a)).alias("alpha"),
+                              (F.col("_b") + F.coalesce(F.col(f"_s{i}_{j}"), F.lit(0.0))).alias("margin"))
+                     for i, (s, w) in enumerate(variants) for j, a in enumerate(alphas)])
+    pred = scored.select(*TEXT_KEYS, "label", F.inline(runs)).withColumn(
+        "prediction", (F.col("margin") > 0).cast("int"))
+    metrics = EV.classification_metrics(pred, [*RUN_KEYS, "alpha"])
+    best = Window.partitionBy(*RUN_KEYS).orderBy(F.desc("f2"), F.asc("alpha"))
+    chosen = metrics.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
+    return chosen.select(*RUN_KEYS, F.col("alpha").alias("best_param"), *EV.METRIC_COLUMNS)

@@ -30,7 +30,7 @@ def sparse_model_search(spark: SparkSession, data_dir: str,
     """
     out = None
     for scope in scopes:
-        _, rows = S.naive_bayes_grid_runs(spark, data_dir, scope=scope)
+        rows = S.naive_bayes_grid_wide(spark, data_dir, scope=scope)
         rows = rows.persist()
         val = rows.select(F.lit(scope).alias("scope"), F.lit("val").alias("split"), *CONFIG_COLUMNS,
                           "best_param", *EV.METRIC_COLUMNS, F.lit(None).cast("double").alias("roc_auc"))
