@@ -168,14 +168,20 @@ def sample_fraction(df: DataFrame, group_cols: list[str], fraction: float = 0.1,
 
 
 def sample_per_class(df: DataFrame, per_class: int = 3000, seed: int = 42,
-                     class_col: str = "label", id_col: str = "article_id") -> DataFrame:
+                     class_col: str = "label", id_col: str = "article_id",
+                     classes: tuple[int, ...] = (0, 1)) -> DataFrame:
     """At most ``per_class`` rows per class, chosen by a seeded hash.
 
-    ``row_number() <= k`` lets Spark insert a per-partition group limit before
-    the shuffle, so at most ``k`` rows per class leave each map task.
+    Each class is a sorted limit, which Spark runs as a per-partition top-k
+    followed by a merge of at most ``per_class`` rows per partition, so no
+    task ever holds a whole class.
     """
-    w = Window.partitionBy(class_col).orderBy(seeded_rank_key(id_col, seed), F.col(id_col))
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_class).drop("_rn")
+    key = seeded_rank_key(id_col, seed)
+    parts = [df.where(F.col(class_col) == k).orderBy(key, F.col(id_col)).limit(per_class) for k in classes]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def prepare_splits(raw: DataFrame) -> DataFrame:

@@ -75,15 +75,33 @@ def vocabulary(train_counts: DataFrame, train_docs: DataFrame, keys: list[str],
         F.sum("count").cast("long").alias("total_count"),
         F.count(F.lit(1)).alias("doc_freq"),
     ).where(F.col("doc_freq") >= min_df)
-    by_count = Window.partitionBy(*keys).orderBy(F.desc("total_count"), F.asc("term"))
-    ranked = stats.withColumn("term_rank", F.row_number().over(by_count)).where(
-        F.col("term_rank") <= max_features)
+    ranked = top_by_count(stats, keys, "total_count", "term", max_features, "term_rank")
     n_docs = train_docs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_docs"))
     idf = F.log((F.lit(1.0) + F.col("_n_docs")) / (F.lit(1.0) + F.col("doc_freq"))) + F.lit(1.0)
     return ranked.join(F.broadcast(n_docs), keys, "inner").select(
         *keys, "term", "term_rank", "total_count", "doc_freq", idf.alias("idf"))
 
 
+def top_by_count(df: DataFrame, keys: list[str], count_col: str, item_col: str, k: int,
+                 rank_col: str = "rank") -> DataFrame:
+    """The ``k`` items with the largest counts per key, ties by item, with a 1-based rank.
+
+    Ranking every distinct item of a group in one window would put the whole
+    group (for example every bigram of a corpus) into one task.  Instead a
+    histogram of count values per group (far fewer rows than items) gives the
+    smallest count that still reaches the top ``k``; only items at or above it
+    are ranked, so the window sees about ``k`` rows per group plus the items
+    tied at that count.
+    """
+    hist = df.groupBy(*keys, count_col).agg(F.count(F.lit(1)).alias("_items"))
+    larger = Window.partitionBy(*keys).orderBy(F.desc(count_col)).rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("_above", F.coalesce(F.sum("_items").over(larger), F.lit(0)))
+    cut = hist.where(F.col("_above") < k).groupBy(*keys).agg(F.min(count_col).alias("_cut"))
+    candidates = df.join(cut, keys, "inner").where(F.col(count_col) >= F.col("_cut")).drop("_cut")
+    order = Window.partitionBy(*keys).orderBy(F.desc(count_col), F.asc(item_col))
+    return candidates.withColumn(rank_col, F.row_number().over(order)).where(F.col(rank_col) <= k)
+
+
 def cut_vocabulary(vocab: DataFrame, keys: list[str], sizes: list[int]) -> DataFrame:
     """Expand a ranked vocabulary to one vocabulary per size in ``sizes``.
 
