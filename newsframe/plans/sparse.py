@@ -24,7 +24,7 @@ from newsframe.operators import vectorize as V
 from newsframe.operators.common import positions
 from newsframe.operators.corpus import SCOPE_POLITICS
 from newsframe.plans.corpus import split_store
-from newsframe.session import workspace
+from newsframe.session import checkpoint_root, workspace
 
 TEXT_KEYS = ["text_field", "stopwords", "ngram_max", "masked"]
 RUN_KEYS = [*TEXT_KEYS, "max_features", "vectorizer"]
@@ -89,7 +89,7 @@ def sparse_features(spark: SparkSession, data_dir: str, configs: list[TextConfig
                     scope: str = SCOPE_POLITICS) -> SparseFeatures:
     """Features of every configuration, vocabularies fitted on the train split only."""
     docs = config_documents(spark, data_dir, configs, scope)
-    counts = V.term_counts(docs, TEXT_KEYS, "terms", DOC_IDS)
+    counts = materialize(V.term_counts(docs, TEXT_KEYS, "terms", DOC_IDS))
     train_docs = docs.where(F.col("split") == "train").select(*TEXT_KEYS, "article_id")
     ranked = V.vocabulary(counts.where(F.col("split") == "train"), train_docs, TEXT_KEYS, max(sizes))
     vocab = V.cut_vocabulary(ranked, TEXT_KEYS, list(sizes))
@@ -97,6 +97,18 @@ def sparse_features(spark: SparkSession, data_dir: str, configs: list[TextConfig
     return SparseFeatures(docs.select(*TEXT_KEYS, *DOC_IDS), counts, vocab, features)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a reused intermediate table once to the shared checkpoint folder.
+
+    The term-count table feeds the vocabulary, the features, the fit and the
+    scoring; without this each of them would re-read and re-tokenize the
+    documents.  The checkpoint also cuts the lineage, so a lost executor
+    costs a re-read of the stored table rather than a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_documents(docs: DataFrame, sizes: tuple[int, ...], weightings: tuple[str, ...]) -> DataFrame:
     """Documents repeated for every vocabulary size and weighting."""
     return (docs.withColumn("max_features", F.explode(F.array(*[F.lit(int(s)) for s in sizes])))
@@ -504,7 +516,7 @@ def naive_bayes_grid_wide(spark: SparkSession, data_dir: str, scope: str = SCOPE
     """
     variants = [(s, w) for s in sizes for w in weightings]
     docs = config_documents(spark, data_dir, grid_text_configs(masked), scope)
-    counts = V.term_counts(docs, TEXT_KEYS, "terms", DOC_IDS)
+    counts = materialize(V.term_counts(docs, TEXT_KEYS, "terms", DOC_IDS))
     train_docs = docs.where(F.col("split") == "train").select(*TEXT_KEYS, "article_id", "label")
     vocab = V.vocabulary(counts.where(F.col("split") == "train"), train_docs, TEXT_KEYS, max(sizes)).select(
         *TEXT_KEYS, "term", "term_rank", "idf")
