@@ -47,20 +47,6 @@ def wordpiece_vocabulary(docs: DataFrame, text_col: str, size: int = 30_000) ->
     return vocab
 
 
-def _encoder(vocab: list[str], max_length: int):
-    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
-
-    tok = Tokenizer(models.WordPiece({t: i for i, t in enumerate(vocab)}, unk_token="[UNK]"))
-    tok.normalizer = normalizers.BertNormalizer(lowercase=True, strip_accents=False)
-    tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-    cls, sep = vocab.index("[CLS]"), vocab.index("[SEP]")
-    tok.post_processor = processors.TemplateProcessing(single="[CLS] $A [SEP]",
-                                                       special_tokens=[("[CLS]", cls), ("[SEP]", sep)])
-    tok.enable_truncation(max_length=max_length)
-    tok.enable_padding(length=max_length, pad_id=vocab.index("[PAD]"), pad_token="[PAD]")
-    return tok
-
-
 ENCODED_SCHEMA = T.StructType([
     T.StructField("article_id", T.LongType()),
     T.StructField("input_ids", T.ArrayType(T.IntegerType())),
@@ -70,9 +56,26 @@ ENCODED_SCHEMA = T.StructType([
 
 
 def encode(docs: DataFrame, text_col: str, vocab: list[str], max_length: int = 256) -> DataFrame:
-    """Fixed-length subword ids and attention masks per document (with its label)."""
+    """Fixed-length subword ids and attention masks per document (with its label).
+
+    The tokenizer is built inside the task function so the function ships to
+    executors whole, without importing this package there.
+    """
+    def tokenizer():
+        from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
+
+        tok = Tokenizer(models.WordPiece({t: i for i, t in enumerate(vocab)}, unk_token="[UNK]"))
+        tok.normalizer = normalizers.BertNormalizer(lowercase=True, strip_accents=False)
+        tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+        cls, sep = vocab.index("[CLS]"), vocab.index("[SEP]")
+        tok.post_processor = processors.TemplateProcessing(single="[CLS] $A [SEP]",
+                                                           special_tokens=[("[CLS]", cls), ("[SEP]", sep)])
+        tok.enable_truncation(max_length=max_length)
+        tok.enable_padding(length=max_length, pad_id=vocab.index("[PAD]"), pad_token="[PAD]")
+        return tok
+
     def run(batches):
-        tok = _encoder(vocab, max_length)
+        tok = tokenizer()
         for pdf in batches:
             texts = pdf[text_col].fillna("").astype(str).tolist()
             enc = tok.encode_batch(texts)
