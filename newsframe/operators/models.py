@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsframe.session import checkpoint_root
 
 LABELS = (0, 1)
 
@@ -207,6 +208,32 @@ ROWS_PER_PARTITION = 20_000
 DIRECT_SUM_PARTITIONS = 16
 
 
+def fit_partitions(spark, n_rows: int) -> int:
+    """Tasks for an iterative fit: about ``ROWS_PER_PARTITION`` rows each, at most four per core."""
+    cap = max(1, spark.sparkContext.defaultParallelism * 4)
+    return max(1, min(cap, -(-n_rows // ROWS_PER_PARTITION)))
+
+
+def training_rows(df: DataFrame) -> DataFrame:
+    """Rows of an iterative fit, spread to :func:`fit_partitions` tasks and stored once.
+
+    A solver passes over its rows once per iteration, so tiny partitions make
+    every pass pay task overhead many times over, and a lazily cached input
+    would recompute the features on first use and after a lost executor.  The
+    rows are written once to the shared checkpoint folder instead.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    return df.repartition(fit_partitions(spark, df.count())).checkpoint(eager=True)
+
+
+def dense_margin(col: str, weights, intercept: float):
+    """``intercept + weights . col`` for an array column, with the weights as literals."""
+    w = F.array(*[F.lit(float(x)) for x in weights])
+    products = F.zip_with(F.col(col), w, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(float(intercept)), lambda acc, x: acc + x)
+
+
 def fit_linear(rows: DataFrame, dim: int, C: float = 1.0, loss: str = "squared_hinge",
                penalize_intercept: bool = True, max_iter: int = 1000, gtol: float = 1e-6,
                memory: int = 20) -> tuple[np.ndarray, float, int]:
@@ -222,9 +249,7 @@ def fit_linear(rows: DataFrame, dim: int, C: float = 1.0, loss: str = "squared_h
     """
     spark = rows.sparkSession
     rows = rows.select("label", "indices", "values")
-    n_rows = rows.count()
-    cap = max(1, spark.sparkContext.defaultParallelism * 4)
-    rows = rows.repartition(max(1, min(cap, -(-n_rows // ROWS_PER_PARTITION)))).persist()
+    rows = rows.repartition(fit_partitions(spark, rows.count())).persist()
     reg = np.ones(dim + 1)
     if not penalize_intercept:
         reg[dim] = 0.0
