@@ -55,12 +55,16 @@ ENCODED_SCHEMA = T.StructType([
 ])
 
 
-def encode(docs: DataFrame, text_col: str, vocab: list[str], max_length: int = 256) -> DataFrame:
+def encode(docs: DataFrame, text_col: str, vocab: list[str], max_length: int = 256,
+           carry: tuple[str, ...] = ()) -> DataFrame:
     """Fixed-length subword ids and attention masks per document (with its label).
 
-    The tokenizer is built inside the task function so the function ships to
+    String columns named in ``carry`` are passed through unchanged.  The
+    tokenizer is built inside the task function so the function ships to
     executors whole, without importing this package there.
     """
+    schema = T.StructType([*ENCODED_SCHEMA.fields, *[T.StructField(c, T.StringType()) for c in carry]])
+
     def tokenizer():
         from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
 
@@ -84,8 +88,9 @@ def encode(docs: DataFrame, text_col: str, vocab: list[str], max_length: int = 2
                 "input_ids": [e.ids for e in enc],
                 "attention_mask": [e.attention_mask for e in enc],
                 "label": pdf["label"].astype("int32"),
+                **{c: pdf[c] for c in carry},
             })
-    return docs.select("article_id", text_col, "label").mapInPandas(run, ENCODED_SCHEMA)
+    return docs.select("article_id", text_col, "label", *carry).mapInPandas(run, schema)
 
 
 def score_sequences(encoded: DataFrame, make_predict, max_length: int = 256, batch_size: int = 64) -> DataFrame:
@@ -109,3 +114,40 @@ def score_sequences(encoded: DataFrame, make_predict, max_length: int = 256, bat
     return scored.select("article_id", "label", l0.alias("logit_0"), l1.alias("logit_1"),
                          (l1 > l0).cast("int").alias("prediction"),
                          (F.lit(1.0) / (F.lit(1.0) + F.exp(l0 - l1))).alias("p_fake"))
+
+
+def subword_pieces(ids: F.Column, pad_id: int = 0) -> F.Column:
+    """The non-padding subword ids of an encoded row as string tokens."""
+    return F.transform(F.filter(ids, lambda i: i != F.lit(pad_id)), lambda i: i.cast("string"))
+
+
+def fit_subword_classifier(train: DataFrame, vocab_size: int, reg: float = 1e-3,
+                           max_iter: int = 200, tol: float = 1e-6):
+    """A two-class softmax classifier over subword-id counts, fitted with MLlib.
+
+    ``train`` holds ``input_ids`` and an integer ``label``.  The count
+    vocabulary is bounded by ``vocab_size``; the fit makes one pass over the
+    rows per iteration with tree-aggregated gradients.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import CountVectorizer
+
+    rows = train.select(subword_pieces(F.col("input_ids")).alias("pieces"), F.col("label").cast("double").alias("y"))
+    stages = [CountVectorizer(inputCol="pieces", outputCol="features", vocabSize=vocab_size),
+              LogisticRegression(featuresCol="features", labelCol="y", family="multinomial",
+                                 regParam=reg, elasticNetParam=0.0, maxIter=max_iter, tol=tol)]
+    return Pipeline(stages=stages).fit(rows)
+
+
+def score_with_classifier(encoded: DataFrame, model, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Logits, predicted class and probability of class 1 from a fitted subword classifier."""
+    from pyspark.ml.functions import vector_to_array
+
+    rows = encoded.select("article_id", *keep, "label", subword_pieces(F.col("input_ids")).alias("pieces"))
+    scored = model.transform(rows).select("article_id", *keep, "label",
+                                          vector_to_array("rawPrediction").alias("logits"))
+    l0, l1 = F.col("logits")[0], F.col("logits")[1]
+    return scored.select("article_id", *keep, "label", l0.alias("logit_0"), l1.alias("logit_1"),
+                         (l1 > l0).cast("int").alias("prediction"),
+                         (F.lit(1.0) / (F.lit(1.0) + F.exp(l0 - l1))).alias("p_fake"))

@@ -12,6 +12,7 @@ from newsframe.operators import sequence as SQ
 from newsframe.operators.corpus import SCOPE_FULL, SCOPE_POLITICS
 from newsframe.operators.vectorize import spread_by_document
 from newsframe.plans import linguistics as LP
+from newsframe.plans.corpus import split_store
 from newsframe.plans import sparse as S
 from newsframe.session import workspace
 from newsframe.sources import tables
@@ -158,3 +159,27 @@ def encode_tokens(spark: SparkSession, data_dir: str, max_length: int = 256, voc
     docs = raw.select("article_id", "label", TX.transformer_text(F.col("title"), F.col("text")).alias("model_text"))
     vocab = SQ.wordpiece_vocabulary(docs, "model_text", vocab_size)
     return SQ.encode(docs, "model_text", vocab, max_length)
+
+
+def transformer_scoring(spark: SparkSession, data_dir: str, max_length: int = 256, vocab_size: int = 30_000,
+                        reg: float = 1e-3) -> DataFrame:
+    """Score every article with a subword sequence classifier trained on the prepared train split.
+
+    Texts are capped and encoded exactly as for :func:`encode_tokens`.  The
+    classifier is a two-class softmax over subword-id counts, fitted with
+    MLlib on the train split of the full prepared corpus; its raw margins are
+    the logits.  A pretrained sequence model can be scored over the same
+    encoded rows with ``score_sequences`` instead.  Rows: article_id, split
+    (null for articles the prepared corpus dropped), label, logit_0, logit_1,
+    prediction and p_fake.
+    """
+    raw = tables.news_articles(spark, data_dir).select("article_id", "label", "title", "text")
+    splits = (split_store(spark, data_dir).read(scope=SCOPE_FULL, columns=["article_id", "split"])
+              .groupBy("article_id").agg(F.min("split").alias("split")))
+    docs = spread_by_document(raw.join(splits, "article_id", "left")).select(
+        "article_id", "label", "split", TX.transformer_text(F.col("title"), F.col("text")).alias("model_text"))
+    vocab = SQ.wordpiece_vocabulary(docs, "model_text", vocab_size)
+    encoded = S.materialize(SQ.encode(docs, "model_text", vocab, max_length, carry=("split",)))
+    train = encoded.where((F.col("split") == "train") & F.col("label").isNotNull())
+    model = SQ.fit_subword_classifier(train, len(vocab), reg=reg)
+    return SQ.score_with_classifier(encoded, model, keep=("split",))
