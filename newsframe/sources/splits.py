@@ -96,14 +96,17 @@ class SplitStore:
             return current
         attempt = uuid.uuid4().hex
         base = f"{self.root}/attempts/{attempt}"
-        for fmt in formats:
-            writer = df.write.mode("errorifexists").partitionBy("scope", "split")
-            if fmt == "parquet":
-                writer.parquet(f"{base}/parquet")
-            elif fmt == "csv":
-                writer.options(**CSV_WRITE).csv(f"{base}/csv")
-            else:
-                raise ValueError(f"unsupported format {fmt}")
+        unknown = set(formats) - {"parquet", "csv"}
+        if unknown:
+            raise ValueError(f"unsupported format {sorted(unknown)}")
+        source = df
+        if "parquet" in formats:
+            df.write.mode("errorifexists").partitionBy("scope", "split").parquet(f"{base}/parquet")
+            # Further copies read the stored rows instead of recomputing the plan.
+            source = self.spark.read.schema(df.schema).parquet(f"{base}/parquet").select(*df.columns)
+        if "csv" in formats:
+            (source.write.mode("errorifexists").partitionBy("scope", "split")
+             .options(**CSV_WRITE).csv(f"{base}/csv"))
         self._publish(key, attempt, list(formats))
         return self.latest()
 
