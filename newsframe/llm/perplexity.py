@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsframe.llm.tables import scan_texts, stored
+from newsframe.llm.tables import scan_texts, shared, stored
 from newsframe.llm.textarrays import Texts, mix, per_text, slices
 from newsframe.operators.common import widen
 
@@ -235,10 +235,12 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", keep_text: bool
 
     Perplexity is ``exp(surprise)``; it is null for texts shorter than the model order.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    levels = [(x.keys, x.logp, x.contexts, x.backoff) for x in model.levels]
+    get = shared(docs.sparkSession, lambda *parts: Model(*parts[:2], [Level(*x) for x in parts[2]]),
+                 model.order, model.unseen, levels)
 
     def compute():
-        lm = shared.value
+        lm = get()
 
         def each(texts: Texts) -> list:
             grams, offsets = packed_grams(texts, lm.order)
@@ -253,7 +255,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", keep_text: bool
 
 
 def apply_rules(scored: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
-                spread: float = 6.0, slack: float = 1.3, lang_col: str = "lang") -> DataFrame:
+                spread: float = 5.0, slack: float = 1.2, lang_col: str = "lang") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to scored documents.
 
     A language's band is centred on the median surprise of its documents that

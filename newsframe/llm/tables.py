@@ -28,6 +28,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shared(spark: SparkSession, make: Callable, *parts) -> Callable:
+    """Broadcast ``parts``, plain data of bounded size; the result gives ``make(*parts)``.
+
+    A worker makes the object once and keeps it for its later tasks.
+    """
+    sent = spark.sparkContext.broadcast({"parts": parts})
+
+    def get():
+        held = sent.value
+        if "made" not in held:
+            held["made"] = make(*held["parts"])
+        return held["made"]
+
+    return get
+
+
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """``df`` without columns named like ``names``, whatever their case."""
     taken = {n.lower() for n in names}
