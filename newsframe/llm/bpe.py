@@ -2,8 +2,8 @@
 
 Two neighbouring bytes that occur together in no token of the vocabulary can
 never be merged, so a text may be cut between them.  The fragments are mostly
-words; each is encoded on its own, once while it stays in a worker's cache, and
-the ids are put together in text order.  The result is the same as encoding the
+words; each distinct one is encoded on its own, once while it stays in a worker's
+cache, and the ids are put together in text order.  The result is the same as encoding the
 whole text.
 
 Cuts that could change how the text is first split into words are not made:
@@ -56,12 +56,13 @@ class Encoder(dict):
             self.tokens[i] = token.encode()
         self.specials = {t.encode(): (i,) for t, i in specials.items()}
         ids = {b: i for i, b in enumerate(self.tokens) if b}
-        self.byte_ids = [ids[bytes([b])] for b in range(256)]
-        self.ranks, self.merged = {}, []
-        for merge in model["merges"]:
-            a, b = merge.split(" ") if isinstance(merge, str) else merge
-            self.ranks[model["vocab"][a], model["vocab"][b]] = len(self.merged)
-            self.merged.append(model["vocab"][a + b])
+        self.byte_ids = np.array([ids[bytes([b])] for b in range(256)])
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        vocab = model["vocab"]
+        self.merged = np.array([vocab[a + b] for a, b in merges])
+        pairs = np.array([vocab[a] << 32 | vocab[b] for a, b in merges])
+        self.ranks = np.argsort(pairs)
+        self.pairs = pairs[self.ranks]
         self.cuttable = self._cuttable(spelled.values())
         self.pattern = regex.compile(WORDS)
         self.update(self.specials)
@@ -80,26 +81,44 @@ class Encoder(dict):
         free[~alnum, ord("'")] = False
         return free.reshape(-1)
 
-    def __missing__(self, fragment: bytes) -> tuple[int, ...]:
-        out: list[int] = []
-        for word in self.pattern.findall(fragment.decode("utf-8", "replace")):
-            out += self._merge([self.byte_ids[b] for b in word.encode()])
-        if len(self) >= CACHE_FRAGMENTS:
+    def words(self, fragment: bytes) -> list[bytes]:
+        """The parts of a fragment that are merged separately."""
+        if fragment[fragment[:1] == b" " :].isalpha():
+            return [fragment]
+        return [w.encode() for w in self.pattern.findall(fragment.decode("utf-8", "replace"))]
+
+    def learn(self, fragments: list[bytes]) -> None:
+        """Encode fragments together and keep their ids.
+
+        Every round merges, in each word, the first pair of the lowest rank.
+        """
+        words = [self.words(f) for f in fragments]
+        flat = list(chain.from_iterable(words))
+        ids = self.byte_ids[np.frombuffer(b"".join(flat), np.uint8)]
+        word = np.repeat(np.arange(len(flat)), [len(w) for w in flat])
+        done = []
+        while len(ids):
+            place = np.minimum(np.searchsorted(self.pairs, pairs := ids[:-1] << 32 | ids[1:]), len(self.pairs) - 1)
+            rank = np.where((self.pairs[place] == pairs) & (word[:-1] == word[1:]), self.ranks[place], len(self.merged))
+            rank = np.append(rank, len(self.merged))
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            least = np.minimum.reduceat(rank, first)
+            sizes = np.diff(np.append(first, len(ids)))
+            open_word = np.repeat(least < len(self.merged), sizes)
+            done.append((word[~open_word], ids[~open_word]))
+            at = np.flatnonzero(open_word & (rank == np.repeat(least, sizes)))
+            at = at[np.append(True, word[at][1:] != word[at][:-1])] if len(at) else at
+            ids[at] = self.merged[rank[at]]
+            open_word[at + 1] = False
+            ids, word = ids[open_word], word[open_word]
+        owner = np.concatenate([w for w, _ in done]) if done else np.zeros(0, np.int64)
+        order = np.argsort(owner, kind="stable")
+        made = np.concatenate([i for _, i in done])[order].tolist() if done else []
+        ends = np.searchsorted(owner[order], np.cumsum([0, *map(len, words)])).tolist()
+        if len(self) + len(fragments) > CACHE_FRAGMENTS:
             self.clear()
             self.update(self.specials)
-        self[fragment] = found = tuple(out)
-        return found
-
-    def _merge(self, ids: list[int]) -> list[int]:
-        rank_of, none = self.ranks.get, len(self.merged)
-        while len(ids) > 1:
-            ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])]
-            best = min(ranks)
-            if best == none:
-                break
-            at = ranks.index(best)
-            ids[at : at + 2] = [self.merged[best]]
-        return ids
+        self.update(zip(fragments, [tuple(made[a:b]) for a, b in zip(ends, ends[1:])]))
 
     def cuts(self, texts: Texts) -> np.ndarray:
         """Positions at which fragments begin, and the end of the last one."""
@@ -128,11 +147,25 @@ class Encoder(dict):
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, end to end, and their offsets by text."""
         cuts = self.cuts(texts)
-        raw, ends = texts.data.tobytes(), cuts.tolist()
-        found = [self[raw[a:b]] for a, b in zip(ends, ends[1:])]
+        if len(cuts) < 2:
+            return np.zeros(0, np.int32), np.zeros(texts.count + 1, np.int64)
+        hashes = texts.span_hashes(cuts[:-1])
+        order = np.argsort(hashes)
+        new = np.append(True, hashes[order][1:] != hashes[order][:-1])
+        kind = np.empty(len(order), np.int64)
+        kind[order] = np.cumsum(new) - 1
+        raw, one = texts.data.tobytes(), order[new]
+        distinct = [raw[a:b] for a, b in zip(cuts[one].tolist(), cuts[one + 1].tolist())]
+        found = list(map(self.get, distinct))
+        if missing := [k for k, ids in enumerate(found) if ids is None]:
+            known = {k: ids for k, ids in enumerate(found) if ids is not None}
+            self.learn([distinct[k] for k in missing])
+            found = [known[k] if k in known else self[f] for k, f in enumerate(distinct)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        ids = np.fromiter(chain.from_iterable(found), np.int32, int(before[-1]))
+        flat = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+        before = np.concatenate([[0], np.cumsum(sizes[kind])])
+        shift = (np.cumsum(sizes) - sizes)[kind] - before[:-1]
+        ids = flat[np.repeat(shift, sizes[kind]) + np.arange(before[-1])]
         return ids, before[np.searchsorted(cuts, texts.offsets)]
 
 

@@ -84,6 +84,10 @@ class Texts:
         owner = np.searchsorted(self.offsets, starts, side="right") - 1
         return starts, self._hashes(values, starts), owner
 
+    def span_hashes(self, starts: np.ndarray) -> np.ndarray:
+        """Exact-content hash of the spans that begin at ``starts`` and leave no gaps."""
+        return self._hashes(_VALUES[self.data], starts)
+
     def _hashes(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
         if not len(starts):
             return np.zeros(0, np.uint64)
