@@ -68,10 +68,10 @@ class Texts:
         starts = np.flatnonzero(start)
         return starts, np.searchsorted(starts, self.offsets)
 
-    def word_hashes(self, starts: np.ndarray, lower: bool = False) -> np.ndarray:
-        """Hash of each word, optionally with A-Z lower-cased."""
+    def word_hashes(self, starts: np.ndarray, lower: bool = False, gap: np.ndarray = _SPACE) -> np.ndarray:
+        """Hash of each word, optionally with A-Z lower-cased; ``gap`` marks the bytes between words."""
         values = (_LOWER_VALUES if lower else _VALUES)[self.data]
-        values[_SPACE[self.data]] = 0
+        values[gap[self.data]] = 0
         return self._hashes(values, starts)
 
     def line_hashes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
