@@ -220,3 +220,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
         "component_id", F.when(alone, F.col("id")).otherwise(F.col("component_id")))
     return result.select(F.col("id").alias(id_col), "n_shingles", "component_id",
                          F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
+             text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates; exact repeat rows count as one.
+
+    Rows are told apart by a hash of id and text, so ids may be null or repeated.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+    kept = near_duplicates(keyed, words, percent, "_row", text_col).where("kept").select("_row")
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
