@@ -193,36 +193,58 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", keep_te
     return scan_texts(docs, compute, "ids array<int>", text_col, keep_text)
 
 
+def spell(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """Texts that lists of ids spell, given every token's bytes."""
+    data = tokens.take(ids.flatten())
+    if not len(data):
+        return pa.array([""] * len(ids), pa.string())
+    ends = np.frombuffer(data.buffers()[1], np.int64)[: len(data) + 1]
+    offsets = ends[ids.value_lengths().fill_null(0).to_numpy().cumsum()]
+    raw = data.buffers()[2].to_pybytes()
+    return pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip([0, *offsets], offsets)], pa.string())
+
+
+def token_bytes(tokenizer_path: str) -> list[bytes]:
+    return Encoder(*read_tokenizer(tokenizer_path)).tokens
+
+
 def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
-    """Add ``decoded``, the text that the ids spell; bytes that are no UTF-8 become U+FFFD."""
-    spelled = Encoder(*read_tokenizer(tokenizer_path)).tokens
-    get = shared(encoded.sparkSession, lambda t: pa.array(t, pa.large_binary()), spelled)
+    """Add ``decoded``, the text that the ids spell; bytes that are no UTF-8 become U+FFFD.
+
+    Null ids spell an empty text.
+    """
+    get = shared(encoded.sparkSession, lambda t: pa.array(t, pa.large_binary()), token_bytes(tokenizer_path))
     source = without(encoded, ["decoded"])
     names, at = [*source.columns, "decoded"], source.columns.index(ids_col)
 
-    def spell(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
-        ids = ids.fill_null([]) if ids.null_count else ids
-        data = tokens.take(ids.flatten())
-        ends = np.frombuffer(data.buffers()[1], np.int64)[: len(data) + 1] if len(data) else np.zeros(1, np.int64)
-        offsets = ends[ids.offsets.to_numpy() - ids.offsets[0].as_py()]
-        raw = (data.buffers()[2] or pa.py_buffer(b"")).to_pybytes() if len(data) else b""
-        return pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(offsets, offsets[1:])], pa.string())
-
     def run(batches):
-        tokens = get()
         for batch in batches:
-            step = 500
-            for first in range(0, len(batch), step):
-                part = batch.slice(first, step)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, spell(tokens, part.column(at))], names=names)
+            for first in range(0, len(batch), 500):
+                part = batch.slice(first, 500)
+                yield pa.RecordBatch.from_arrays([*part.columns, spell(get(), part.column(at))], names=names)
 
     return source.mapInArrow(run, StructType([*source.schema, StructField("decoded", StringType())]))
 
 
 def token_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -> DataFrame:
-    """Encode and decode every text: token count and SHA-256 of the ids and of the decoded text."""
-    coded = decode(encode(docs.select(id_col, "text"), tokenizer_path, keep_text=False), tokenizer_path)
+    """Encode and decode every text: token count and SHA-256 of the ids and of the decoded text.
+
+    Both happen in one pass, so a task needs one Python worker.
+    """
+    get = shared(docs.sparkSession, Encoder, *read_tokenizer(tokenizer_path))
+
+    def compute():
+        encoder = get()
+        tokens = pa.array(encoder.tokens, pa.large_binary())
+
+        def each(texts: Texts) -> list:
+            ids, offsets = encoder.encode(texts)
+            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+            return [lists, spell(tokens, lists)]
+
+        return each
+
+    coded = scan_texts(docs.select(id_col, "text"), compute, "ids array<int>, decoded string", keep_text=False)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return coded.select(
         id_col, F.size("ids").cast("long").alias("n_tokens"),

@@ -38,7 +38,7 @@ def shared(spark: SparkSession, make: Callable, *parts) -> Callable:
     def get():
         held = sent.value
         if "made" not in held:
-            held["made"] = make(*held["parts"])
+            held["made"] = make(*held.pop("parts"))
         return held["made"]
 
     return get
