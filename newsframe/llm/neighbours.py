@@ -34,9 +34,20 @@ LIST_ROWS = 1_000
 MOST_LISTS = 1_024
 BLOCK_ROWS = 4_096
 BLOCK_QUERIES = 4_096
-COLUMNS = 16
-# Half-width of the test: larger values abandon fewer candidates by mistake.
-CAUTION = 2.1
+COLUMNS = 32
+# Standard deviations of the test: larger values abandon fewer candidates by mistake.
+CAUTION = 2.5
+
+
+def expected_share(columns: int, size: int) -> float:
+    """Upper bound for the share of a squared distance that so many rotated columns hold.
+
+    The share follows a beta distribution; the bound is its mean plus ``CAUTION`` deviations.
+    """
+    if columns >= size:
+        return 1.0
+    deviation = np.sqrt(2 * columns * (size - columns) / (size ** 2 * (size + 2)))
+    return min(1.0, columns / size + CAUTION * deviation)
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -93,14 +104,12 @@ def scan_list(rows: pa.Table, index: Index) -> pa.Table:
     for first in range(0, len(q), 256):
         part = slice(first, first + 256)
         near = index.squared(q[part, :COLUMNS], x[:, :COLUMNS])
-        room = (1 + CAUTION / np.sqrt(COLUMNS)) ** 2 * COLUMNS / size
-        i, j = np.nonzero(near <= limit[part, None] * room)
+        i, j = np.nonzero(near <= limit[part, None] * expected_share(COLUMNS, size))
         near, i = near[i, j], i + first
         for start in range(COLUMNS, size, COLUMNS):
             end = min(start + COLUMNS, size)
             near = near + ((q[i, start:end] - x[j, start:end]) ** 2).sum(1)
-            room = 1 if end == size else (1 + CAUTION / np.sqrt(end)) ** 2 * end / size
-            alive = near <= limit[i] * room
+            alive = near <= limit[i] * expected_share(end, size)
             near, i, j = near[alive], i[alive], j[alive]
         alive = q_ids[i] != x_ids[j]
         i, j = i[alive], j[alive]
