@@ -127,7 +127,7 @@ def link_block(rows: pa.Table, percent: int) -> pa.Table:
     probe = rows["probe"].to_numpy(zero_copy_only=False)
     shingles = rows["shingles"].combine_chunks()
     bounds = shingles.offsets.to_numpy().astype(np.int64)
-    flat = shingles.flatten().to_numpy() if len(shingles) else np.zeros(0, np.int64)
+    flat = shingles.flatten().to_numpy().view(np.uint64)  # as they were sorted
     bounds = bounds - bounds[0]
     sizes = np.diff(bounds)
     slots = rows["signature"].combine_chunks().flatten().to_numpy().reshape(-1, CHUNKS).view(np.uint8)

@@ -25,6 +25,8 @@ from newsframe.llm.tables import scan_texts, shared
 from newsframe.llm.textarrays import Texts, mix, slices
 
 PREFIX_BYTES = (4, 5, 6)
+# A feature is used if its rates differ by more than so many standard deviations.
+DEVIATIONS = 4.0
 _LETTER = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
@@ -80,9 +82,11 @@ def telling_features(sample: DataFrame, keep: int) -> np.ndarray:
     summed = counted.groupBy("feature").agg(F.sum("examples").alias("p"), F.sum("others").alias("u"))
     sizes = sample.agg(F.sum("target"), F.count(F.lit(1))).first()
     n_p, n_u = max(sizes[0] or 0, 1), max((sizes[1] or 0) - (sizes[0] or 0), 1)
-    p, u = F.col("p") / n_p, F.col("u") / n_u
-    telling = F.abs(p - u) / F.sqrt((F.col("p") + F.col("u") + 5) / (n_p + n_u))
-    top = summed.where("p + u >= 3").orderBy(telling.desc(), "feature").limit(keep).toArrow()
+    share = (F.col("p") + F.col("u")) / (n_p + n_u)
+    chance = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-12)) * (1 / n_p + 1 / n_u))
+    telling = F.abs(F.col("p") / n_p - F.col("u") / n_u) / chance
+    top = summed.withColumn("telling", telling).where(F.col("telling") >= DEVIATIONS).orderBy(
+        F.desc("telling"), "feature").limit(keep).toArrow()
     return np.sort(top["feature"].to_numpy().view(np.uint64))
 
 
