@@ -33,6 +33,8 @@ from newsframe.llm.textarrays import Texts
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Fragments that a worker remembers; the cache starts anew when it is full.
 CACHE_FRAGMENTS = 400_000
+# Larger slices repeat more of their fragments.
+SLICE_BYTES = 4 << 20
 
 
 def byte_characters() -> dict[str, int]:
@@ -190,7 +192,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", keep_te
 
         return each
 
-    return scan_texts(docs, compute, "ids array<int>", text_col, keep_text)
+    return scan_texts(docs, compute, "ids array<int>", text_col, keep_text, SLICE_BYTES)
 
 
 def spell(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
@@ -244,7 +246,8 @@ def token_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id")
 
         return each
 
-    coded = scan_texts(docs.select(id_col, "text"), compute, "ids array<int>, decoded string", keep_text=False)
+    coded = scan_texts(docs.select(id_col, "text"), compute, "ids array<int>, decoded string", keep_text=False,
+                       slice_bytes=SLICE_BYTES)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return coded.select(
         id_col, F.size("ids").cast("long").alias("n_tokens"),

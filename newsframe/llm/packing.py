@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsframe.llm.bpe import Encoder, read_tokenizer
+from newsframe.llm.bpe import SLICE_BYTES, Encoder, read_tokenizer
 from newsframe.llm.tables import shared
 from newsframe.llm.textarrays import slices
 from newsframe.operators.common import widen
@@ -147,7 +147,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
         for batch in batches:
             id_type = batch.column(0).type
             docs_ids = batch.column(0).to_pylist()
-            for first, _, texts in slices(batch.column(1)):
+            for first, _, texts in slices(batch.column(1), SLICE_BYTES):
                 ids, offsets = encoder.encode(texts)
                 ends = offsets.tolist()
                 for k in range(texts.count):

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from newsframe.llm.tables import scan_texts, shared, stored
 from newsframe.llm.textarrays import Texts, mix, per_text, slices
-from newsframe.operators.common import widen
+from newsframe.operators.common import fits_broadcast, widen
 
 ORDER = 4
 # Characters are told apart by the low 12 bits of their code points.
@@ -273,7 +273,8 @@ def apply_rules(scored: DataFrame, min_words: int = 50, max_repeat_percent: int
     bands = near.groupBy("_lang").agg(
         F.first("_centre").alias("_centre"),
         F.percentile_approx(F.abs(F.col("surprise") - F.col("_centre")), 0.5, 10000).alias("_spread"))
-    out = judged.join(bands, F.col(lang_col).eqNullSafe(F.col("_lang")), "left")
+    bands = stored(bands, "bands")
+    out = judged.join(F.broadcast(bands) if fits_broadcast(bands, 100_000) else bands, F.col(lang_col).eqNullSafe(F.col("_lang")), "left")
     width = spread * F.col("_spread") + slack / F.sqrt(F.col("n_grams"))
     inside = F.abs(F.col("surprise") - F.col("_centre")) <= width
     return out.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True))).drop(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsframe.llm.textarrays import Texts, slices
+from newsframe.llm.textarrays import SLICE_BYTES, Texts, slices
 from newsframe.operators.common import widen
 from newsframe.session import fresh_workspace
 
@@ -51,7 +51,7 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def scan_texts(df: DataFrame, compute: Callable[[], Callable[[Texts], list]], fields: str,
-               text_col: str = "text", keep_text: bool = True) -> DataFrame:
+               text_col: str = "text", keep_text: bool = True, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Append columns computed from each text, a slice of the texts at a time.
 
     ``compute`` is called once per task and returns the function that maps a
@@ -69,7 +69,7 @@ def scan_texts(df: DataFrame, compute: Callable[[], Callable[[Texts], list]], fi
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = compute()
         for batch in batches:
-            for first, end, texts in slices(batch.column(len(kept))):
+            for first, end, texts in slices(batch.column(len(kept)), slice_bytes):
                 part = batch.slice(first, end - first)
                 made = [x if isinstance(x, pa.Array) else pa.array(np.asarray(x)) for x in each(texts)]
                 yield pa.RecordBatch.from_arrays(

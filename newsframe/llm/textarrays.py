@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A batch is cut into slices of about this many bytes; one text is never cut.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, bool)
@@ -96,7 +96,7 @@ class Texts:
         return mix(sums * inverse[starts])
 
 
-def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, Texts]]:
+def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, Texts]]:
     """Cut a string column into bounded slices: first row, end row, texts."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -107,10 +107,10 @@ def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, Texts
     offsets = np.frombuffer(raw, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(body, np.uint8) if body is not None else np.zeros(0, np.uint8)
     longest = int(np.diff(offsets).max())
-    powers = _powers(min(int(offsets[-1] - offsets[0]), max(longest, SLICE_BYTES)) + 1)
+    powers = _powers(min(int(offsets[-1] - offsets[0]), max(longest, size)) + 1)
     row = 0
     while row < len(column):
-        end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         end = min(len(column), max(end, row + 1))
         part = offsets[row : end + 1]
         yield row, end, Texts(data[part[0] : part[-1]], part - part[0], powers)
