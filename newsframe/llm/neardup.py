@@ -80,7 +80,8 @@ def shingled(docs: DataFrame, words: int) -> DataFrame:
         lists = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
         return [set_hashes(flat, offsets), lists.cast(pa.list_(pa.int64()))]
 
-    return scan_texts(docs, lambda: each, "node long, shingles array<long>", keep_text=False)
+    return scan_texts(docs, lambda: each, "node long, shingles array<long>", keep_text=False,
+                      spread=False)
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -197,18 +198,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     Documents are linked if their shingle sets' Jaccard similarity is at least
     ``percent`` per cent; ``component_id`` is the smallest id reachable over links.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                         F.xxhash64(id_col, text_col).alias("row"))
     signed = stored(signatures(source, words), "signatures")
     sets = stored(signed.where("n_shingles > 0").groupBy("node").agg(
         F.min("id").alias("least_id"), F.count(F.lit(1)).alias("copies"),
-        F.min("signature").alias("signature")), "sets")
+        F.min("signature").alias("signature"), F.min("row").alias("row")), "sets")
     groups = stored(candidate_groups(sets).join(sets, "node"), "groups")
 
     # Read one text of each grouped set again, rather than keep the shingles of all texts.
-    wanted = groups.select(F.col("least_id").alias("wanted_id"), F.col("node").alias("wanted"),
-                           "grp", "copies", "signature")
-    texts = source.join(wanted, F.expr("id <=> wanted_id")).drop("id", "wanted_id")
-    members = shingled(texts, words).where("node = wanted").dropDuplicates(["node"])
+    wanted = groups.select("row", "grp", "copies", "signature")
+    texts = source.select("row", "text").join(wanted, "row").dropDuplicates(["row"]).drop("row")
+    members = shingled(texts, words)
     links = confirmed_links(members, percent)
     linked = components(links)
 
@@ -216,7 +217,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     least = parts.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = parts.join(least, "component").select("node", "component_id")
     alone = F.col("n_shingles") == 0
-    result = signed.drop("signature").join(named, "node", "left").withColumn(
+    result = signed.drop("signature", "row").join(named, "node", "left").withColumn(
         "component_id", F.when(alone, F.col("id")).otherwise(F.col("component_id")))
     return result.select(F.col("id").alias(id_col), "n_shingles", "component_id",
                          F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

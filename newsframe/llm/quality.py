@@ -114,7 +114,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int =
     chosen = sample_ids(labels, label, rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = scan_texts(sample, lambda: lambda texts: [_lists(statistics(texts))], "x array<double>",
-                       keep_text=False).select("x", "target").toArrow()
+                       keep_text=False, spread=False).select("x", "target").toArrow()
     x = np.array(found["x"].to_pylist()).reshape(len(found), -1 if len(found) else 1)
     return boost(x, found["target"].to_numpy().astype(float))
 

@@ -51,17 +51,21 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def scan_texts(df: DataFrame, compute: Callable[[], Callable[[Texts], list]], fields: str,
-               text_col: str = "text", keep_text: bool = True, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+               text_col: str = "text", keep_text: bool = True, slice_bytes: int = SLICE_BYTES,
+               spread: bool = True) -> DataFrame:
     """Append columns computed from each text, a slice of the texts at a time.
 
     ``compute`` is called once per task and returns the function that maps a
     slice to one array per new column; ``fields`` declares them.  New columns
-    replace existing ones of the same name.  The scan is one narrow stage.
+    replace existing ones of the same name.  The scan is one narrow stage; ``spread``
+    deals out a table that is stored in few partitions, and is for plain scans only,
+    since counting the partitions of a join would run it.
     """
     new = df.sparkSession.createDataFrame([], fields).schema
     source = without(df.withColumn("_text", F.col(text_col)), new.names)
     kept = [c for c in source.columns if c != "_text" and (keep_text or c != text_col)]
-    source = widen(source.select(*[F.col(f"`{c}`") for c in kept], "_text"))
+    source = source.select(*[F.col(f"`{c}`") for c in kept], "_text")
+    source = widen(source) if spread else source
     schema = source.select(*[F.col(f"`{c}`") for c in kept]).schema
     for field in new:
         schema = schema.add(field)

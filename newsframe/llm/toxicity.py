@@ -149,7 +149,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", prior: float |
         columns, offsets = present(texts, known)
         return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(columns.astype(np.int32)))]
 
-    rows = scan_texts(sample, lambda: each, "x array<int>", keep_text=False).select("x", "target").toArrow()
+    rows = scan_texts(sample, lambda: each, "x array<int>", keep_text=False, spread=False).select("x", "target").toArrow()
     toxic = rows["target"].to_numpy().astype(bool)
     lists = rows["x"].combine_chunks()
     columns = lists.flatten().to_numpy() if len(rows) else np.zeros(0, np.int32)
