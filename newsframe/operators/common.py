@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsframe.session import checkpoint_root
+
 # Lookup tables larger than this are joined with a shuffle instead of broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -68,18 +70,21 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[str],
 
     Rows are ordered by ``order_cols`` inside each combination of
     ``group_cols``; the order keys must be unique within a group and the group
-    columns non-null.  Pass only the columns needed downstream: every column
+    columns non-null.  The ranged rows are stored once, since their boundaries come
+    from a random sample and the counts must refer to the same ranges.  Pass only the columns needed downstream: every column
     travels through one range shuffle.  The per-range table that is broadcast
     has at most ``num_ranges + number of groups`` rows.
     """
     n = num_ranges or shuffle_partitions(df)
     keys = [*group_cols, *order_cols]
+    checkpoint_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_range", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .checkpoint()
     )
     spans = ranged.groupBy("_range", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))

@@ -158,13 +158,26 @@ def seeded_rank_key(id_col: str, seed: int):
 
 def sample_fraction(df: DataFrame, group_cols: list[str], fraction: float = 0.1,
                     seed: int = 42, id_col: str = "article_id") -> DataFrame:
-    """Exactly ``round_half_even(fraction * n)`` rows per group, chosen by a seeded hash."""
-    keyed = df.withColumn("_h", seeded_rank_key(id_col, seed))
-    sizes = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_take", F.bround(F.col("_n").cast("double") * F.lit(float(fraction)), 0).cast("long"))
-    ranked = positions(keyed, list(group_cols), ["_h", id_col], name="_p")
-    return (ranked.join(F.broadcast(sizes), list(group_cols))
-            .where(F.col("_p") < F.col("_take")).drop("_h", "_p", "_n", "_take"))
+    """Exactly ``round_half_even(fraction * n)`` rows per group, chosen by a seeded hash.
+
+    Rows are counted by the first hexadecimal digits of their hash.  Of the bucket that
+    holds a group's cut, a 65,536th of its rows, the first by hash are taken; rows of
+    earlier buckets are taken without being ordered.
+    """
+    groups = list(group_cols)
+    keyed = df.withColumn("_h", seeded_rank_key(id_col, seed)).withColumn("_bucket", F.substring("_h", 1, 4))
+    by_group = Window.partitionBy(*groups)
+    upto = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    counts = (keyed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_upto", F.sum("_n").over(upto))
+              .withColumn("_take", F.bround(F.sum("_n").over(by_group).cast("double") * F.lit(float(fraction)), 0)))
+    cut = counts.where((F.col("_take") > F.col("_upto") - F.col("_n")) & (F.col("_take") <= F.col("_upto"))).select(
+        *groups, F.col("_bucket").alias("_cut"), (F.col("_take") - F.col("_upto") + F.col("_n")).alias("_left"))
+    near = keyed.join(F.broadcast(cut), groups).where(F.col("_bucket") <= F.col("_cut"))
+    place = F.row_number().over(by_group.orderBy("_h", id_col))
+    last = near.where(F.col("_bucket") == F.col("_cut")).withColumn("_p", place).where(
+        F.col("_p") <= F.col("_left")).drop("_p")
+    return near.where(F.col("_bucket") < F.col("_cut")).unionByName(last).drop("_h", "_bucket", "_cut", "_left")
 
 
 def sample_per_class(df: DataFrame, per_class: int = 3000, seed: int = 42,

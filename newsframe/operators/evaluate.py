@@ -74,7 +74,7 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_c
     df = df.checkpoint(eager=True)
     probs = [i / n for i in range(1, n)]
     cuts = sorted(set(v for v in df.approxQuantile(order_col, probs, 0.001) if v is not None))
-    splits = [float("-inf"), *cuts, float("inf")]
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     staged = df.withColumn("_oc", F.col(order_col).cast("double"))
     ranged = Bucketizer(splits=splits, inputCol="_oc", outputCol="_range",
                         handleInvalid="keep").transform(staged).drop("_oc")

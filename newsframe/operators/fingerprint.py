@@ -24,9 +24,13 @@ def row_digest(*cols: Column) -> Column:
     return F.sha2(F.concat_ws("|", *framed), 256)
 
 
-def fingerprint(df: DataFrame, cols: list[str], params: list[str] = ()) -> DataFrame:
-    """One row ``(n, fingerprint)`` over the rows of ``df`` and ``params``."""
-    digest = row_digest(*[F.col(c) for c in cols])
+def fingerprint(df: DataFrame, cols: list[str], params: list[str] = (), tell_nulls: bool = False) -> DataFrame:
+    """One row ``(n, fingerprint)`` over the rows of ``df`` and ``params``.
+
+    Null and empty text count as equal unless ``tell_nulls`` is set.
+    """
+    flags = [F.col(c).isNull() for c in cols] if tell_nulls else []
+    digest = row_digest(*[F.col(c) for c in cols], *flags)
     slices = [
         F.conv(F.substring(digest, 1 + i * _HEX_PER_SLICE, _HEX_PER_SLICE), 16, 10).cast("decimal(38,0)")
         for i in range(_SLICES)
@@ -49,4 +53,4 @@ def corpus_fingerprint(df: DataFrame, id_col: str = "article_id", text_col: str
 
 def fingerprint_value(df: DataFrame, cols: list[str], params: list[str] = ()) -> str:
     """The fingerprint as a string (one small aggregate row is collected)."""
-    return fingerprint(df, cols, params).collect()[0]["fingerprint"]
+    return fingerprint(df, cols, params, tell_nulls=True).collect()[0]["fingerprint"]

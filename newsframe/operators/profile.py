@@ -152,7 +152,7 @@ def length_histogram(df: DataFrame, bins: int = 50) -> DataFrame:
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
     bounds = bounds.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    b = F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")).cast("int"), F.lit(bins - 1))
+    b = F.least(F.floor(bins * (F.col("x") - F.col("lo")) / (F.col("hi") - F.col("lo"))).cast("int"), F.lit(bins - 1))
     binned = _on_const(words).join(F.broadcast(_on_const(bounds)), "_one").withColumn("bin", b)
     counts = binned.groupBy("label", "bin").agg(F.count(F.lit(1)).alias("count"))
     per_label = words.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))

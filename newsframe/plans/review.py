@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from newsframe.operators import results as R
 from newsframe.operators import review as RV
@@ -46,8 +47,17 @@ def scope_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One comparable leaderboard over all model families, written as a table and a CSV file."""
-    board = R.leaderboard(_runs(spark, data_dir))
+    """One comparable leaderboard over all model families, written as a table and a CSV file.
+
+    Without a table of logged runs the leaderboard is empty.
+    """
+    try:
+        runs = _runs(spark, data_dir)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        runs = spark.createDataFrame([], tables.EXPERIMENT_RUNS)
+    board = R.leaderboard(runs)
     write_table(board, output or workspace(spark, "results", "leaderboard"))
     return board
 

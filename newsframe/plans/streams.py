@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from newsframe.session import workspace
 from newsframe.streaming import ingest
 
-# The article table inside the input folder; other tables share the folder.
-ARTICLE_FILES = "news_articles.parquet"
+# The article table inside the input folder: one file, or a folder of part files.
+# As a pattern it may name either; a plain path of a stream must be a folder.
+ARTICLE_TABLE = "news_articles.parque[t]"
 
 
 def _base(spark: SparkSession, name: str, source: str) -> str:
@@ -24,17 +25,15 @@ def _base(spark: SparkSession, name: str, source: str) -> str:
 
 def streaming_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """First copy of each (title, text) among arriving dated articles, surviving restarts."""
-    source = data_dir.rstrip("/")
+    source = f"{data_dir.rstrip('/')}/{ARTICLE_TABLE}"
     base = _base(spark, "dedup", source)
-    ingest.dedup_stream(spark, source, f"{base}/out", f"{base}/checkpoint",
-                        file_glob=ARTICLE_FILES).awaitTermination()
+    ingest.dedup_stream(spark, source, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return ingest.dedup_result(spark, f"{base}/out")
 
 
 def streaming_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-month article counts by class maintained over arriving articles."""
-    source = data_dir.rstrip("/")
+    source = f"{data_dir.rstrip('/')}/{ARTICLE_TABLE}"
     base = _base(spark, "monthly", source)
-    ingest.monthly_count_stream(spark, source, f"{base}/out", f"{base}/checkpoint",
-                                file_glob=ARTICLE_FILES).awaitTermination()
+    ingest.monthly_count_stream(spark, source, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return ingest.monthly_count_result(spark, f"{base}/out")

@@ -10,6 +10,7 @@ from newsframe.operators import evaluate as EV
 from newsframe.operators import results as R
 from newsframe.operators import sequence as SQ
 from newsframe.operators.corpus import SCOPE_FULL, SCOPE_POLITICS
+from newsframe.operators.fingerprint import fingerprint_value
 from newsframe.operators.vectorize import spread_by_document
 from newsframe.plans import linguistics as LP
 from newsframe.plans.corpus import split_store
@@ -131,11 +132,13 @@ def model_store(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """Load the chosen sparse model, refitting and saving the best logged configuration when it is missing.
 
     A stored model whose configuration differs from the current choice (for
-    example another masking flag) is refitted too.  Returns the weights with
+    example another masking flag) or whose articles differ is refitted too.  Returns the weights with
     the intercept as the row whose term is null, and the configuration.
     """
     store = ModelStore(spark, root or workspace(spark, "models"))
-    cfg = _config_from_runs(tables.experiment_runs(spark, data_dir))
+    articles = tables.news_articles(spark, data_dir)
+    cfg = _config_from_runs(tables.experiment_runs(spark, data_dir)) | {
+        "data": fingerprint_value(articles, articles.columns)}
     loaded = store.load(MODEL_NAME)
     if loaded is None or loaded[2] != cfg:
         weights, intercept = fit_config(spark, data_dir, cfg)

@@ -10,6 +10,7 @@ a parameter yields another key and therefore a recomputation.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ class KeyedCache:
 
     def store(self, key: str, df: DataFrame) -> DataFrame:
         folder = self._folder(key)
-        version = uuid.uuid4().hex
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"  # the latest sorts last
         df.write.mode("errorifexists").parquet(f"{folder}/data/{version}")
         (self.spark.createDataFrame([(key, version)], _KEY).coalesce(1).write
          .mode("errorifexists").json(f"{folder}/_key/{version}"))

@@ -7,10 +7,10 @@ micro-batch, and a re-executed batch rewrites exactly the output it wrote
 before, so nothing is lost or counted twice.
 
 * :func:`dedup_stream` keeps the first copy (lowest article id) of every
-  (title, text) pair.  Each batch reduces its own rows to one candidate per
-  content key, drops candidates whose key was already kept by an earlier batch,
-  and writes the rest to a folder named by the batch id.  Rows whose date does
-  not parse go to a quarantine folder, also per batch.
+  (title, text) pair.  The first copy of each content key lives in Spark's
+  state store; each batch writes the keys whose first copy is new or changed to
+  a folder named by the batch id.  Rows whose date does not parse go to a
+  quarantine folder, also per batch, by a stream of their own.
 * :func:`monthly_count_stream` is a streaming aggregation without a watermark:
   the per-month counts live in Spark's state store, so late articles for old
   months still update their month, and each batch writes the full result
@@ -31,52 +31,35 @@ from newsframe.sources.tables import NEWS_ARTICLES
 CONTENT_KEYS = ["title", "text"]
 
 
-def article_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
-                   file_glob: str | None = None) -> DataFrame:
-    """Articles arriving as Parquet files in the folder ``source`` (optionally only names matching ``file_glob``)."""
+def article_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Articles arriving as Parquet files in the folder ``source``, which may also be a single file."""
     reader = spark.readStream.schema(NEWS_ARTICLES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
-_KEPT_SCHEMA = "content_key string, article_id bigint, label int, parsed_date date"
-
-
 def dedup_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                 files_per_batch: int | None = None, available_now: bool = True, file_glob: str | None = None):
+                 files_per_batch: int | None = None, available_now: bool = True):
     """Run the streaming dedup until the available input is consumed; returns the query."""
-    kept_dir, quarantine_dir = f"{output}/kept", f"{output}/quarantine"
+    parsed = article_stream(spark, source, files_per_batch).withColumn("parsed_date", parse_date(F.col("date")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.withColumn("parsed_date", parse_date(F.col("date")))
-        (parsed.where(F.col("parsed_date").isNull()).drop("parsed_date")
-         .write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}"))
-        dated = parsed.where(F.col("parsed_date").isNotNull()).withColumn(
-            "content_key", row_digest(*[F.col(c) for c in CONTENT_KEYS], F.col("title").isNull(), F.col("text").isNull()))
-        candidates = first_by(dated, ["content_key"], ["article_id"], ["label", "parsed_date"])
-        earlier = _earlier_batches(spark, kept_dir, batch_id)
-        if earlier is not None:
-            seen = earlier.select("content_key", F.col("article_id").alias("_seen_id"))
-            candidates = candidates.join(seen, "content_key", "left").where(
-                F.col("_seen_id").isNull() | (F.col("article_id") < F.col("_seen_id"))).drop("_seen_id")
-        candidates.select("content_key", "article_id", "label", "parsed_date").write.mode("overwrite").parquet(
-            f"{kept_dir}/batch={batch_id}")
-
-    writer = article_stream(spark, source, files_per_batch, file_glob).writeStream.foreachBatch(handle).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    def start(rows: DataFrame, name: str, mode: str):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{output}/{name}/batch={batch_id}")
 
+        writer = rows.writeStream.outputMode(mode).foreachBatch(write).option(
+            "checkpointLocation", f"{checkpoint}/{name}")
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-def _earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """Output of batches before ``batch_id``; a partial folder of a re-run batch is ignored."""
-    try:
-        return spark.read.parquet(folder).where(F.col("batch") < batch_id)
-    except AnalysisException:
-        return None
+    undated = start(parsed.where(F.col("parsed_date").isNull()).drop("parsed_date"), "quarantine", "append")
+    dated = parsed.where(F.col("parsed_date").isNotNull()).withColumn(
+        "content_key", row_digest(*[F.col(c) for c in CONTENT_KEYS], F.col("title").isNull(), F.col("text").isNull()))
+    first = dated.groupBy("content_key").agg(F.min(F.struct("article_id", "label", "parsed_date")).alias("first"))
+    kept = start(first.select("content_key", "first.*"), "kept", "update")
+    if available_now:
+        undated.awaitTermination()
+    return kept
 
 
 def dedup_result(spark: SparkSession, output: str) -> DataFrame:
@@ -90,10 +73,9 @@ def dedup_result(spark: SparkSession, output: str) -> DataFrame:
 
 
 def monthly_count_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         files_per_batch: int | None = None, available_now: bool = True,
-                         file_glob: str | None = None):
+                         files_per_batch: int | None = None, available_now: bool = True):
     """Run the streaming monthly counts until the available input is consumed; returns the query."""
-    stream = article_stream(spark, source, files_per_batch, file_glob)
+    stream = article_stream(spark, source, files_per_batch)
     dated = stream.withColumn("parsed_date", parse_date(F.col("date"))).where(F.col("parsed_date").isNotNull())
     counts = dated.groupBy(F.date_format("parsed_date", "yyyy-MM").alias("month")).agg(
         F.count_if(F.col("label") == 0).alias("n_real"),

@@ -30,3 +30,10 @@ def test_standardize_with_train_statistics(spark):
     assert means == [2.0, 5.0] and sds == [1.0, 1.0]
     out = {r["article_id"]: list(r["scaled"]) for r in E.standardize(df, "embedding", means, sds).collect()}
     assert out == {1: [-1.0, 0.0], 2: [1.0, 0.0], 3: [3.0, 1.0]}
+
+
+def test_only_finite_decimal_numbers_are_read(spark):
+    values = ["nan", "1e999", "1.0f", "0x1p3", "1e39", "-.5e-3", "+2."]
+    lines = spark.createDataFrame([(i, f"w {v}") for i, v in enumerate(values)], "line_no long, line string")
+    rejected = E.rejected_lines(E.parse_vector_lines(lines, width=1))
+    assert sorted(r["line_no"] for r in rejected.collect()) == [0, 1, 2, 3, 4]

@@ -7,6 +7,7 @@ import tempfile
 
 from newsframe.operators import corpus as C
 from newsframe.operators import profile as PR
+from newsframe.plans import streams
 from newsframe.sources import tables
 from newsframe.streaming import ingest
 from tests.conftest import rows
@@ -32,3 +33,12 @@ def test_dedup_and_monthly_counts_survive_restarts(spark, sf001):
     want = rows(C.dedup_first(C.dated(raw)).select("article_id", "label", "parsed_date"))
     assert rows(ingest.dedup_result(spark, f"{work}/dedup")) == want
     assert rows(ingest.monthly_count_result(spark, f"{work}/monthly")) == rows(PR.monthly_counts(C.dated(raw)))
+
+
+def test_jobs_read_a_file_and_a_folder_of_part_files(spark, sf0001, tmp_path):
+    raw = tables.news_articles(spark, sf0001)
+    raw.repartition(3).write.parquet(f"{tmp_path}/news_articles.parquet")
+    want = rows(C.dedup_first(C.dated(raw)).select("article_id", "label", "parsed_date"))
+    for folder in (str(tmp_path), sf0001):
+        assert rows(streams.streaming_dedup(spark, folder)) == want
+        assert rows(streams.streaming_monthly_counts(spark, folder)) == rows(PR.monthly_counts(C.dated(raw)))
