@@ -34,7 +34,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # Fragments that a worker remembers; the cache starts anew when it is full.
 CACHE_FRAGMENTS = 400_000
 # Larger slices repeat more of their fragments.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def byte_characters() -> dict[str, int]:
