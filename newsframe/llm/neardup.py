@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from newsframe.llm.components import components
 from newsframe.llm.tables import scan_texts, stored
 from newsframe.llm.textarrays import Texts, mix
+from newsframe.operators.common import fits_broadcast
 
 CHUNKS, CHUNK_SLOTS, ERRORS = 4, 8, 2
 SLOTS = CHUNKS * CHUNK_SLOTS
@@ -38,6 +39,8 @@ SLOTS = CHUNKS * CHUNK_SLOTS
 CHECKED_DISTANCE = 18
 # Shingles of either side of a comparison task.
 BLOCK_SHINGLES = 2_000_000
+# Up to so many grouped sets, about 100 bytes each, are sent to all executors to find their texts.
+BROADCAST_SETS = 200_000
 
 _FACTORS = np.random.default_rng(71).integers(1, 1 << 63, SLOTS, dtype=np.uint64) | np.uint64(1)
 
@@ -208,6 +211,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
 
     # Read one text of each grouped set again, rather than keep the shingles of all texts.
     wanted = groups.select("row", "grp", "copies", "signature")
+    if fits_broadcast(wanted, BROADCAST_SETS):  # else all texts are shuffled by row
+        wanted = F.broadcast(wanted)
     texts = source.select("row", "text").join(wanted, "row").dropDuplicates(["row"]).drop("row")
     members = shingled(texts, words)
     links = confirmed_links(members, percent)
