@@ -163,13 +163,12 @@ def link_block(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
+def confirmed_links(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that connect each group's sets exactly as all true links would.
 
-    ``members``: ``grp, node, copies, signature, shingles``.
+    ``members``: ``grp, node, signature, shingles``; ``pivots``: ``grp`` and, as ``pivot``,
+    ``node`` and ``shingles`` of the set that all others of its group are compared with first.
     """
-    pivots = members.groupBy("grp").agg(
-        F.max_by(F.struct("node", "shingles"), F.struct("copies", "node")).alias("pivot"))
     common = F.size(F.array_intersect("shingles", "pivot.shingles"))
     union = F.size("shingles") + F.size("pivot.shingles") - common
     compared = stored(members.join(pivots, "grp").select(
@@ -210,12 +209,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     groups = stored(candidate_groups(sets).join(sets, "node"), "groups")
 
     # Read one text of each grouped set again, rather than keep the shingles of all texts.
-    wanted = groups.select("row", "grp", "copies", "signature")
-    if fits_broadcast(wanted, BROADCAST_SETS):  # else all texts are shuffled by row
+    most = groups.groupBy("grp").agg(F.max_by("node", F.struct("copies", "node")).alias("most"))
+    wanted = groups.join(most, "grp").select(
+        "row", "grp", "signature", (F.col("node") == F.col("most")).alias("first"))
+    if fits_broadcast(groups.select("row"), BROADCAST_SETS):  # else all texts are shuffled by row
         wanted = F.broadcast(wanted)
     texts = source.select("row", "text").join(wanted, "row").dropDuplicates(["row"]).drop("row")
-    members = shingled(texts, words)
-    links = confirmed_links(members, percent)
+    pivots = shingled(texts.where("first"), words).select("grp", F.struct("node", "shingles").alias("pivot"))
+    links = confirmed_links(shingled(texts, words), pivots, percent)
     linked = components(links)
 
     parts = sets.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
