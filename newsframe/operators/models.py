@@ -155,6 +155,58 @@ def logistic_regression(train: DataFrame, C: float = 1.0, max_iter: int = 1000,
     return lr.fit(train.withColumn(label_col, F.col(label_col).cast("double")))
 
 
+def fit_logistic_newton(rows: DataFrame, dim: int, C: float = 1.0, start: np.ndarray | None = None,
+                        tol: float = 1e-12, max_iter: int = 100) -> np.ndarray:
+    """Minimise ``0.5 |w|^2 + C * sum(log-loss)`` for few dense features by Newton's method.
+
+    ``rows``: ``label`` and the array ``features`` of length ``dim``.  Every pass sums
+    the loss, gradient and Hessian per partition and then by entry, so the driver gets
+    about ``dim ** 2`` numbers.  Returns the weights with the unpenalised intercept last.
+    If one class is absent, the weights are 0 and the intercept is infinite.
+    """
+    size = dim + 1
+    classes = {r["label"] for r in rows.select("label").distinct().collect()}
+    if len(classes) < 2:
+        return np.append(np.zeros(dim), np.inf if 1 in classes else -np.inf)
+    penalty = np.append(np.ones(dim), 0.0)
+
+    def sums(x: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def run(batches):
+            total = np.zeros(1 + size + size * size)
+            for pdf in batches:
+                if len(pdf):
+                    a = np.column_stack([np.stack(pdf["features"]), np.ones(len(pdf))])
+                    y = np.where(pdf["label"] == 1, 1.0, -1.0)
+                    z = y * (a @ x)
+                    p = np.exp(-np.logaddexp(0.0, z))
+                    total += np.concatenate([[np.logaddexp(0.0, -z).sum()], -(y * p) @ a,
+                                             ((p * (1 - p))[:, None] * a).T.dot(a).ravel()])
+            yield pd.DataFrame({"j": np.arange(len(total), dtype="int32"), "g": total})
+
+        parts = rows.select("label", "features").mapInPandas(run, _GRAD_SCHEMA)
+        out = np.zeros(1 + size + size * size)
+        for r in parts.groupBy("j").agg(F.sum("g").alias("g")).collect():
+            out[r["j"]] = C * r["g"]
+        return (out[0] + 0.5 * x @ (penalty * x), out[1 : size + 1] + penalty * x,
+                out[size + 1 :].reshape(size, size) + np.diag(penalty))
+
+    x = np.zeros(size) if start is None or not np.isfinite(start).all() else start
+    value, gradient, hessian = sums(x)
+    for _ in range(max_iter):
+        step = -np.linalg.lstsq(hessian, gradient, rcond=None)[0]
+        slope = gradient @ step
+        if -slope <= tol * max(1.0, value):
+            return x + step
+        while True:
+            found = sums(x + step)
+            if found[0] <= value + 1e-4 * slope + 1e-14 * abs(value):
+                break
+            step, slope = step / 2, slope / 2
+        x = x + step
+        value, gradient, hessian = found
+    raise RuntimeError(f"logistic regression did not converge in {max_iter} steps")
+
+
 # -- Squared-hinge SVM ---------------------------------------------------------
 
 _GRAD_SCHEMA = T.StructType([T.StructField("j", T.IntegerType()), T.StructField("g", T.DoubleType())])

@@ -81,6 +81,11 @@ def split_store(spark: SparkSession, data_dir: str, force: bool = False) -> Spli
     return store
 
 
+def decision_path(spark: SparkSession, data_dir: str) -> str:
+    """Where decisions about masking agency names in this corpus are recorded."""
+    return workspace(spark, "decisions", "source_normalization", split_store(spark, data_dir).latest()["key"][:24])
+
+
 def prepare_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows dropped for unreadable dates, and rows before/after dedup with conflicts."""
     raw = _raw(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from newsframe.operators import results as R
 from newsframe.operators import review as RV
-from newsframe.session import workspace
+from newsframe.session import fresh_workspace
 from newsframe.sources import tables
 from newsframe.sources.records import write_table
 
@@ -58,16 +58,16 @@ def results_leaderboard(spark: SparkSession, data_dir: str, output: str | None =
             raise
         runs = spark.createDataFrame([], tables.EXPERIMENT_RUNS)
     board = R.leaderboard(runs)
-    write_table(board, output or workspace(spark, "results", "leaderboard"))
+    write_table(board, output or fresh_workspace(spark, "results", "leaderboard"))
     return board
 
 
 def validate_annotations(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Annotation rows whose category is outside the taxonomy, written to a quarantine table."""
+    """Annotation rows whose category is outside the taxonomy, written to a new quarantine table."""
     reviews = _reviews(spark, data_dir)
     RV.check_columns(reviews)
     bad = RV.bad_rows(reviews)
-    bad.write.mode("overwrite").parquet(quarantine or workspace(spark, "review", "quarantine"))
+    bad.write.parquet(quarantine or fresh_workspace(spark, "review", "quarantine"))
     return bad
 
 
@@ -86,21 +86,25 @@ def error_category_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return RV.category_comparison(_reviews(spark, data_dir))
 
 
-def annotation_review(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def annotation_review(spark: SparkSession, data_dir: str, strict: bool = False,
+                      output: str | None = None) -> DataFrame:
     """Category counts of every model whose annotations are complete.
 
-    Required columns are checked first.  Rows with unknown categories go to
-    the quarantine table; with ``strict`` the job then fails and lists them.
+    Required columns are checked first.  Two tables are written to the new folder
+    ``output``: ``quarantine`` lists the rows with unknown categories and ``status``
+    tells which models are complete.  With ``strict`` the job then fails if any row is
+    in quarantine, and names them all.
     """
     reviews = _reviews(spark, data_dir)
     RV.check_columns(reviews)
-    bad = RV.bad_rows(reviews)
+    output = output or fresh_workspace(spark, "review", "annotations")
+    RV.bad_rows(reviews).write.parquet(f"{output}/quarantine")
+    RV.annotation_status(reviews).write.parquet(f"{output}/status")
     if strict:
-        offending = bad.limit(50).collect()
+        offending = spark.read.parquet(f"{output}/quarantine").collect()
         if offending:
             listed = "; ".join(f"{r['news_id']}/{r['model']}: {r['category']!r}" for r in offending)
             raise RV.AnnotationError(f"categories outside the taxonomy: {listed}")
-    status = RV.annotation_status(reviews)
-    complete = status.where(F.col("complete")).select("model")
+    complete = spark.read.parquet(f"{output}/status").where(F.col("complete")).select("model")
     cats = RV.error_categories(reviews)
     return cats.join(complete, cats["model"].eqNullSafe(complete["model"]), "left_semi")

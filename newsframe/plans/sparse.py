@@ -23,7 +23,7 @@ from newsframe.operators import models as M
 from newsframe.operators import vectorize as V
 from newsframe.operators.common import positions
 from newsframe.operators.corpus import SCOPE_POLITICS
-from newsframe.plans.corpus import split_store
+from newsframe.plans.corpus import decision_path, split_store
 from newsframe.session import checkpoint_root, workspace
 
 TEXT_KEYS = ["text_field", "stopwords", "ngram_max", "masked"]
@@ -145,24 +145,24 @@ def score_naive_bayes(nb: NaiveBayesRuns, splits: tuple[str, ...], alphas: tuple
 
 # -- default configuration ------------------------------------------------------
 
-def _default_features(spark: SparkSession, data_dir: str, ngram_max: int = 1) -> SparseFeatures:
+def default_features(spark: SparkSession, data_dir: str, ngram_max: int = 1) -> SparseFeatures:
     cfg = TextConfig(DEFAULT_TEXT.text_field, DEFAULT_TEXT.stopwords, ngram_max, False)
     return sparse_features(spark, data_dir, [cfg], (DEFAULT_SIZE,), ("bow",))
 
 
-def _default_nb(spark: SparkSession, data_dir: str, ngram_max: int = 1) -> NaiveBayesRuns:
-    return fit_naive_bayes(_default_features(spark, data_dir, ngram_max), (DEFAULT_SIZE,), ("bow",), (1.0,))
+def default_model(spark: SparkSession, data_dir: str, ngram_max: int = 1) -> NaiveBayesRuns:
+    return fit_naive_bayes(default_features(spark, data_dir, ngram_max), (DEFAULT_SIZE,), ("bow",), (1.0,))
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training vocabulary of the default configuration (body, no stopwords, unigrams, 10,000 terms)."""
-    sf = _default_features(spark, data_dir)
+    sf = default_features(spark, data_dir)
     return sf.vocab.select("term", "term_idx", "total_count", "doc_freq", "idf")
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary term counts of every politics article."""
-    sf = _default_features(spark, data_dir)
+    sf = default_features(spark, data_dir)
     return sf.features.select("article_id", "split", "term", F.col("value").cast("long").alias("count"))
 
 
@@ -175,13 +175,13 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class priors and term log-probabilities of the default Naive Bayes model."""
-    nb = _default_nb(spark, data_dir)
+    nb = default_model(spark, data_dir)
     return nb.log_probs.join(nb.priors, [*RUN_KEYS, "label"]).select("label", "term", "log_prob", "log_prior")
 
 
 def fit_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default Naive Bayes fitted on train, scoring every politics article."""
-    nb = _default_nb(spark, data_dir)
+    nb = default_model(spark, data_dir)
     scored = score_naive_bayes(nb, ("train", "val", "test"), (1.0,))
     return scored.select("article_id", "split", "label", "margin", "prediction", "score")
 
@@ -218,7 +218,7 @@ def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint class log-likelihoods, predicted class, probability of fake and confidence."""
-    nb = _default_nb(spark, data_dir)
+    nb = default_model(spark, data_dir)
     joint = M.naive_bayes_joint(nb.sf.features, nb.docs, nb.log_probs, nb.priors, RUN_KEYS, DOC_IDS)
     pred = (F.col("l1") > F.col("l0")).cast("int")
     p_fake = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("l0") - F.col("l1")))
@@ -232,7 +232,7 @@ def _ranked_weights(w: DataFrame) -> DataFrame:
 
 
 def nb_weights(spark: SparkSession, data_dir: str, ngram_max: int = 1) -> DataFrame:
-    nb = _default_nb(spark, data_dir, ngram_max)
+    nb = default_model(spark, data_dir, ngram_max)
     return nb.weights.select("term", "weight")
 
 
@@ -362,10 +362,6 @@ def decision_from_rows(rows: DataFrame, threshold: float = ABLATION_THRESHOLD) -
         "use_source_normalization", F.coalesce(F.col("f2_drop") >= F.col("threshold"), F.lit(False)))
 
 
-def _decision_path(spark: SparkSession) -> str:
-    return workspace(spark, "decisions", "source_normalization")
-
-
 def source_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit with and without masked agency names; four metric rows and the decision flag.
 
@@ -379,7 +375,7 @@ def source_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     record["config"] = json.dumps({"text_field": DEFAULT_TEXT.text_field, "stopwords": DEFAULT_TEXT.stopwords,
                                    "ngram_max": DEFAULT_TEXT.ngram_max, "max_features": DEFAULT_SIZE,
                                    "vectorizer": "bow", "model": "multinomial_nb", "best_param": 1.0})
-    write_decision(spark, _decision_path(spark), record)
+    write_decision(spark, decision_path(spark, data_dir), record)
     return rows.withColumn("decide", F.lit(bool(record["use_source_normalization"])))
 
 
@@ -388,7 +384,7 @@ def ablation_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     from newsframe.sources.records import write_decision
     decision = decision_from_rows(ablation_rows(spark, data_dir))
     record = decision.collect()[0].asDict()
-    write_decision(spark, _decision_path(spark), record)
+    write_decision(spark, decision_path(spark, data_dir), record)
     return decision
 
 
@@ -415,7 +411,8 @@ def error_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors of the default model, exported once as a blank annotation template."""
     from newsframe.sources.records import write_template
     rows = error_rows(spark, data_dir)
-    write_template(rows, workspace(spark, "review", "multinomial_nb_template"))
+    corpus = split_store(spark, data_dir).latest()["key"][:24]
+    write_template(rows, workspace(spark, "review", "multinomial_nb_template", corpus))
     return rows
 
 
@@ -427,9 +424,10 @@ def _vocab_terms(sf: SparseFeatures) -> list[str]:
     return [r["term"] for r in rows]
 
 
-def logistic_regression_weights(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
+def logistic_regression_weights(spark: SparkSession, data_dir: str, C: float = 1.0,
+                                sf: SparseFeatures | None = None) -> DataFrame:
     """Term weights and intercept (term null) of L2 logistic regression on train counts."""
-    sf = _default_features(spark, data_dir)
+    sf = sf or default_features(spark, data_dir)
     terms = _vocab_terms(sf)
     docs = config_documents(spark, data_dir, [DEFAULT_TEXT]).where(F.col("split") == "train")
     train = M.count_vectors(docs.select("label", "terms"), "terms", terms).persist()
@@ -439,9 +437,10 @@ def logistic_regression_weights(spark: SparkSession, data_dir: str, C: float = 1
     return spark.createDataFrame(rows, "term string, weight double")
 
 
-def linear_svm_weights(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
+def linear_svm_weights(spark: SparkSession, data_dir: str, C: float = 1.0,
+                       sf: SparseFeatures | None = None) -> DataFrame:
     """Term weights and intercept (term null) of the squared-hinge linear SVM on train counts."""
-    sf = _default_features(spark, data_dir)
+    sf = sf or default_features(spark, data_dir)
     terms = _vocab_terms(sf)
     train_feats = sf.features.where(F.col("split") == "train")
     packed = V.sparse_rows(train_feats, [], DOC_IDS)

@@ -11,7 +11,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsframe.operators.fingerprint import fingerprint_value
+from newsframe.plans import sparse
 from newsframe.session import workspace
+from newsframe.sources import tables
+from newsframe.sources.models import ModelStore
 from newsframe.streaming import ingest
 
 # The article table inside the input folder: one file, or a folder of part files.
@@ -37,3 +41,31 @@ def streaming_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _base(spark, "monthly", source)
     ingest.monthly_count_stream(spark, source, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return ingest.monthly_count_result(spark, f"{base}/out")
+
+
+def stored_scoring_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, float]:
+    """Name, weights and intercept of the default model of this corpus, fitted if it isn't stored."""
+    articles, stop = tables.news_articles(spark, data_dir), tables.stop_terms(spark, data_dir)
+    name = "scoring-" + fingerprint_value(articles, articles.columns, [fingerprint_value(stop, ["word"])])[:24]
+    store = ModelStore(spark, workspace(spark, "models"))
+    if store.load(name) is None:
+        nb = sparse.default_model(spark, data_dir)
+        store.save(name, nb.weights.select("term", "weight"), nb.intercepts.select("intercept"),
+                   {"model": "multinomial_nb"})
+    weights, intercept, _ = store.load(name)
+    return name, weights, intercept.first()["intercept"]
+
+
+def streaming_article_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin, prediction and probability of fake of every arriving article, surviving restarts.
+
+    The model is fitted beforehand and loaded from the model store.  Other articles in the
+    input folder give another model, and a stream of its own.
+    """
+    name, weights, intercept = stored_scoring_model(spark, data_dir)
+    source = f"{data_dir.rstrip('/')}/{ARTICLE_TABLE}"
+    base = f"{_base(spark, 'scoring', source)}/{name}"
+    stopwords = tables.stopword_list(tables.stop_terms(spark, data_dir))
+    ingest.scoring_stream(spark, source, f"{base}/out", f"{base}/checkpoint", weights, intercept,
+                          stopwords).awaitTermination()
+    return ingest.scoring_result(spark, f"{base}/out")

@@ -7,6 +7,7 @@ reader never infers types and so column pruning reaches the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NEWS_ARTICLES = T.StructType([
@@ -99,6 +100,26 @@ def news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_articles")
 
 
+def read_labeled_csv(spark: SparkSession, fake_path: str, real_path: str) -> DataFrame:
+    """Articles as published: one CSV file per class with the header title,text,subject,date.
+
+    ``label`` is 1 for the fake file and 0 for the real one.  ``load_order`` counts the
+    fake file's records from 0 in file order, then the real file's.  Empty values are
+    null; everything else is kept to the character.  A missing file is an error.
+
+    Values may hold line breaks, so Spark reads each file in one task.  Load large
+    corpora once and keep them as Parquet.
+    """
+    def one(path: str, label: int) -> DataFrame:
+        rows = spark.read.csv(path, "title string, text string, subject string, date string", header=True,
+                              multiLine=True, escape='"', mode="FAILFAST")
+        return rows.select(F.monotonically_increasing_id().alias("load_order"), F.lit(label).alias("label"),
+                           *[F.nullif(F.col(c), F.lit("")).alias(c) for c in rows.columns])
+
+    fake, real = one(fake_path, 1), one(real_path, 0)
+    return fake.unionByName(real.withColumn("load_order", F.col("load_order") + F.lit(fake.count())))
+
+
 def error_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "error_reviews")
 

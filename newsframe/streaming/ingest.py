@@ -1,7 +1,7 @@
 """Structured Streaming ingest of arriving articles.
 
-Both jobs read the article table as a file stream, so new files dropped into
-the source folder are picked up by later runs, and both keep their progress in
+The jobs read the article table as a file stream, so new files dropped into
+the source folder are picked up by later runs, and keep their progress in
 a checkpoint folder: a restarted run continues after the last committed
 micro-batch, and a re-executed batch rewrites exactly the output it wrote
 before, so nothing is lost or counted twice.
@@ -15,6 +15,9 @@ before, so nothing is lost or counted twice.
   the per-month counts live in Spark's state store, so late articles for old
   months still update their month, and each batch writes the full result
   table as a new version.
+* :func:`scoring_stream` scores every article with a stored linear model.  Scores
+  depend on the article alone; each batch writes its articles to a folder named by
+  the batch id.
 """
 
 from __future__ import annotations
@@ -23,9 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from newsframe.functions import text as TX
 from newsframe.functions.dates import parse_date
 from newsframe.operators.common import first_by
 from newsframe.operators.fingerprint import row_digest
+from newsframe.operators.vectorize import term_tokens
 from newsframe.sources.tables import NEWS_ARTICLES
 
 CONTENT_KEYS = ["title", "text"]
@@ -101,3 +106,35 @@ def monthly_count_result(spark: SparkSession, output: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     latest = max(int(v["version"]) for v in versions)
     return spark.read.parquet(f"{output}/version={latest:012d}").select("month", "n_real", "n_fake", "n_total")
+
+
+def scoring_stream(spark: SparkSession, source: str, output: str, checkpoint: str, weights: DataFrame,
+                   intercept: float, stopwords: list[str], files_per_batch: int | None = None,
+                   available_now: bool = True):
+    """Score arriving articles by their cleaned bodies; returns the query.
+
+    ``weights``: ``term, weight`` of a model whose vocabulary has a size limit, so that
+    it can be broadcast.  An article without known terms gets the intercept as margin.
+    """
+    cleaned = TX.drop_stopwords(TX.clean_text(F.col("text")), stopwords)
+    terms = article_stream(spark, source, files_per_batch).select(
+        "article_id", F.explode_outer(term_tokens(cleaned)).alias("term"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        margin = F.lit(intercept) + F.coalesce(F.sum("weight"), F.lit(0.0))
+        scored = batch.join(F.broadcast(weights), "term", "left").groupBy("article_id").agg(margin.alias("margin"))
+        scored.select("article_id", "margin", (F.col("margin") > 0).cast("int").alias("prediction"),
+                      (1 / (1 + F.exp(-F.col("margin")))).alias("score")).write.mode("overwrite").parquet(
+            f"{output}/batch={batch_id}")
+
+    writer = terms.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def scoring_result(spark: SparkSession, output: str) -> DataFrame:
+    """All articles scored so far."""
+    schema = "article_id bigint, margin double, prediction int, score double"
+    try:
+        return spark.read.schema(schema).parquet(f"{output}/batch=*")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
