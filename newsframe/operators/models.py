@@ -152,59 +152,83 @@ def logistic_regression(train: DataFrame, C: float = 1.0, max_iter: int = 1000,
     lr = LogisticRegression(featuresCol=features_col, labelCol=label_col, regParam=1.0 / (C * max(n, 1)),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=tol, family="binomial")
-    return lr.fit(train.withColumn(label_col, F.col(label_col).cast("double")))
-
-
-def fit_logistic_newton(rows: DataFrame, dim: int, C: float = 1.0, start: np.ndarray | None = None,
-                        tol: float = 1e-12, max_iter: int = 100) -> np.ndarray:
-    """Minimise ``0.5 |w|^2 + C * sum(log-loss)`` for few dense features by Newton's method.
-
-    ``rows``: ``label`` and the array ``features`` of length ``dim``.  Every pass sums
-    the loss, gradient and Hessian per partition and then by entry, so the driver gets
-    about ``dim ** 2`` numbers.  Returns the weights with the unpenalised intercept last.
-    If one class is absent, the weights are 0 and the intercept is infinite.
+    model = lr.fit(train.withColumn(label_col, F.col(label_col).cast("double")))
+    if model.hasSummary and model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"logistic regression did not converge in {max_iter} iterations")
+    return model
+
+
+def fit_newton(rows: DataFrame, dim: int, models: list[tuple[str, float]], tol: float = 1e-12,
+               max_passes: int = 200) -> list[np.ndarray]:
+    """Minimise ``0.5 |w|^2 + C * sum(loss)`` for few dense features by Newton's method.
+
+    ``rows``: ``label`` and the array ``features`` of length ``dim``.  ``models`` lists
+    the pairs of loss and C to fit side by side: ``logistic``, with a free intercept, or
+    ``squared_hinge``, whose intercept is penalised like a weight.  A pass over the rows
+    serves every model that has not converged; it sums their losses, gradients and
+    Hessians per partition and then by entry, so the driver gets about ``dim ** 2``
+    numbers a model.  Returns each model's weights with the intercept last.  If one class
+    is absent, the logistic weights are 0 and the intercept is infinite.
     """
     size = dim + 1
+    width = 1 + size + size * size
     classes = {r["label"] for r in rows.select("label").distinct().collect()}
-    if len(classes) < 2:
-        return np.append(np.zeros(dim), np.inf if 1 in classes else -np.inf)
-    penalty = np.append(np.ones(dim), 0.0)
+    penalties = [np.append(np.ones(dim), 0.0 if loss == "logistic" else 1.0) for loss, _ in models]
 
-    def sums(x: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    def sums(points: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
         def run(batches):
-            total = np.zeros(1 + size + size * size)
+            total = np.zeros((len(points), width))
             for pdf in batches:
-                if len(pdf):
-                    a = np.column_stack([np.stack(pdf["features"]), np.ones(len(pdf))])
-                    y = np.where(pdf["label"] == 1, 1.0, -1.0)
+                if not len(pdf):
+                    continue
+                a = np.column_stack([np.stack(pdf["features"]), np.ones(len(pdf))])
+                y = np.where(pdf["label"] == 1, 1.0, -1.0)
+                for out, (k, x) in zip(total, points.items()):
                     z = y * (a @ x)
-                    p = np.exp(-np.logaddexp(0.0, z))
-                    total += np.concatenate([[np.logaddexp(0.0, -z).sum()], -(y * p) @ a,
-                                             ((p * (1 - p))[:, None] * a).T.dot(a).ravel()])
-            yield pd.DataFrame({"j": np.arange(len(total), dtype="int32"), "g": total})
+                    if models[k][0] == "logistic":
+                        p = np.exp(-np.logaddexp(0.0, z))
+                        value, slope, curve = np.logaddexp(0.0, -z), -p, p * (1 - p)
+                    else:
+                        slack = np.maximum(0.0, 1.0 - z)
+                        value, slope, curve = slack * slack, -2.0 * slack, 2.0 * (slack > 0)
+                    out += np.concatenate([[value.sum()], (y * slope) @ a, ((curve[:, None] * a).T @ a).ravel()])
+            yield pd.DataFrame({"j": np.arange(total.size, dtype="int32"), "g": total.ravel()})
 
         parts = rows.select("label", "features").mapInPandas(run, _GRAD_SCHEMA)
-        out = np.zeros(1 + size + size * size)
-        for r in parts.groupBy("j").agg(F.sum("g").alias("g")).collect():
-            out[r["j"]] = C * r["g"]
-        return (out[0] + 0.5 * x @ (penalty * x), out[1 : size + 1] + penalty * x,
-                out[size + 1 :].reshape(size, size) + np.diag(penalty))
-
-    x = np.zeros(size) if start is None or not np.isfinite(start).all() else start
-    value, gradient, hessian = sums(x)
-    for _ in range(max_iter):
-        step = -np.linalg.lstsq(hessian, gradient, rcond=None)[0]
-        slope = gradient @ step
-        if -slope <= tol * max(1.0, value):
-            return x + step
-        while True:
-            found = sums(x + step)
-            if found[0] <= value + 1e-4 * slope + 1e-14 * abs(value):
-                break
-            step, slope = step / 2, slope / 2
-        x = x + step
-        value, gradient, hessian = found
-    raise RuntimeError(f"logistic regression did not converge in {max_iter} steps")
+        summed = parts.groupBy("j").agg(F.sum("g").alias("g")).toArrow()
+        total = np.zeros(len(points) * width)
+        total[summed["j"].to_numpy()] = summed["g"].to_numpy()
+        found = {}
+        for (k, x), t in zip(points.items(), total.reshape(-1, width)):
+            t = models[k][1] * t
+            found[k] = (t[0] + 0.5 * x @ (penalties[k] * x), t[1 : size + 1] + penalties[k] * x,
+                        t[size + 1 :].reshape(size, size) + np.diag(penalties[k]))
+        return found
+
+    fitted: dict[int, np.ndarray] = {}
+    if len(classes) < 2:
+        one_sided = np.append(np.zeros(dim), np.inf if 1 in classes else -np.inf)
+        fitted = {k: one_sided for k, (loss, _) in enumerate(models) if loss == "logistic"}
+    at = {k: np.zeros(size) for k in range(len(models)) if k not in fitted}
+    step = {k: np.zeros(size) for k in at}
+    bound = dict.fromkeys(at, np.inf)  # the loss a step must reach to be taken
+    slope = dict.fromkeys(at, 0.0)
+    for _ in range(max_passes):
+        if not at:
+            return [fitted[k] for k in range(len(models))]
+        for k, (value, gradient, hessian) in sums({k: at[k] + step[k] for k in at}).items():
+            if value > bound[k] + 1e-4 * slope[k] + 1e-14 * abs(value):
+                step[k], slope[k] = step[k] / 2, slope[k] / 2
+                continue
+            at[k] = at[k] + step[k]
+            try:
+                step[k] = -np.linalg.solve(hessian, gradient)
+            except np.linalg.LinAlgError:  # a free intercept whose rows are all decided
+                step[k] = -np.linalg.lstsq(hessian, gradient, rcond=None)[0]
+            bound[k], slope[k] = value, gradient @ step[k]
+            if -slope[k] <= tol * max(1.0, value):
+                fitted[k] = at.pop(k) + step[k]
+    raise RuntimeError(f"{len(at)} models did not converge in {max_passes} passes")
 
 
 # -- Squared-hinge SVM ---------------------------------------------------------
@@ -260,10 +284,9 @@ ROWS_PER_PARTITION = 20_000
 DIRECT_SUM_PARTITIONS = 16
 
 
-def fit_partitions(spark, n_rows: int) -> int:
-    """Tasks for an iterative fit: about ``ROWS_PER_PARTITION`` rows each, at most four per core."""
-    cap = max(1, spark.sparkContext.defaultParallelism * 4)
-    return max(1, min(cap, -(-n_rows // ROWS_PER_PARTITION)))
+def fit_partitions(n_rows: int) -> int:
+    """Tasks for an iterative fit: about ``ROWS_PER_PARTITION`` rows each."""
+    return max(1, -(-n_rows // ROWS_PER_PARTITION))
 
 
 def training_rows(df: DataFrame) -> DataFrame:
@@ -274,9 +297,8 @@ def training_rows(df: DataFrame) -> DataFrame:
     would recompute the features on first use and after a lost executor.  The
     rows are written once to the shared checkpoint folder instead.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    return df.repartition(fit_partitions(spark, df.count())).checkpoint(eager=True)
+    checkpoint_root(df.sparkSession)
+    return df.repartition(fit_partitions(df.count())).checkpoint(eager=True)
 
 
 def dense_margin(col: str, weights, intercept: float):
@@ -299,9 +321,8 @@ def fit_linear(rows: DataFrame, dim: int, C: float = 1.0, loss: str = "squared_h
     iterations run on the driver over that vector only.  Returns the
     weights, the intercept and the number of iterations.
     """
-    spark = rows.sparkSession
     rows = rows.select("label", "indices", "values")
-    rows = rows.repartition(fit_partitions(spark, rows.count())).persist()
+    rows = rows.repartition(fit_partitions(rows.count())).persist()
     reg = np.ones(dim + 1)
     if not penalize_intercept:
         reg[dim] = 0.0
@@ -346,8 +367,8 @@ def lbfgs(f_and_g, x0: np.ndarray, max_iter: int = 500, gtol: float = 1e-6,
           memory: int = 10) -> tuple[np.ndarray, int]:
     """Limited-memory BFGS with a backtracking Armijo line search.
 
-    Stops when the largest gradient entry is below ``gtol`` times
-    ``max(1, |f|)`` or after ``max_iter`` iterations.
+    Stops when the largest gradient entry is below ``gtol`` times ``max(1, |f|)``, or
+    when no step lowers ``f`` any more; raises an error after ``max_iter`` iterations.
     """
     x = x0.copy()
     f, g = f_and_g(x)
@@ -392,4 +413,6 @@ def lbfgs(f_and_g, x0: np.ndarray, max_iter: int = 500, gtol: float = 1e-6,
         x, f, g = x_new, f_new, g_new
         if converged:
             break
+    else:
+        raise RuntimeError(f"the model did not converge in {max_iter} iterations")
     return x, it

@@ -12,7 +12,7 @@ from newsframe.operators import linguistics as L
 from newsframe.operators import models as M
 from newsframe.operators.corpus import SCOPE_FULL
 from newsframe.operators.review import AnnotationError
-from newsframe.plans import diagnostics, linguistics, review, sparse, streams
+from newsframe.plans import diagnostics, embeddings, linguistics, review, sparse, streams
 from newsframe.plans.corpus import split_store
 from newsframe.sources.tables import read_labeled_csv
 from newsframe.streaming import ingest
@@ -48,13 +48,29 @@ def test_newton_reaches_the_minimum(spark):
     x = np.column_stack([rng.normal(size=200), 50 * rng.random(200), np.full(200, 7.0)])
     y = (x[:, 0] + rng.normal(size=200) > 0.3).astype(int)
     rows = spark.createDataFrame([(int(a), b.tolist()) for a, b in zip(y, x)], "label int, features array<double>")
-    w = M.fit_logistic_newton(rows, 3, C=2.0)
+    w, svm = M.fit_newton(rows, 3, [("logistic", 2.0), ("squared_hinge", 0.5)])
     p = 1 / (1 + np.exp(-(x @ w[:3] + w[3])))
     assert np.abs(2.0 * (p - y) @ x + w[:3]).max() < 1e-5
     assert abs((p - y).sum()) < 1e-6
     assert abs(w[2]) < 1e-9  # a constant feature gets no weight
-    one_class = M.fit_logistic_newton(rows.where("label = 1"), 3)
-    assert one_class.tolist() == [0, 0, 0, np.inf]
+    side, ones = np.where(y == 1, 1.0, -1.0), np.column_stack([x, np.ones(200)])
+    slack = np.maximum(0, 1 - side * (ones @ svm))
+    assert np.abs(svm - (side * slack) @ ones).max() < 1e-5  # its intercept is penalised too
+    one_class = M.fit_newton(rows.where("label = 1"), 3, [("logistic", 1.0), ("squared_hinge", 1.0)])
+    assert one_class[0].tolist() == [0, 0, 0, np.inf]
+    assert np.isfinite(one_class[1]).all()
+
+
+def test_a_solver_that_does_not_converge_raises():
+    with pytest.raises(RuntimeError):
+        M.lbfgs(lambda x: (float((x ** 4).sum()), 4 * x ** 3), np.ones(2), max_iter=2, gtol=1e-12)
+
+
+def test_trained_vectors_are_compared_with_supplied_ones(spark, sf001, tmp_path):
+    result = embeddings.trained_vector_study(spark, sf001, output=str(tmp_path / "study"))
+    found = {(r["representation"], r["model"]): r for r in result.collect()}
+    assert set(found) == {(v, m) for v in ("glove_avg", "word2vec_avg") for m in ("logistic_regression", "linear_svm")}
+    assert all(r["best_param"] in (0.1, 1.0, 10.0) and r["roc_auc"] > 0.9 for r in found.values())
 
 
 def test_slices_add_up_to_the_test_split(spark, sf001):
