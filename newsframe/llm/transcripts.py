@@ -10,6 +10,9 @@ over all transcripts, from the lines whose speaker a marker names.
 
 Defined results: a null or blank transcript has no turns and renders as an empty
 text; blank lines stay within their turn; a marker in the middle of a line is text.
+
+A long chat can be given in parts.  Each part then begins with some lines of the one
+before, which help to find its speakers and appear in none of its turns.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.llm.tables import shared, without
@@ -53,17 +56,22 @@ def observe(line: str) -> tuple[int, int, int]:
     return role, end, 2 * int(np.searchsorted(LENGTHS, len(rest), side="right")) + rest.endswith("?")
 
 
-def count_looks(transcripts: DataFrame, text_col: str = "text") -> np.ndarray:
+def _with_context(text_col: str, context_col: str | None) -> list[Column]:
+    context = F.coalesce(F.col(context_col).cast("int"), F.lit(0)) if context_col else F.lit(0)
+    return [F.col(text_col).alias("_text"), context.alias("_context")]
+
+
+def count_looks(transcripts: DataFrame, text_col: str = "text", context_col: str | None = None) -> np.ndarray:
     """How often lines of each role look each way, at the beginning of a turn and later."""
     def run(batches):
         for batch in batches:
             seen = Counter()
-            for text in batch.column(0).to_pylist():
+            for text, context in zip(*(x.to_pylist() for x in batch.columns)):
                 speaker = NO_MARKER
-                for line in (text or "").split("\n"):
+                for at, line in enumerate((text or "").split("\n")):
                     role, _, look = observe(line)
                     speaker = role if role != NO_MARKER else speaker
-                    if speaker != NO_MARKER:
+                    if speaker != NO_MARKER and at >= context:
                         seen[2 * speaker + (role == NO_MARKER), look] += 1
             if seen:
                 states, looks = zip(*seen)
@@ -71,7 +79,7 @@ def count_looks(transcripts: DataFrame, text_col: str = "text") -> np.ndarray:
                     [pa.array(states, pa.int64()), pa.array(looks, pa.int64()), pa.array(seen.values(), pa.int64())],
                     names=["state", "look", "n"])
 
-    counted = widen(transcripts.select(text_col)).mapInArrow(run, "state long, look long, n long")
+    counted = widen(transcripts.select(*_with_context(text_col, context_col))).mapInArrow(run, "state long, look long, n long")
     table = np.ones((2 * len(ROLES), LOOKS))
     for row in counted.groupBy("state", "look").agg(F.sum("n").alias("n")).collect():
         table[row["state"], row["look"]] += row["n"]
@@ -114,13 +122,15 @@ class Speakers:
             path.append(int(step[path[-1]]))
         return path[::-1]
 
-    def turns(self, text: str | None) -> list[dict[str, str]]:
+    def turns(self, text: str | None, context: int = 0) -> list[dict[str, str]]:
+        """Turns of the text after its first ``context`` lines."""
         if not (text or "").strip():
             return []
         lines = text.split("\n")
         markers, ends, looks = zip(*map(observe, lines))
         out: list[tuple[int, list[str]]] = []
-        for line, end, state in zip(lines, ends, self.states(list(markers), list(looks))):
+        states = self.states(list(markers), list(looks))
+        for line, end, state in zip(lines[context:], ends[context:], states[context:]):
             if state % 2 == 0 or not out:
                 out.append((state // 2, [line[end:]]))
             else:
@@ -132,20 +142,23 @@ def render(turns: list[dict[str, str]]) -> str:
     return "".join(f"<|{t['role']}|>\n{t['text']}\n<|end|>\n" for t in turns)
 
 
-def format_transcripts(transcripts: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``turns`` (role and text) and ``rendered`` to every transcript."""
-    get = shared(transcripts.sparkSession, Speakers, count_looks(transcripts, text_col))
-    source = widen(without(transcripts.withColumn("_text", F.col(text_col)), ["turns", "rendered"]))
-    names = source.columns[:-1]
+def format_transcripts(transcripts: DataFrame, text_col: str = "text", context_col: str | None = None) -> DataFrame:
+    """Add ``turns`` (role and text) and ``rendered`` to every transcript.
+
+    ``context_col`` holds the number of lines at the beginning that belong to an earlier part.
+    """
+    get = shared(transcripts.sparkSession, Speakers, count_looks(transcripts, text_col, context_col))
+    source = widen(without(transcripts.select("*", *_with_context(text_col, context_col)), ["turns", "rendered"]))
+    names = source.columns[:-2]
     kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 
     def run(batches):
         speakers = get()
         for batch in batches:
-            turns = [speakers.turns(text) for text in batch.column(len(names)).to_pylist()]
+            turns = [speakers.turns(*x) for x in zip(*(c.to_pylist() for c in batch.columns[-2:]))]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(turns, kind), pa.array(map(render, turns), pa.string())],
+                [*batch.columns[:-2], pa.array(turns, kind), pa.array(map(render, turns), pa.string())],
                 names=[*names, "turns", "rendered"])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:-1]]
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:-2]]
     return source.mapInArrow(run, ", ".join([*fields, TURNS]))

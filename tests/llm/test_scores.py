@@ -107,3 +107,9 @@ def test_transcripts(spark):
     assert found[13].turns == found[14].turns == [] and found[13].rendered == ""
     assert found[15].rendered == "<|system|>\nBe brief.\n<|end|>\n<|user|>\nHello\n<|end|>\n"
     assert transcripts.format_transcripts(rows.limit(0)).count() == 0
+
+    # A later part of a chat: its first line comes from the part before, and its own first line has no marker.
+    parts = spark.createDataFrame([(t, 0) for t in texts[:12]] + [(texts[12], 1)], "text string, before int")
+    found = transcripts.format_transcripts(parts, context_col="before").where("before = 1").first()
+    assert [(t.role, t.text) for t in found.turns] == [
+        ("assistant", answer.strip()), ("user", "And this?"), ("assistant", answer.strip())]
