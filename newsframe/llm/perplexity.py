@@ -6,6 +6,10 @@ left neighbours below it, three discounts per order.  Each order is a sorted
 array of packed 64-bit keys with log-probabilities and back-off weights beside
 it, so a batch of texts is scored with binary searches.
 
+Every counted n-gram is part of the model.  If there are too many for a worker's
+memory, the model stays in stored tables: the frequent n-grams are broadcast, and
+the rare ones of each text are looked up with a join.
+
 :func:`apply_rules` rejects documents by word and repetition rules and by
 perplexity bands: a document's mean negative log-probability must lie between
 a lower bound (text that repeats itself) and an upper bound (text unlike the
@@ -24,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.llm.tables import scan_texts, shared, stored
@@ -34,9 +38,8 @@ from newsframe.operators.common import fits_broadcast, widen
 ORDER = 4
 # Characters are told apart by the low 12 bits of their code points.
 BITS = 12
-# An n-gram is stored if it makes up at least this share of its order's count;
-# rarer ones are left to back-off.  So an order holds at most 1 / SHARE entries.
-SHARE = 2.0 ** -23
+# Up to so many n-grams of the highest order are broadcast; lower orders have no more.
+IN_MEMORY = 1 << 23
 MERGE_EVERY = 8_000_000
 
 
@@ -150,24 +153,88 @@ def _discounts(times: dict[int, int]) -> np.ndarray:
     return np.clip(raw, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.9])
 
 
-def fit(docs: DataFrame, order: int = ORDER, text_col: str = "text") -> Model:
+@dataclass
+class LargeModel:
+    """The model in stored tables.
+
+    ``levels`` holds each order's ``gram, n, logp`` and ``context, total, left``, and
+    ``common`` the n-grams of the highest order that make up a share of at least one
+    in ``IN_MEMORY`` of its count, sorted, with their log-probabilities.
+    """
+
+    order: int
+    unseen: float
+    levels: list[tuple[DataFrame, DataFrame]]
+    common: tuple[np.ndarray, np.ndarray]
+
+    def log_probability(self, wanted: DataFrame) -> DataFrame:
+        """``gram, logp`` for distinct n-grams ``gram`` of the highest order."""
+        top = self.levels[-1][0].select("gram", "logp")
+        rest = wanted.join(top, "gram", "left_anti").withColumn("logp", F.lit(self.unseen))
+        for k, (grams, _) in enumerate(self.levels[:-1], 1):
+            rest = rest.withColumn("_key", _suffix(k)).join(
+                grams.select(F.col("gram").alias("_key"), F.col("logp").alias("_seen")), "_key", "left")
+            rest = rest.select("gram", F.coalesce("_seen", "logp").alias("logp"))
+            # What the next order leaves to this one, if it knows the context.
+            rest = rest.withColumn("_key", F.shiftright(_suffix(k + 1), BITS)).join(
+                self.levels[k][1].select(F.col("context").alias("_key"), "left"), "_key", "left")
+            left = F.greatest(F.coalesce("left", F.lit(1.0)), F.lit(1e-9))
+            rest = rest.select("gram", (F.col("logp") + F.log(left)).alias("logp"))
+        return wanted.join(top, "gram").unionByName(rest)
+
+
+def _suffix(k: int) -> Column:
+    """The last ``k`` characters of ``gram``."""
+    return F.col("gram").bitwiseAND(F.lit((1 << BITS * k) - 1))
+
+
+def fit(docs: DataFrame, order: int = ORDER, text_col: str = "text", in_memory: int = IN_MEMORY) -> Model | LargeModel:
     """Count all texts and build the model.
 
-    The driver receives at most ``1 / SHARE`` rows an order, whatever the corpus size.
+    The driver receives at most ``in_memory`` rows an order, whatever the corpus size.
     """
     level = stored(count_grams(docs, order, text_col), "gram-counts")
+    small = fits_broadcast(level, in_memory)
     tables = []
     for k in range(order, 0, -1):
         if k < order:
-            suffix = F.col("gram").bitwiseAND(F.lit((1 << BITS * k) - 1))
-            level = level.groupBy(suffix.alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-        times = {r["n"]: r["t"] for r in
-                 level.where("n <= 4").groupBy("n").agg(F.count(F.lit(1)).alias("t")).collect()}
-        total = level.agg(F.sum("n")).first()[0] or 0
-        found = level.where(F.col("n") >= total * SHARE).toArrow()
-        keys, n = found["gram"].to_numpy(), found["n"].to_numpy()
-        tables.append((keys[np.argsort(keys)], n[np.argsort(keys)], _discounts(times)))
-    return build(tables[::-1])
+            level = level.groupBy(_suffix(k).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+            level = level if small else stored(level, "gram-counts")
+        discounts = _discounts({r["n"]: r["t"] for r in
+                                level.where("n <= 4").groupBy("n").agg(F.count(F.lit(1)).alias("t")).collect()})
+        if small:
+            found = level.toArrow()
+            keys, n = found["gram"].to_numpy(), found["n"].to_numpy()
+            tables.append((keys[np.argsort(keys)], n[np.argsort(keys)], discounts))
+        else:
+            tables.append((level, discounts))
+    return build(tables[::-1]) if small else build_large(tables[::-1], in_memory)
+
+
+def build_large(tables: list[tuple[DataFrame, np.ndarray]], in_memory: int = IN_MEMORY) -> LargeModel:
+    """The model of :func:`build`, computed with joins from the counts of each order."""
+    unseen, levels = -float(np.log(1 << BITS)), []
+    n = F.col("n")
+    for k, (counts, discounts) in enumerate(tables, 1):
+        steps = F.array(*[F.lit(float(x)) for x in discounts])
+        rows = counts.withColumn("cut", F.least(F.get(steps, F.least(n, F.lit(3)).cast("int")), n)).withColumn(
+            "context", F.shiftright("gram", BITS))
+        contexts = stored(rows.groupBy("context").agg(
+            F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("left")), "gram-contexts")
+        rows = rows.join(contexts, "context")
+        lower = F.lit(float(np.exp(unseen)))
+        if k == 1:
+            unseen += float(np.log(max(contexts.first()["left"], 1e-6)))
+        else:
+            below = levels[-1][0].select(F.col("gram").alias("_key"), F.exp("logp").alias("_lower"))
+            rows, lower = rows.withColumn("_key", _suffix(k - 1)).join(below, "_key"), F.col("_lower")
+        p = (n - F.col("cut")) / F.col("total") + F.col("left") * lower
+        levels.append((stored(rows.select("gram", "n", F.log(p).alias("logp")), "grams"), contexts))
+    top = levels[-1][0]
+    total = top.agg(F.sum("n")).first()[0]
+    found = top.where(n >= total / in_memory).select("gram", "logp").toArrow()
+    keys, logp = found["gram"].to_numpy(), found["logp"].to_numpy()
+    return LargeModel(len(tables), unseen, levels, (keys[np.argsort(keys)], logp[np.argsort(keys)]))
 
 
 def build(tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Model:
@@ -230,11 +297,13 @@ def base_counts(texts: Texts) -> list[np.ndarray]:
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-def score(docs: DataFrame, model: Model, text_col: str = "text", keep_text: bool = True) -> DataFrame:
+def score(docs: DataFrame, model: Model | LargeModel, text_col: str = "text", keep_text: bool = True) -> DataFrame:
     """Add the base counts, ``n_grams`` and ``surprise``, the mean negative log-probability.
 
     Perplexity is ``exp(surprise)``; it is null for texts shorter than the model order.
     """
+    if isinstance(model, LargeModel):
+        return _score_large(docs, model, text_col, keep_text)
     levels = [(x.keys, x.logp, x.contexts, x.backoff) for x in model.levels]
     get = shared(docs.sparkSession, lambda *parts: Model(*parts[:2], [Level(*x) for x in parts[2]]),
                  model.order, model.unseen, levels)
@@ -254,6 +323,36 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", keep_text: bool
     return scan_texts(docs, compute, f"{COUNTS}, n_grams long, surprise double", text_col, keep_text)
 
 
+def _score_large(docs: DataFrame, model: LargeModel, text_col: str, keep_text: bool) -> DataFrame:
+    """:func:`score` with a model in tables: sums over the common n-grams, then a join for the others."""
+    get, order = shared(docs.sparkSession, lambda *common: common, *model.common), model.order
+
+    def compute():
+        keys, logp = get()
+
+        def each(texts: Texts) -> list:
+            grams, offsets = packed_grams(texts, order)
+            found, place = _find(keys, grams)
+            known = np.zeros(len(grams))
+            known[found] = logp[place[found]]
+            n = np.diff(offsets)
+            rare = np.concatenate([[0], np.cumsum(~found)])[offsets]
+            return [*base_counts(texts), n.astype(np.int64), pa.array(-per_text(offsets, known), mask=n == 0),
+                    pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(grams[~found]))]
+
+        return each
+
+    fields = f"{COUNTS}, n_grams long, surprise double, _rare array<long>"
+    scanned = stored(scan_texts(docs, compute, fields, text_col, keep_text).withColumn(
+        "_row", F.monotonically_increasing_id()), "scanned")
+    rare = scanned.select("_row", F.explode("_rare").alias("gram"))
+    sums = rare.join(model.log_probability(rare.select("gram").distinct()), "gram").groupBy("_row").agg(
+        F.sum("logp").alias("_logp"))
+    total = F.col("surprise") - F.coalesce("_logp", F.lit(0.0))
+    return scanned.drop("_rare").join(sums, "_row", "left").withColumn(
+        "surprise", total / F.greatest("n_grams", F.lit(1))).drop("_row", "_logp")
+
+
 def apply_rules(scored: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
                 spread: float = 5.0, slack: float = 1.2, lang_col: str = "lang") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to scored documents.

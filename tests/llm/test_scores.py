@@ -94,6 +94,18 @@ def test_model_is_a_distribution_and_rules_keep_prose(corpus):
     assert perplexity.apply_rules(perplexity.score(docs.limit(0), perplexity.fit(docs.limit(0)))).count() == 0
 
 
+def test_a_model_too_large_for_memory_keeps_every_ngram(corpus):
+    docs = corpus[0].limit(300)
+    small, large = perplexity.fit(docs), perplexity.fit(docs, in_memory=400)
+    assert isinstance(large, perplexity.LargeModel) and large.levels[-1][0].count() == len(small.levels[-1].keys) > 400
+    noise = "".join(random.Random(1).choices("xqzwv jpé", k=500))
+    extra = docs.sparkSession.createDataFrame([(9000, noise, "en", "x"), (9001, "ab", "en", "x"), (9002, None, "en", "x")], DOCS)
+    plain, joined = ({r.doc_id: r.surprise for r in perplexity.score(docs.unionByName(extra), m).collect()}
+                     for m in (small, large))
+    assert plain.keys() == joined.keys() and joined[9001] is joined[9002] is None
+    assert all(abs(x - joined[i]) < 1e-9 for i, x in plain.items() if x is not None)
+
+
 def test_transcripts(spark):
     # Made-up chats; the second has lost its middle marker.
     answer = "Here is a long answer that explains the matter in full and without haste. " * 6
