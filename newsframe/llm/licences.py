@@ -1,18 +1,23 @@
-"""Licence notices in texts, found by similarity to templates.
-
-Every line is lower-cased and reduced to its runs of letters and digits, and its
-set of word bigrams is compared with each template's by the Dice coefficient.  A
-template is tried only if the two sets' sizes allow the wanted coefficient, so
-ordinary lines are dropped by their word count.  All of it is column expressions
-on each row: no shuffle, no Python.
-
-Defined results: a null or empty text has no matches; a line matches at most
-one template, the most similar one, and of equally similar ones the last by name;
-rows keep all their other columns.
+"""Licence texts and notices in texts, found by similarity to templates.
+
+A text is lower-cased and reduced to its runs of letters and digits.  Windows of
+each template's length, across line breaks, are compared with the template by the
+Dice coefficient of their sets of word bigrams.  A text is compared only with
+templates of which it holds enough bigrams to reach the wanted coefficient, and that
+is counted only if it holds one of the few that no match can do without.  All of
+it is column expressions on each row: no shuffle, no Python.
+
+Defined results: a null or empty text has no matches; of overlapping matches the
+most similar one counts, and of equally similar ones the last by name; rows keep all
+their other columns.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,49 +39,100 @@ NOTICES = {
 }
 
 
+# Headers that licences recommend for source files.
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+        "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+HEADERS = {
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                  "compliance with the License. You may obtain a copy of the License at",
+    "GPL-2.0": _GNU.format("General Public License", 2),
+    "GPL-3.0": _GNU.format("General Public License", 3),
+    "LGPL-3.0": _GNU.format("Lesser General Public License", 3),
+    "AGPL-3.0": _GNU.format("Affero General Public License", 3),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+}
+# Windows begin at every word, or for long templates at so many places in a template's length.
+PLACES = 64
+
+
+def known_templates() -> list[tuple[str, str]]:
+    """Name and text of every notice, header and full licence text."""
+    texts = sorted((Path(__file__).parent / "licence_texts").iterdir())
+    return [*NOTICES.items(), *HEADERS.items(), *((p.name, p.read_text("utf-8")) for p in texts)]
+
+
 def words_of(text: Column) -> Column:
     """Runs of letters and digits, lower-cased."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.array_remove(words, "")
 
 
 def bigrams_of(words: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+    """Hashes of all pairs of neighbouring words."""
+    rest = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.xxhash64(a, b))
+
+
+def _comparison(name: str, length: int, size: int, every: Column, step: int) -> Callable[[Column], Column]:
+    """Compares a template with the window of ``_pairs`` that begins at a place."""
+    def compare(at: Column) -> Column:
+        # A window is longer by the words up to the next one, which don't count against it.
+        window = F.array_distinct(F.slice("_pairs", at, length + step - 1))
+        shared = F.size(F.array_intersect(window, every))
+        return F.struct((2 * shared / (size + F.greatest(F.size(window) - (step - 1), shared))).alias("dice"),
+                        F.lit(name).alias("licence"), (-at).alias("at"), F.lit(length + 1).alias("words"))
+
+    return compare
 
 
 def scan_licences(docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8,
                   text_col: str = "text", separator: str = r"\r?\n") -> DataFrame:
-    """Add ``licences``: the ``dice``, ``licence`` and ``line`` number of every match.
+    """Add ``licences``: the ``dice``, ``licence`` and first ``line`` number of every match.
 
-    ``templates`` are texts by licence name.  ``separator`` is the pattern between the
-    parts of a text that are compared; to compare whole files, give one that never fits.
+    ``templates`` are texts by licence name; ``separator`` is the pattern between lines.
     """
-    known = templates or NOTICES
-    table = docs.sparkSession.range(1).select(*[
-        bigrams_of(words_of(F.lit(text))).alias(f"t{k}") for k, text in enumerate(known.values())]).first()
-    sizes = [len(bigrams) for bigrams in table]
-    # 2 * common / (a + b) >= least needs a >= b * least / (2 - least), and the reverse.
-    ratio = least / (2 - least)
-
-    lines = F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), separator),
-                        lambda part, at: F.struct((at + 1).alias("line"), words_of(part).alias("words")))
-    # A repeated bigram counts once, so long lines can have few of them.
-    close = F.filter("_lines", lambda x: F.size(x["words"]) > min(sizes) * ratio)
-    sets = F.transform("_lines", lambda x: F.struct(x["line"].alias("line"), bigrams_of(x["words"]).alias("pairs")))
-    fitting = F.filter("_lines", lambda x: F.size(x["pairs"]).between(min(sizes) * ratio, max(sizes) / ratio))
-
-    def best(x: Column) -> Column:
-        return F.array_max(F.array(*[
-            F.struct(F.when(F.size(x["pairs"]).between(size * ratio, size / ratio),
-                            2 * F.size(F.array_intersect(x["pairs"], F.lit(list(pairs))))
-                            / (F.size(x["pairs"]) + size)).alias("dice"),
-                     F.lit(name).alias("licence"), x["line"].alias("line"))
-            for name, size, pairs in zip(known, sizes, table)]))
-
-    steps = docs.withColumn("_lines", lines)
-    for step in (close, sets, fitting):
-        steps = steps.withColumn("_lines", step)
-    matches = F.filter(F.transform("_lines", best), lambda m: m["dice"] >= least)
-    return without(steps.withColumn("_found", matches), ["licences", "_lines"]).withColumnRenamed("_found", "licences")
+    known = list(templates.items()) if templates else known_templates()
+    spark = docs.sparkSession
+    made = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(known)], "k int, text string").select(
+        "k", words_of(F.col("text")).alias("words")).select("k", "words", bigrams_of(F.col("words")).alias("pairs"))
+    table = {row["k"]: row for row in made.collect()}
+
+    def longs(values: list[int]) -> Column:
+        return F.lit(values).cast("array<bigint>")
+
+    needed, matches = set(), []
+    for k, (name, _) in enumerate(known):
+        words, pairs = table[k]["words"], table[k]["pairs"]
+        length, size = len(pairs), len(set(pairs))
+        # 2 * common / (a + b) >= least needs common >= a * least / (2 - least), so of any
+        # size - common + 1 bigrams of the template a match has one; long words are the rarest.
+        common = max(1, math.ceil(size * least / (2 - least) - 1e-9))
+        letters = {pair: len(a) + len(b) for pair, a, b in zip(pairs, words, words[1:])}
+        rare = sorted(letters, key=lambda pair: (-letters[pair], pair))[: size - common + 1]
+        needed.update(rare)
+        every, step = longs(sorted(letters)), max(1, length // PLACES)
+
+        fits = F.arrays_overlap("_pairs", longs(rare)) & (F.size(F.array_intersect("_pairs", every)) >= common)
+        found = F.filter(F.transform(F.sequence(F.lit(1), F.size("_pairs"), F.lit(step)),
+                                     _comparison(name, length, size, every, step)),
+                         lambda m: m["dice"] >= least)
+        matches.append(F.when(fits, found))
+
+    kind = "array<struct<dice: double, licence: string, at: int, words: int>>"
+    none = F.array().cast(kind)
+    lines = F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), separator), words_of)
+    steps = docs.withColumn("_lines", lines).withColumn("_pairs", bigrams_of(F.flatten("_lines")))
+    every = F.flatten(F.array(*[F.coalesce(m.cast(kind), none) for m in matches]))
+    steps = steps.withColumn("_all", F.when(F.arrays_overlap("_pairs", longs(sorted(needed))), every).otherwise(none))
+    # From the most similar on, those that don't overlap one already taken.
+    taken = F.aggregate(F.sort_array("_all", asc=False), none, lambda kept, m: F.when(
+        F.exists(kept, lambda o: (-o["at"] < -m["at"] + m["words"]) & (-m["at"] < -o["at"] + o["words"])), kept)
+        .otherwise(F.concat(kept, F.array(m))))
+    steps = steps.withColumn("_taken", taken)
+    line_of = F.flatten(F.transform("_lines", lambda words, at: F.array_repeat(at + 1, F.size(words))))
+    steps = steps.withColumn("_line_of", F.when(F.size("_taken") > 0, line_of))
+    found = F.array_sort(F.transform("_taken", lambda m: F.struct(
+        F.get("_line_of", -m["at"] - 1).alias("line"), (-m["at"]).alias("at"), m["dice"].alias("dice"), m["licence"].alias("licence"))))
+    found = F.transform(found, lambda m: F.struct(m["dice"].alias("dice"), m["licence"].alias("licence"), m["line"].alias("line")))
+    helpers = ["licences", "_lines", "_pairs", "_all", "_taken", "_line_of"]
+    return without(steps.withColumn("_found", found), helpers).withColumnRenamed("_found", "licences")

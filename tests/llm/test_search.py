@@ -64,6 +64,17 @@ def test_licence_notices(spark):
     assert found == {0: [], 1: [], 2: [(2, "Apache-2.0")], 3: [(1, "MIT")], 4: [], 5: [(1, "CC-BY-4.0"), (2, "CC-BY-4.0")]}
 
 
+def test_licences_inside_paragraphs_and_full_texts(spark):
+    full = {name: text for name, text in licences.known_templates() if len(text) > 900}
+    assert {"MIT", "BSD-3-Clause", "GPL-3.0"} <= full.keys()
+    texts = ["This software is released under the MIT License.",
+             "Some words before it and then this: licensed under the\nApache License, Version 2.0. And more words after it.",
+             *(f"A made-up file.\n\n{full[name]}\nprint(1)" for name in ("MIT", "BSD-3-Clause", "GPL-3.0"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {m.licence for m in r.licences} for r in licences.scan_licences(docs).collect()}
+    assert found == {0: {"MIT"}, 1: {"Apache-2.0"}, 2: {"MIT"}, 3: {"BSD-3-Clause"}, 4: {"GPL-3.0"}}
+
+
 def test_whole_text_against_own_templates(spark):
     docs = spark.createDataFrame([(1, "a b c\nd e"), (2, "a b\nx y z")], "doc_id long, text string")
     found = licences.scan_licences(docs, {"own": "a b c d e f"}, 0.8, separator="$^").orderBy("doc_id").collect()
