@@ -137,7 +137,10 @@ def fit_subword_classifier(train: DataFrame, vocab_size: int, reg: float = 1e-3,
     stages = [CountVectorizer(inputCol="pieces", outputCol="features", vocabSize=vocab_size),
               LogisticRegression(featuresCol="features", labelCol="y", family="multinomial",
                                  regParam=reg, elasticNetParam=0.0, maxIter=max_iter, tol=tol)]
-    return Pipeline(stages=stages).fit(rows)
+    model = Pipeline(stages=stages).fit(rows)
+    if model.stages[-1].hasSummary and model.stages[-1].summary.totalIterations >= max_iter:
+        raise RuntimeError(f"subword classifier did not converge in {max_iter} iterations")
+    return model
 
 
 def score_with_classifier(encoded: DataFrame, model, keep: tuple[str, ...] = ()) -> DataFrame:

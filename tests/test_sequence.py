@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsframe.operators import sequence as SQ
@@ -77,3 +78,9 @@ def test_transformer_scoring_scores_every_article_once(spark, data_root):
     assert all(0.0 <= r["p_fake"] <= 1.0 for r in got)
     test_rows = [r for r in got if r["split"] == "test"]
     assert test_rows and sum(r["prediction"] == r["label"] for r in test_rows) / len(test_rows) > 0.6
+
+
+def test_a_fit_that_does_not_converge_raises(spark):
+    train = spark.createDataFrame([([5, 6, 7 + k % 3], k % 2) for k in range(20)], "input_ids array<int>, label int")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        SQ.fit_subword_classifier(train, 10, max_iter=1)
