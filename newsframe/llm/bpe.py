@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from newsframe.llm.tables import scan_texts, shared, without
+from newsframe.llm.tables import map_batches, scan_texts, shared, without
 from newsframe.llm.textarrays import Texts
 
 # How byte-level vocabularies split a text before merging.
@@ -225,7 +225,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> Dat
                 part = batch.slice(first, 500)
                 yield pa.RecordBatch.from_arrays([*part.columns, spell(get(), part.column(at))], names=names)
 
-    return source.mapInArrow(run, StructType([*source.schema, StructField("decoded", StringType())]))
+    return map_batches(source, run, StructType([*source.schema, StructField("decoded", StringType())]))
 
 
 def token_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id") -> DataFrame:

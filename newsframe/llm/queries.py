@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsframe.llm import bpe, licences, neardup, neighbours, packing, perplexity, quality, toxicity, urls
+from newsframe.llm import (
+    bpe, importance, licences, neardup, neighbours, packing, perplexity, quality, sharding, toxicity, urls, whitening)
 from newsframe.llm.tables import stored, table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -69,3 +70,26 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices found in every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return licences.scan_licences(docs).drop("text")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in one of 16 shards of equal row counts; equal texts stay together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        text.alias("text"))
+    return sharding.balanced_shards(docs, ["text"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likeness of every document to the benchmark texts, and the rank of the 5 % drawn by it."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return importance.resample_documents(docs, table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding."""
+    return whitening.whitened_components(table(spark, data_dir, "embeddings"), 32)

@@ -50,6 +50,11 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def map_batches(df: DataFrame, run: Callable, schema) -> DataFrame:
+    """``df.mapInArrow`` for tables whose column names may hold dots; columns go by position."""
+    return df.toDF(*[f"c{k}" for k in range(len(df.columns))]).mapInArrow(run, schema)
+
+
 def scan_texts(df: DataFrame, compute: Callable[[], Callable[[Texts], list]], fields: str,
                text_col: str = "text", keep_text: bool = True, slice_bytes: int = SLICE_BYTES,
                spread: bool = True) -> DataFrame:
@@ -79,4 +84,4 @@ def scan_texts(df: DataFrame, compute: Callable[[], Callable[[Texts], list]], fi
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[: len(kept)], *made], names=[*kept, *new.names])
 
-    return source.mapInArrow(run, schema)
+    return map_batches(source, run, schema)
