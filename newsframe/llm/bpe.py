@@ -45,7 +45,7 @@ def byte_characters() -> dict[str, int]:
 
 
 class Encoder(dict):
-    """Vocabulary and merges of a byte-level BPE file; maps fragments to ids."""
+    """Vocabulary and merges of a byte-level BPE file; maps fragments to the bytes of their 32-bit ids."""
 
     def __init__(self, model: dict, specials: dict[str, int]):
         super().__init__()
@@ -56,7 +56,7 @@ class Encoder(dict):
             self.tokens[i] = spelled[token]
         for token, i in specials.items():
             self.tokens[i] = token.encode()
-        self.specials = {t.encode(): (i,) for t, i in specials.items()}
+        self.specials = {t.encode(): np.int32(i).tobytes() for t, i in specials.items()}
         ids = {b: i for i, b in enumerate(self.tokens) if b}
         self.byte_ids = np.array([ids[bytes([b])] for b in range(256)])
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
@@ -115,12 +115,12 @@ class Encoder(dict):
             ids, word = ids[open_word], word[open_word]
         owner = np.concatenate([w for w, _ in done]) if done else np.zeros(0, np.int64)
         order = np.argsort(owner, kind="stable")
-        made = np.concatenate([i for _, i in done])[order].tolist() if done else []
-        ends = np.searchsorted(owner[order], np.cumsum([0, *map(len, words)])).tolist()
+        made = np.concatenate([i for _, i in done])[order].astype(np.int32).tobytes() if done else b""
+        ends = (4 * np.searchsorted(owner[order], np.cumsum([0, *map(len, words)]))).tolist()
         if len(self) + len(fragments) > CACHE_FRAGMENTS:
             self.clear()
             self.update(self.specials)
-        self.update(zip(fragments, [tuple(made[a:b]) for a, b in zip(ends, ends[1:])]))
+        self.update(zip(fragments, [made[a:b] for a, b in zip(ends, ends[1:])]))
 
     def cuts(self, texts: Texts) -> np.ndarray:
         """Positions at which fragments begin, and the end of the last one."""
@@ -163,8 +163,8 @@ class Encoder(dict):
             known = {k: ids for k, ids in enumerate(found) if ids is not None}
             self.learn([distinct[k] for k in missing])
             found = [known[k] if k in known else self[f] for k, f in enumerate(distinct)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        flat = np.frombuffer(b"".join(found), np.int32)
         before = np.concatenate([[0], np.cumsum(sizes[kind])])
         shift = (np.cumsum(sizes) - sizes)[kind] - before[:-1]
         ids = flat[np.repeat(shift, sizes[kind]) + np.arange(before[-1])]

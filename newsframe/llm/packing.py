@@ -68,8 +68,8 @@ class Packer:
             piece = (doc, start, ids[start : start + self.capacity], len(ids))
             if len(piece[2]) == self.capacity:
                 self._emit([piece])
-            else:
-                self._keep(piece)
+            else:  # a copy, since a view would keep the whole document
+                self._keep((doc, start, piece[2].copy(), len(ids)))
         if self.waiting >= POOL:
             while self.waiting > POOL // 2:
                 self._fill(self.capacity)
