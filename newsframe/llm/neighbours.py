@@ -4,7 +4,8 @@ Vectors get one more component that makes their norms equal, so the largest inne
 product is the smallest distance.  They are dealt to lists around centroids that
 are fitted on a bounded sample; every vector is indexed.  A query probes the lists
 that can hold a nearer vector than the ``k`` best of the sample, the closest lists
-first and no more than ``most_probed`` of them.
+first and no more than ``most_probed`` of them.  Its ``k`` best of the sample stay candidates,
+so every query gets ``k`` neighbours.
 
 Within a list, vectors are rotated at random and compared a block of columns at a
 time.  A partial distance estimates the whole one; candidates for which a
@@ -62,7 +63,7 @@ class Index:
 
     def __init__(self, ids: np.ndarray, sample: np.ndarray, norm: float, n_lists: int, k: int):
         rng = np.random.default_rng(5)
-        self.norm, self.k, self.ids = norm, k, ids
+        self.norm, self.k, self.ids, self.raw = norm, k, ids, sample
         self.rotation = np.linalg.qr(rng.normal(size=(sample.shape[1] + 1,) * 2))[0]
         self.sample = self.place(sample)
         self.centroids = self.sample[rng.choice(len(sample), min(n_lists, len(sample)), replace=False)]
@@ -83,6 +84,16 @@ class Index:
     def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.maximum((a ** 2).sum(1)[:, None] + (b ** 2).sum(1) - 2 * a @ b.T, 0)
 
+    def best_of_sample(self, ids: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's ``k`` nearest of the sample: query number, id and inner product."""
+        far = self.squared(self.place(raw, query=True), self.sample)
+        far[ids[:, None] == self.ids] = np.inf
+        k = min(self.k, len(self.ids))
+        at = np.argpartition(far, k - 1, axis=1)[:, :k]
+        i, j = np.repeat(np.arange(len(ids)), k), at.ravel()
+        i, j = i[found := np.isfinite(far[i, j])], j[found]
+        return i, self.ids[j], (raw[i] * self.raw[j]).sum(1)
+
     def limits(self, ids: np.ndarray, placed: np.ndarray) -> np.ndarray:
         """Squared distance to each query's k-th nearest of the sample, its own row left out."""
         if len(self.sample) <= self.k:
@@ -195,6 +206,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, most_probed: floa
         F.expr("pmod(xxhash64(id), query_blocks)").alias("query_block"))
     found = rows.unionByName(asked).groupBy("list", "row_block", "query_block").applyInArrow(
         lambda table: scan_list(table, get()), "query_id long, vec_id long, score double")
+
+    def sampled(batches):
+        for batch in batches:
+            for first in range(0, len(batch), 256):
+                part = batch.slice(first, 256)
+                ids = part.column(0).to_numpy()
+                i, near, score = get().best_of_sample(ids, matrix(part.column(1)))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(near), pa.array(score)],
+                                                 names=["query_id", "vec_id", "score"])
+
+    known_best = known.where(is_query).select("id", "v").mapInArrow(sampled, "query_id long, vec_id long, score double")
+    found = found.unionByName(known_best).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

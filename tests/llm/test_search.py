@@ -30,6 +30,20 @@ def test_nearest_neighbours_recall_and_order(spark):
     assert found.query_id.nunique() == 150 and hits / 1500 >= 0.95
 
 
+def test_every_query_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(9)
+    for n in (500, 3000):  # scattered vectors, of which one is far shorter than the others
+        vectors = rng.normal(size=(n, 16))
+        vectors[20] /= 1000
+        vectors[40] *= 50
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        for sample_rows in (10_000, 300):
+            found = neighbours.nearest(table, F.col("id") % 20 == 0, k=20, sample_rows=sample_rows, most_probed=0.3)
+            counts = {r.query_id: (r["count"], r.different) for r in found.groupBy("query_id").agg(
+                F.count("*").alias("count"), F.countDistinct("vec_id").alias("different")).collect()}
+            assert counts == {q: (20, 20) for q in range(0, n, 20)}
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 1.0]), (20, [1.0, 1.0])], "vec_id long, embedding array<double>")
     found = neighbours.nearest(table, F.col("id") % 20 == 0).orderBy("query_id", "rank").collect()
