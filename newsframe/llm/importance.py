@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsframe.llm.tables import scan_texts, shared, stored, without
+from newsframe.llm.tables import map_batches, scan_texts, shared, stored, without
 from newsframe.llm.textarrays import SLICE_BYTES, Texts, slices
 from newsframe.operators.common import positions, widen
 
@@ -102,7 +102,7 @@ def bucket_counts(docs: DataFrame, text_col: str = "text", buckets: int = BUCKET
                 counts += np.bincount(ngram_buckets(texts, tables, buckets)[0], minlength=buckets)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), pa.array(counts)], names=["bucket", "n"])
 
-    parts = widen(docs.select(F.col(text_col).alias("_text"))).mapInArrow(run, "bucket long, n long")
+    parts = map_batches(widen(docs.select(F.col(text_col).alias("_text"))), run, "bucket long, n long")
     summed = parts.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(buckets, np.int64)
     counts[summed["bucket"].to_numpy()] = summed["n"].to_numpy()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.llm.bpe import SLICE_BYTES, Encoder, read_tokenizer
-from newsframe.llm.tables import shared
+from newsframe.llm.tables import map_batches, shared
 from newsframe.llm.textarrays import slices
 from newsframe.operators.common import widen
 
@@ -161,4 +161,4 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
         if packer.rows:
             yield made()
 
-    return source.mapInArrow(run, schema)
+    return map_batches(source, run, schema)

@@ -13,6 +13,9 @@ from newsframe.llm.textarrays import SLICE_BYTES, Texts, slices
 from newsframe.operators.common import widen
 from newsframe.session import fresh_workspace
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -51,7 +54,14 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def map_batches(df: DataFrame, run: Callable, schema) -> DataFrame:
-    """``df.mapInArrow`` for tables whose column names may hold dots; columns go by position."""
+    """``df.mapInArrow`` for tables with long texts, whose column names may hold dots.
+
+    Columns go by position.  A session that sends batches of more than ``BATCH_BYTES``
+    to Python is set to that size, since a task holds a batch several times over.
+    """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING).rstrip("b")) <= BATCH_BYTES:
+        conf.set(BATCH_SETTING, BATCH_BYTES)
     return df.toDF(*[f"c{k}" for k in range(len(df.columns))]).mapInArrow(run, schema)
 
 
