@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsframe.functions import text as TX
-from newsframe.operators import evaluate as EV
 from newsframe.operators import results as R
 from newsframe.operators import sequence as SQ
 from newsframe.operators.corpus import SCOPE_FULL, SCOPE_POLITICS
 from newsframe.operators.fingerprint import fingerprint_value
 from newsframe.operators.vectorize import spread_by_document
 from newsframe.plans import linguistics as LP
+from newsframe.plans.baseline import baseline_study
 from newsframe.plans.corpus import split_store
 from newsframe.plans import sparse as S
 from newsframe.session import workspace
@@ -22,28 +22,14 @@ from newsframe.sources.models import ModelStore
 CONFIG_COLUMNS = ["text_field", "stopwords", "ngram_max", "max_features", "vectorizer"]
 
 
-def sparse_model_search(spark: SparkSession, data_dir: str,
-                        scopes: tuple[str, ...] = (SCOPE_POLITICS, SCOPE_FULL)) -> DataFrame:
-    """Naive Bayes over the 72 text and vectorizer configurations per scope, then one test evaluation.
+def sparse_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best configurations of each scope: the ten highest validation rows, and the one test row.
 
-    Rows: every configuration's validation metrics (smoothing chosen on
-    validation F2), and for each scope the best configuration refitted on
-    train and scored once on test, with its ROC AUC.
+    All three model families and 72 configurations of :func:`baseline.baseline_study` compete.
     """
-    out = None
-    for scope in scopes:
-        rows = S.naive_bayes_grid_wide(spark, data_dir, scope=scope)
-        rows = rows.persist()
-        val = rows.select(F.lit(scope).alias("scope"), F.lit("val").alias("split"), *CONFIG_COLUMNS,
-                          "best_param", *EV.METRIC_COLUMNS, F.lit(None).cast("double").alias("roc_auc"))
-        best = S.best_of_grid(rows)
-        metrics, _ = S.evaluate_config(spark, data_dir, best, "test", scope)
-        test = metrics.select(F.lit(scope).alias("scope"), F.lit("test").alias("split"),
-                              *[F.lit(best[c]).alias(c) for c in CONFIG_COLUMNS],
-                              F.lit(float(best["best_param"])).alias("best_param"), *EV.METRIC_COLUMNS, "roc_auc")
-        part = val.unionByName(test)
-        out = part if out is None else out.unionByName(part)
-    return out
+    rows = baseline_study(spark, data_dir)
+    order = Window.partitionBy("dataset_scope", "split").orderBy(F.desc("f2"), "model", *CONFIG_COLUMNS)
+    return rows.withColumn("place", F.row_number().over(order)).where("place <= 10")
 
 
 def model_explanation(spark: SparkSession, data_dir: str, n_terms: int = 15) -> DataFrame:
