@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from newsframe.session import fresh_workspace
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 
+# For each open block of :func:`temporary_tables`, the folders written in it.
+_temporary: list[list[str]] = []
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -28,9 +32,46 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_workspace(df.sparkSession, "llm", name)
     df.write.parquet(path)
+    if _temporary:
+        _temporary[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Tables that :func:`stored` writes in this block are deleted at its end, except the last.
+
+    The function it gives does so earlier, once the last table needs none of the others.
+    """
+    written: list[str] = []
+
+    def delete_earlier(keep: int = 1) -> None:
+        while len(written) > keep:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    _temporary.append(written)
+    try:
+        yield delete_earlier
+    except BaseException:
+        delete_earlier(0)
+        raise
+    finally:
+        _temporary.remove(written)
+        delete_earlier()
+
+
+def set_aside(df: DataFrame, used: list[str], operate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``operate`` returns of ``df``, with the columns of ``df`` unchanged.
+
+    ``operate`` sees only the columns ``used`` by their names, so whatever it computes
+    can't replace a column of ``df``.
+    """
+    names = {c: c if c in used else f"_own{k}" for k, c in enumerate(df.columns)}
+    renamed = df.toDF(*names.values())
+    return operate(renamed).select(*[F.col(new).alias(c) for c, new in names.items()])
+
+
 def shared(spark: SparkSession, make: Callable, *parts) -> Callable:
     """Broadcast ``parts``, plain data of bounded size; the result gives ``make(*parts)``.
 
