@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from newsframe.functions import dates as D
 from newsframe.functions import text as T
 from newsframe.operators.common import first_by, positions
+from newsframe.operators.fingerprint import content_key
+from newsframe.session import checkpoint_root
 
 CONTENT_KEYS = ["title", "text"]
 SCOPE_FULL = "full_dataset"
@@ -51,21 +53,28 @@ def with_clean_variants(df: DataFrame, stopwords: list[str]) -> DataFrame:
     return staged.withColumns(cols).drop(*[f"_clean_{k}" for k in CLEAN_FIELDS])
 
 
+def keyed(df: DataFrame, keys: list[str] = CONTENT_KEYS) -> DataFrame:
+    """Replace the columns ``keys`` by ``content_key``, unless ``df`` already has it."""
+    if "content_key" in df.columns:
+        return df
+    return df.withColumn("content_key", content_key(*keys)).drop(*keys)
+
+
 def dedup_first(df: DataFrame, keys: list[str] = CONTENT_KEYS,
                 payload: list[str] = ("label", "parsed_date")) -> DataFrame:
-    """One row per content key: the one loaded first (lowest ``article_id``)."""
-    return first_by(df, list(keys), ["article_id"], list(payload))
+    """``content_key``, id and ``payload`` of each content's first loaded copy (lowest ``article_id``)."""
+    return first_by(keyed(df, keys), ["content_key"], ["article_id"], list(payload))
 
 
 def dedup_earliest(df: DataFrame, keys: list[str] = CONTENT_KEYS,
                    payload: list[str] = ("label",)) -> DataFrame:
-    """One row per content key: the earliest ``parsed_date``, ties by load order."""
-    return first_by(df, list(keys), ["parsed_date", "article_id"], list(payload))
+    """``content_key``, date, id and ``payload`` of each content's earliest copy, ties by load order."""
+    return first_by(keyed(df, keys), ["content_key"], ["parsed_date", "article_id"], list(payload))
 
 
 def dedup_stats(dated_df: DataFrame, keys: list[str] = CONTENT_KEYS) -> DataFrame:
     """Rows before and after content dedup, and groups carrying both labels."""
-    groups = dated_df.groupBy(*keys).agg(
+    groups = keyed(dated_df, keys).groupBy("content_key").agg(
         F.count(F.lit(1)).alias("n"),
         (F.min("label") != F.max("label")).alias("conflict"))
     return groups.agg(
@@ -197,12 +206,13 @@ def sample_per_class(df: DataFrame, per_class: int = 3000, seed: int = 42,
     return out
 
 
-def prepare_splits(raw: DataFrame) -> DataFrame:
-    """Dated, deduplicated (earliest copy wins) articles with ``scope`` and ``split``.
+def place_articles(index: DataFrame) -> DataFrame:
+    """Where every kept article belongs: ``row, parsed_date`` and ``places``, its scopes and splits.
 
-    Columns: scope, split, article_id, label, parsed_date, subject, title, text.
+    ``index`` has a short row for each dated article: ``row`` tells where its texts are,
+    ``content_key`` which articles are copies of one another.  The earliest copy is kept.
     """
-    kept = dedup_earliest(dated(raw), payload=["label", "subject"])
-    scoped = with_scopes(kept)
-    split = temporal_split(scoped, ["scope"])
-    return split.select("scope", "split", "article_id", "label", "parsed_date", "subject", "title", "text")
+    checkpoint_root(index.sparkSession)
+    kept = dedup_earliest(index, payload=["label", "subject", "row"]).checkpoint()
+    split = temporal_split(with_scopes(kept), ["scope"])
+    return split.groupBy("row", "parsed_date").agg(F.collect_list(F.struct("scope", "split")).alias("places"))

@@ -24,8 +24,17 @@ def row_digest(*cols: Column) -> Column:
     return F.sha2(F.concat_ws("|", *framed), 256)
 
 
-def fingerprint(df: DataFrame, cols: list[str], params: list[str] = (), tell_nulls: bool = False) -> DataFrame:
-    """One row ``(n, fingerprint)`` over the rows of ``df`` and ``params``.
+def content_key(*names: str) -> Column:
+    """32 bytes that are equal exactly where the named columns are; nulls equal nulls only.
+
+    Grouping by it moves the key, not the texts.
+    """
+    return F.unhex(row_digest(*[F.col(n) for n in names], *[F.col(n).isNull() for n in names]))
+
+
+def fingerprint(df: DataFrame, cols: list[str], params: list[str] = (), tell_nulls: bool = False,
+                group_cols: list[str] = ()) -> DataFrame:
+    """One row ``(n, fingerprint)`` over the rows of ``df`` and ``params``, or one for each group.
 
     Null and empty text count as equal unless ``tell_nulls`` is set.
     """
@@ -35,14 +44,14 @@ def fingerprint(df: DataFrame, cols: list[str], params: list[str] = (), tell_nul
         F.conv(F.substring(digest, 1 + i * _HEX_PER_SLICE, _HEX_PER_SLICE), 16, 10).cast("decimal(38,0)")
         for i in range(_SLICES)
     ]
-    staged = df.select(*[s.alias(f"_s{i}") for i, s in enumerate(slices)])
-    sums = staged.agg(
+    staged = df.select(*group_cols, *[s.alias(f"_s{i}") for i, s in enumerate(slices)])
+    sums = staged.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.coalesce(F.sum(f"_s{i}"), F.lit(0).cast("decimal(38,0)")).alias(f"_t{i}") for i in range(_SLICES)],
     )
     pieces = [F.col("n").cast("string"), *[F.col(f"_t{i}").cast("string") for i in range(_SLICES)],
               *[F.lit(str(p)) for p in params]]
-    return sums.select("n", F.sha2(F.concat_ws("|", *pieces), 256).alias("fingerprint"))
+    return sums.select(*group_cols, "n", F.sha2(F.concat_ws("|", *pieces), 256).alias("fingerprint"))
 
 
 def corpus_fingerprint(df: DataFrame, id_col: str = "article_id", text_col: str = "text",

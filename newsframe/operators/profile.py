@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from newsframe.functions import text as TX
 from newsframe.operators.common import safe_div
+from newsframe.operators.fingerprint import content_key
 
 LABELS = (0, 1)
 WORD_RUN = f"{TX.WORD}+"
@@ -56,18 +57,20 @@ def null_profile(df: DataFrame) -> DataFrame:
 def surplus(df: DataFrame, keys: list[str], group_cols: list[str] = ()) -> DataFrame:
     """Rows minus distinct key tuples (nulls equal), per group."""
     g = list(group_cols)
-    per_key = df.groupBy(*g, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = df.select(*g, content_key(*keys).alias("_key")).groupBy(*g, "_key").agg(F.count(F.lit(1)).alias("_n"))
     return per_key.groupBy(*g).agg(
         (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("surplus"))
 
 
 def duplicate_profile(df: DataFrame) -> DataFrame:
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    by_row = surplus(df, ["title", "text", "subject", "date", "label"]).withColumnRenamed("surplus", "surplus_rows")
-    by_content = surplus(df, ["title", "text"]).withColumnRenamed("surplus", "surplus_content")
-    out = _on_const(rows).join(_on_const(by_row), "_one", "left").join(_on_const(by_content), "_one", "left")
-    return out.select("rows", F.coalesce("surplus_rows", F.lit(0)).alias("surplus_rows"),
-                      F.coalesce("surplus_content", F.lit(0)).alias("surplus_content"))
+    """Rows, and surplus copies by whole row and by content, from one pass over the texts."""
+    keys = df.select(content_key("title", "text").alias("content"), "subject", "date", "label")
+    per_row = keys.groupBy("content", "subject", "date", "label").agg(F.count(F.lit(1)).alias("n"))
+    per_content = per_row.groupBy("content").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("different"))
+    out = per_content.agg(*[F.coalesce(c, F.lit(0)).cast("long").alias(k) for k, c in {
+        "rows": F.sum("n"), "different": F.sum("different"), "contents": F.count(F.lit(1))}.items()])
+    return out.select("rows", (F.col("rows") - F.col("different")).alias("surplus_rows"),
+                      (F.col("rows") - F.col("contents")).alias("surplus_content"))
 
 
 def corpus_profile(df: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from newsframe.functions import dates as D
 from newsframe.functions import text as T
 from newsframe.operators import corpus as C
 from newsframe.operators.fingerprint import fingerprint_value
-from newsframe.session import workspace
-from newsframe.operators.common import widen
+from newsframe.session import checkpoint_root, workspace
+from newsframe.operators.common import join_lookup, widen
 from newsframe.sources import tables
-from newsframe.sources.splits import SplitStore
+from newsframe.sources.splits import SPLIT_SCHEMA, SplitStore
 
 PREPARED_COLUMNS = ["scope", "split", "article_id", "label", "parsed_date", "subject", "title", "text"]
-PREPARE_VERSION = "prepare-v1"
+PREPARE_VERSION = "prepare-v2"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +30,35 @@ def _stopwords(spark: SparkSession, data_dir: str) -> list[str]:
     return tables.stopword_list(tables.stop_terms(spark, data_dir))
 
 
-def prepared_rows(spark: SparkSession, data_dir: str, stopwords: list[str] | None = None) -> DataFrame:
-    """The prepared corpus as a lazy plan (not stored): split rows with cleaned text."""
-    stop = _stopwords(spark, data_dir) if stopwords is None else stopwords
-    split = C.prepare_splits(_raw(spark, data_dir))
-    return C.with_clean_variants(C.with_text_fields(split), stop)
+def _with_location(articles: DataFrame) -> DataFrame:
+    """Add ``row``, the file and place that an article is read from."""
+    return articles.select(F.struct(F.col("_metadata.file_path").alias("file"),
+                                    F.col("_metadata.row_index").alias("place")).alias("row"), "*")
+
+
+def article_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short row for each article: all but its texts, which are read once to derive their key."""
+    checkpoint_root(spark)
+    return C.with_parsed_date(C.keyed(_with_location(tables.news_articles(spark, data_dir)))).checkpoint()
+
+
+def prepared_rows(spark: SparkSession, data_dir: str, index: DataFrame, stopwords: list[str]) -> DataFrame:
+    """The prepared corpus as a lazy plan: split rows with cleaned text.
+
+    Copies, scopes and splits are decided on the short rows of ``index``; the texts then
+    join once and are cleaned once, also those of articles in two scopes.
+    """
+    places = C.place_articles(index.where(F.col("parsed_date").isNotNull())).checkpoint()
+    rows = join_lookup(widen(_with_location(tables.news_articles(spark, data_dir))), places, "row", "inner")
+    cleaned = C.with_clean_variants(C.with_text_fields(rows), stopwords)
+    return cleaned.select(F.inline("places"), *[c for c in SPLIT_SCHEMA.names if c not in ("scope", "split")])
+
+
+def _row_counts(index: DataFrame) -> dict[str, int]:
+    """Rows dropped for unreadable dates, and rows before and after dedup with label conflicts."""
+    undated = index.where(F.col("parsed_date").isNull()).count()
+    return {"unparseable_dates": undated} | C.dedup_stats(
+        index.where(F.col("parsed_date").isNotNull())).first().asDict()
 
 
 # Content keys already computed in this process, by input folder and file listing.
@@ -51,18 +75,11 @@ def _file_signature(spark: SparkSession, data_dir: str) -> tuple:
     return tuple(sig)
 
 
-def _input_key(spark: SparkSession, data_dir: str, stopwords: list[str]) -> str:
-    """Content fingerprint of the raw articles and the stopword list.
-
-    The full-content hash is computed once per process for a given file
-    listing; unchanged files (same paths, sizes and modification times) reuse it.
-    """
-    memo = (data_dir, _file_signature(spark, data_dir), tuple(stopwords))
-    if memo not in _KNOWN_KEYS:
-        raw = _raw(spark, data_dir)
-        params = [PREPARE_VERSION, "stop=" + "\u0001".join(stopwords)]
-        _KNOWN_KEYS[memo] = fingerprint_value(raw, ["article_id", "title", "text", "subject", "date", "label"], params)
-    return _KNOWN_KEYS[memo]
+def _input_key(index: DataFrame, stopwords: list[str]) -> str:
+    """Content fingerprint of the raw articles and the stopword list."""
+    rows = index.withColumn("content_key", F.hex("content_key"))
+    params = [PREPARE_VERSION, "stop=" + "\u0001".join(stopwords)]
+    return fingerprint_value(rows, ["article_id", "content_key", "subject", "date", "label"], params)
 
 
 def split_store(spark: SparkSession, data_dir: str, force: bool = False) -> SplitStore:
@@ -70,14 +87,20 @@ def split_store(spark: SparkSession, data_dir: str, force: bool = False) -> Spli
 
     The store is found again from the input content, so a restarted or
     repeated run reuses the committed output instead of writing a second copy.
+    The key is computed once per process for a given file listing; unchanged
+    files (same paths, sizes and modification times) reuse it.
     """
     stop = _stopwords(spark, data_dir)
-    key = _input_key(spark, data_dir, stop)
+    memo, index = (data_dir, _file_signature(spark, data_dir), tuple(stop)), None
+    if memo not in _KNOWN_KEYS:
+        index = article_index(spark, data_dir)
+        _KNOWN_KEYS[memo] = _input_key(index, stop)
+    key = _KNOWN_KEYS[memo]
     store = SplitStore(spark, workspace(spark, "prepared_corpus", key[:24]))
     current = store.latest()
     if force or current is None or current["key"] != key:
-        store.write(prepared_rows(spark, data_dir, stop), key, force=force)
-        write_prepare_stats(spark, data_dir, f"{store.root}/stats/{store.latest()['attempt']}")
+        index = article_index(spark, data_dir) if index is None else index
+        store.write(prepared_rows(spark, data_dir, index, stop), key, force=force, counts=_row_counts(index))
     return store
 
 
@@ -86,17 +109,9 @@ def decision_path(spark: SparkSession, data_dir: str) -> str:
     return workspace(spark, "decisions", "source_normalization", split_store(spark, data_dir).latest()["key"][:24])
 
 
-def prepare_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows dropped for unreadable dates, and rows before/after dedup with conflicts."""
-    raw = _raw(spark, data_dir)
-    dated = C.dated(raw)
-    dropped = C.with_parsed_date(raw).agg(F.count_if(F.col("parsed_date").isNull()).alias("unparseable_dates"))
-    one = F.lit(1).alias("_one")
-    return dropped.select("*", one).join(C.dedup_stats(dated).select("*", one), "_one").drop("_one")
-
-
-def write_prepare_stats(spark: SparkSession, data_dir: str, path: str) -> None:
-    prepare_stats(spark, data_dir).coalesce(1).write.mode("errorifexists").json(path)
+def prepare_stats(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """Rows dropped for unreadable dates, and rows before/after dedup with conflicts, as published."""
+    return split_store(spark, data_dir).latest()["counts"]
 
 
 def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,12 +230,12 @@ def sample_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """First loaded copy per (title, text) among dated articles."""
-    return C.dedup_first(C.dated(_raw(spark, data_dir))).select("article_id", "label", "parsed_date")
+    return C.dedup_first(C.dated(tables.news_articles(spark, data_dir))).select("article_id", "label", "parsed_date")
 
 
 def dedup_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest published copy per (title, text), ties by load order."""
-    return C.dedup_earliest(C.dated(_raw(spark, data_dir))).select("article_id", "label", "parsed_date")
+    return C.dedup_earliest(C.dated(tables.news_articles(spark, data_dir))).select("article_id", "label", "parsed_date")
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +251,7 @@ def transformer_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How content dedup changes the dated corpus."""
-    return C.dedup_stats(C.dated(_raw(spark, data_dir)))
+    return C.dedup_stats(C.dated(tables.news_articles(spark, data_dir)))
 
 
 def _labels(spark: SparkSession) -> DataFrame:

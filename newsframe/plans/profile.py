@@ -30,7 +30,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus copies by whole row and by (title, text)."""
-    return PR.duplicate_profile(_raw(spark, data_dir))
+    return PR.duplicate_profile(tables.news_articles(spark, data_dir))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

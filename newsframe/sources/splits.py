@@ -4,7 +4,7 @@ Layout below a store root::
 
     attempts/<attempt>/parquet/scope=<s>/split=<t>/part-*.parquet
     attempts/<attempt>/csv/scope=<s>/split=<t>/part-*.csv
-    _manifest/<millis>-<attempt>/part-*.json     one row: key, attempt, formats
+    _manifest/<millis>-<attempt>/part-*.json     one row: key, attempt, formats, row counts
 
 A write goes to a fresh attempt folder and becomes visible only when its
 manifest row is written afterwards; readers follow the newest manifest.  An
@@ -58,6 +58,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("attempt", T.StringType()),
     T.StructField("formats", T.ArrayType(T.StringType())),
     T.StructField("committed_ms", T.LongType()),
+    T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
 ])
 
 
@@ -78,17 +79,18 @@ class SplitStore:
             return None
         return rows[0].asDict() if rows else None
 
-    def _publish(self, key: str, attempt: str, formats: list[str]) -> None:
+    def _publish(self, key: str, attempt: str, formats: list[str], counts: dict[str, int]) -> None:
         now = int(time.time() * 1000)
-        row = [(key, attempt, formats, now)]
+        row = [(key, attempt, formats, now, counts)]
         (self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write
          .mode("errorifexists").json(f"{self.root}/_manifest/{now:015d}-{attempt}"))
 
     # -- writing ---------------------------------------------------------
     def write(self, df: DataFrame, key: str, formats: tuple[str, ...] = ("parquet", "csv"),
-              force: bool = False) -> dict:
+              force: bool = False, counts: dict[str, int] | None = None) -> dict:
         """Write ``df`` (with scope and split columns) unless ``key`` is committed.
 
+        ``counts``, figures about the rows, are published with them.
         Returns the manifest in effect afterwards.
         """
         current = self.latest()
@@ -107,7 +109,7 @@ class SplitStore:
         if "csv" in formats:
             (source.write.mode("errorifexists").partitionBy("scope", "split")
              .options(**CSV_WRITE).csv(f"{base}/csv"))
-        self._publish(key, attempt, list(formats))
+        self._publish(key, attempt, list(formats), counts or {})
         return self.latest()
 
     # -- reading ---------------------------------------------------------

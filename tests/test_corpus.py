@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import duckdb
 from pyspark.sql import functions as F
 
 from newsframe.operators import corpus as C
 from newsframe.plans import corpus as P
+from newsframe.plans import profile
 from tests.conftest import rows
 
 
@@ -38,8 +40,34 @@ def test_dedup_null_keys_equal_and_earliest_wins(spark):
     earliest = rows(C.dedup_earliest(df).select("article_id", "label"))
     assert first == [(1, 1), (3, 1), (4, 0)]
     assert earliest == [(2, 0), (3, 1), (4, 0)]
-    again = C.dedup_first(C.dedup_first(df, payload=["label", "parsed_date"]).withColumn("title", F.lit(None).cast("string")))
-    assert again.count() >= 1
+    once = df.join(C.dedup_first(df).select("article_id"), "article_id")
+    assert rows(C.dedup_first(once)) == rows(C.dedup_first(df))
+
+
+def test_copies_are_found_without_moving_texts(spark, sf0001, capsys):
+    for job in (P.dedup_first, P.dedup_earliest, P.dedup_stats, profile.duplicate_profile):
+        job(spark, sf0001).explain("formatted")
+        plan = capsys.readouterr().out
+        moved = re.findall(r"\) (?:Exchange|Sort)\nInput \[\d+\]: (.*)", plan)
+        assert moved and not any(re.search(r"\b(?:title|text)#", columns) for columns in moved)
+
+
+def test_odd_articles_are_prepared_like_others(spark, data_root):
+    odd = f"{data_root}/odd"
+    got = rows(P.prepare_corpus(spark, odd).select("scope", "split", "article_id", "label", "parsed_date"))
+    want = duckdb.sql(PREPARE_SQL.format(d=odd)).fetchall()
+    assert sorted(map(str, got)) == sorted(map(str, want))
+    raw = duckdb.sql(f"SELECT article_id, title, text FROM read_parquet('{odd}/news_articles.parquet')").fetchall()
+    assert {tuple(r) for r in P.prepare_corpus(spark, odd).select("article_id", "title", "text").collect()} <= set(raw)
+
+
+def test_counts_are_published_with_the_splits(spark, sf001):
+    counts = P.prepare_stats(spark, sf001)
+    parsed = P.parse_dates(spark, sf001)
+    assert counts["unparseable_dates"] == parsed.where("parsed_date IS NULL").count() > 0
+    assert counts["rows_before"] == parsed.where("parsed_date IS NOT NULL").count()
+    assert {k: counts[k] for k in ("rows_after", "removed", "label_conflicts")}.items() <= P.dedup_stats(
+        spark, sf001).first().asDict().items()
 
 
 def test_sample_fraction_exact_sizes(spark):
