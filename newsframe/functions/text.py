@@ -145,6 +145,11 @@ def word_count(col: Column) -> Column:
     return F.coalesce(F.regexp_count(col, F.lit(f"{NOT_SPACE}+")), F.lit(0)).cast("long")
 
 
+def truncate_text(text: Column, max_chars: int = 3000) -> Column:
+    """The first ``max_chars`` characters of the text without outer white space; null gives empty."""
+    return F.substring(strip_ws(F.coalesce(text, F.lit(""))), 1, max_chars)
+
+
 def transformer_text(title: Column, text: Column, max_chars: int = 3000,
                      lead_chars: int = 2000) -> Column:
     """Capped classifier input that keeps the start of the article.

@@ -33,6 +33,13 @@ def validation_rows(runs: DataFrame, source: str = "baseline", scope: str | None
     return rows
 
 
+def with_display_label(runs: DataFrame) -> DataFrame:
+    """Add ``display_label``, a run's model and what else tells it apart, such as ``linear_svm (tfidf, body)``."""
+    details = F.concat_ws(", ", "representation", "vectorizer", "text_field")
+    return runs.withColumn("display_label", F.when(details == "", F.col("model")).otherwise(
+        F.concat(F.coalesce("model", F.lit("unnamed")), F.lit(" ("), details, F.lit(")"))))
+
+
 def best_per(rows: DataFrame, group_col: str) -> DataFrame:
     """Row with the highest F2 per group value, ties by lowest run id."""
     w = Window.partitionBy(group_col).orderBy(F.desc("f2_fake"), F.asc("run_id"))

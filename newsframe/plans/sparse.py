@@ -324,8 +324,8 @@ def evaluate_best(spark: SparkSession, data_dir: str) -> DataFrame:
     from newsframe.sources.models import ModelStore
     store = ModelStore(spark, workspace(spark, "models"))
     store.save_if_absent("sparse_best", nb.weights.select("term", "weight"), nb.intercepts.select("intercept"),
-                         {k: cfg[k] for k in ("text_field", "stopwords", "ngram_max", "max_features",
-                                              "vectorizer", "best_param")} | {"model": "multinomial_nb"})
+                         {k: cfg[k] for k in ("text_field", "stopwords", "ngram_max", "max_features", "vectorizer", "best_param")}
+                         | {"model": "multinomial_nb", "data": split_store(spark, data_dir).latest()["key"]})
     lit = {k: F.lit(cfg[k]) for k in ("text_field", "stopwords", "ngram_max", "max_features", "vectorizer")}
     return metrics.select(
         lit["text_field"].alias("text_field"), lit["stopwords"].alias("stopwords"),
@@ -369,7 +369,7 @@ def source_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     configuration) is written to the decision store.
     """
     from newsframe.sources.records import write_decision
-    rows = ablation_rows(spark, data_dir).persist()
+    rows = materialize(ablation_rows(spark, data_dir))
     decision = decision_from_rows(rows)
     record = decision.collect()[0].asDict()
     record["config"] = json.dumps({"text_field": DEFAULT_TEXT.text_field, "stopwords": DEFAULT_TEXT.stopwords,
@@ -408,11 +408,16 @@ def error_rows(spark: SparkSession, data_dir: str, fragment_len: int = 300) -> D
 
 
 def error_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test errors of the default model, exported once as a blank annotation template."""
+    """Test errors of the default model, exported once as a blank annotation template.
+
+    The numbers of false positives and negatives, and whether they are too few to study,
+    are stored beside the template.
+    """
     from newsframe.sources.records import write_template
     rows = error_rows(spark, data_dir)
     corpus = split_store(spark, data_dir).latest()["key"][:24]
-    write_template(rows, workspace(spark, "review", "multinomial_nb_template", corpus))
+    summary = EV.error_summary(rows.withColumnRenamed("true_label", "label"))
+    write_template(rows, workspace(spark, "review", "multinomial_nb_template", corpus), "rank", summary)
     return rows
 
 
@@ -432,6 +437,7 @@ def logistic_regression_weights(spark: SparkSession, data_dir: str, C: float = 1
     docs = config_documents(spark, data_dir, [DEFAULT_TEXT]).where(F.col("split") == "train")
     train = M.count_vectors(docs.select("label", "terms"), "terms", terms).persist()
     model = M.logistic_regression(train, C=C)
+    train.unpersist()
     coef = model.coefficients.toArray()
     rows = [(t, float(coef[i])) for i, t in enumerate(terms)] + [(None, float(model.intercept))]
     return spark.createDataFrame(rows, "term string, weight double")
@@ -449,6 +455,7 @@ def linear_svm_weights(spark: SparkSession, data_dir: str, C: float = 1.0,
         "label", F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
         F.coalesce("values", F.array().cast("array<double>")).alias("values")).persist()
     w, b, _ = M.fit_squared_hinge(rows, len(terms), C=C)
+    rows.unpersist()
     out = [(t, float(w[i])) for i, t in enumerate(terms)] + [(None, float(b))]
     return spark.createDataFrame(out, "term string, weight double")
 

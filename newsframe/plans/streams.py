@@ -11,7 +11,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsframe.operators.fingerprint import fingerprint_value
 from newsframe.plans import sparse
 from newsframe.session import workspace
 from newsframe.sources import tables
@@ -43,29 +42,30 @@ def streaming_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.monthly_count_result(spark, f"{base}/out")
 
 
-def stored_scoring_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, float]:
-    """Name, weights and intercept of the default model of this corpus, fitted if it isn't stored."""
-    articles, stop = tables.news_articles(spark, data_dir), tables.stop_terms(spark, data_dir)
-    name = "scoring-" + fingerprint_value(articles, articles.columns, [fingerprint_value(stop, ["word"])])[:24]
+def scoring_model(spark: SparkSession, data_dir: str, source: str, refit: bool) -> tuple[str, DataFrame, dict]:
+    """Version, weights and settings of the model that scores ``source``, fitted only once or on request."""
+    name = "scoring-" + hashlib.sha256(source.encode()).hexdigest()[:24]
     store = ModelStore(spark, workspace(spark, "models"))
-    if store.load(name) is None:
+    if refit or store.latest_config(name) is None:
         nb = sparse.default_model(spark, data_dir)
-        store.save(name, nb.weights.select("term", "weight"), nb.intercepts.select("intercept"),
-                   {"model": "multinomial_nb"})
-    weights, intercept, _ = store.load(name)
-    return name, weights, intercept.first()["intercept"]
+        intercept = nb.intercepts.select("intercept")
+        store.save(name, nb.weights.select("term", "weight"), intercept, {
+            "model": "multinomial_nb", "stopwords": tables.stopword_list(tables.stop_terms(spark, data_dir))})
+    version, _ = store.latest_config(name)
+    weights, intercept, config = store.load(name)
+    return version, weights, config | {"intercept": intercept.first()["intercept"]}
 
 
-def streaming_article_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_article_scoring(spark: SparkSession, data_dir: str, refit: bool = False) -> DataFrame:
     """Margin, prediction and probability of fake of every arriving article, surviving restarts.
 
-    The model is fitted beforehand and loaded from the model store.  Other articles in the
-    input folder give another model, and a stream of its own.
+    The model is fitted on the articles that are there at the first call, and stored with
+    its stopwords.  Later calls load it and score what has arrived since.  ``refit`` fits a
+    new model, which scores all articles again in a stream of its own.
     """
-    name, weights, intercept = stored_scoring_model(spark, data_dir)
     source = f"{data_dir.rstrip('/')}/{ARTICLE_TABLE}"
-    base = f"{_base(spark, 'scoring', source)}/{name}"
-    stopwords = tables.stopword_list(tables.stop_terms(spark, data_dir))
-    ingest.scoring_stream(spark, source, f"{base}/out", f"{base}/checkpoint", weights, intercept,
-                          stopwords).awaitTermination()
+    version, weights, config = scoring_model(spark, data_dir, source, refit)
+    base = f"{_base(spark, 'scoring', source)}/{version}"
+    ingest.scoring_stream(spark, source, f"{base}/out", f"{base}/checkpoint", weights, config["intercept"],
+                          config["stopwords"]).awaitTermination()
     return ingest.scoring_result(spark, f"{base}/out")

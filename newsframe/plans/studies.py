@@ -47,7 +47,7 @@ def model_explanation(spark: SparkSession, data_dir: str, n_terms: int = 15) ->
         t = S.directional_top(w.where(F.col("term").isNotNull()), n_terms).select(
             F.lit(name).alias("model"), "direction", "rank", "term", F.col("coefficient").alias("value"))
         tops = t if tops is None else tops.unionByName(t)
-    tops = tops.persist()
+    tops = S.materialize(tops)
     overlap = S.term_overlap_table(tops.select("model", "direction", "term")).select(
         F.concat_ws("~", "model_a", "model_b").alias("model"), "direction", F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("string").alias("term"), F.col("jaccard").alias("value"))
@@ -110,6 +110,7 @@ def fit_config(spark: SparkSession, data_dir: str, cfg: dict) -> tuple[DataFrame
         w, b, _ = M.fit_squared_hinge(rows, len(terms), C=param)
     else:
         w, b = M.fit_logistic_sparse(rows, len(terms), C=param)
+    rows.unpersist()
     weights = spark.createDataFrame([(t, float(w[i])) for i, t in enumerate(terms)], "term string, weight double")
     return weights, spark.createDataFrame([(float(b),)], "intercept double")
 
@@ -118,13 +119,13 @@ def model_store(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """Load the chosen sparse model, refitting and saving the best logged configuration when it is missing.
 
     A stored model whose configuration differs from the current choice (for
-    example another masking flag) or whose articles differ is refitted too.  Returns the weights with
-    the intercept as the row whose term is null, and the configuration.
+    example another masking flag) or whose articles or stopwords differ is refitted too.  Returns the
+    weights with the intercept as the row whose term is null, and the configuration.
     """
     store = ModelStore(spark, root or workspace(spark, "models"))
-    articles = tables.news_articles(spark, data_dir)
+    articles, stop = tables.news_articles(spark, data_dir), tables.stop_terms(spark, data_dir)
     cfg = _config_from_runs(tables.experiment_runs(spark, data_dir)) | {
-        "data": fingerprint_value(articles, articles.columns)}
+        "data": fingerprint_value(articles, articles.columns, [fingerprint_value(stop, ["word"])])}
     loaded = store.load(MODEL_NAME)
     if loaded is None or loaded[2] != cfg:
         weights, intercept = fit_config(spark, data_dir, cfg)

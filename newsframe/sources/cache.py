@@ -4,7 +4,10 @@ A cached table lives at ``<root>/<key>/data`` (Parquet) and is published by
 ``<root>/<key>/_key`` (JSON, one row) written after the data, so an
 interrupted write is never reused.  The key is a content fingerprint of the
 inputs and the parameters; any change in a text, a lexicon, a vector table or
-a parameter yields another key and therefore a recomputation.
+a parameter yields another key and therefore another table.
+
+Values that depend on one text each are kept by that text's digest as well
+(:func:`computed_by_text`), so that another table computes only what is new.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -20,6 +24,30 @@ from pyspark.sql.utils import AnalysisException
 _KEY = T.StructType([T.StructField("key", T.StringType()), T.StructField("version", T.StringType())])
 
 
+def computed_by_text(rows: DataFrame, folder: str, compute: Callable[[DataFrame], DataFrame],
+                     force: bool = False) -> DataFrame:
+    """Replace ``text`` by what ``compute`` derives from it, computing each new text once.
+
+    ``rows``: ``digest``, ``text`` and other columns, the digest telling texts apart.
+    ``compute`` gets ``digest, text`` and returns ``digest`` and the derived columns, which are
+    added to ``folder``; name it by everything else they depend on.  Every stored row is
+    right by itself, so an interrupted run leaves nothing to repair.  ``force`` computes
+    all texts again.
+    """
+    spark = rows.sparkSession
+    texts, known = rows.select("digest", "text"), None
+    if not force:
+        try:
+            known = spark.read.parquet(f"{folder}/*")
+        except AnalysisException:
+            pass
+    new = texts if known is None else texts.join(known.select("digest"), "digest", "left_anti")
+    part = f"{folder}/{uuid.uuid4().hex}"
+    compute(new.dropDuplicates(["digest"])).write.parquet(part)
+    found = spark.read.parquet(part if known is None else f"{folder}/*").dropDuplicates(["digest"])
+    return rows.drop("text").join(found, "digest").drop("digest")
+
+
 class KeyedCache:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

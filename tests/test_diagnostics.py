@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import csv
+import os
+import shutil
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from newsframe.operators import linguistics as L
 from newsframe.operators import models as M
@@ -14,6 +18,7 @@ from newsframe.operators.corpus import SCOPE_FULL
 from newsframe.operators.review import AnnotationError
 from newsframe.plans import diagnostics, embeddings, linguistics, review, sparse, streams
 from newsframe.plans.corpus import split_store
+from newsframe.session import workspace
 from newsframe.sources.tables import read_labeled_csv
 from newsframe.streaming import ingest
 
@@ -113,6 +118,60 @@ def test_stored_style_features_equal_a_fresh_computation(spark, sf0001):
     assert set(linguistics.feature_cache(spark, sf0001).inputFiles()) == set(forced.inputFiles())
 
 
+def changed_copy(spark, source, target, change):
+    """Copy the tables of ``source`` and apply ``change`` to the articles."""
+    shutil.copytree(source, target)
+    articles = spark.read.parquet(f"{source}/news_articles.parquet")
+    change(articles).write.parquet(f"{target}/changed")
+    os.remove(f"{target}/news_articles.parquet")
+    os.rename(f"{target}/changed", f"{target}/news_articles.parquet")
+    return str(target)
+
+
+def test_only_changed_texts_are_computed_again(spark, sf0001, tmp_path):
+    first = F.col("article_id") == spark.read.parquet(f"{sf0001}/news_articles.parquet").agg(F.min("article_id")).first()[0]
+    copy = changed_copy(spark, sf0001, tmp_path / "changed", lambda a: a.withColumn(
+        "text", F.when(first, "A new and wholly different text!").otherwise(F.col("text"))))
+
+    def parts(kind):
+        return set(Path(workspace(spark, "cache", kind)).glob("*/*"))
+
+    for job, kind, fresh in ((embeddings.embedding_cache, "embedded_texts", embeddings.mean_embedding),
+                             (linguistics.feature_cache, "style_texts", None)):
+        job(spark, sf0001)
+        before = parts(kind)
+        found = job(spark, copy)
+        (new,) = parts(kind) - before
+        assert spark.read.parquet(str(new)).count() == (1 if fresh else 2)  # the body, and the full text
+        if fresh:
+            assert {str(r) for r in found.collect()} == {str(r) for r in fresh(spark, copy).collect()}
+
+
+def test_a_stream_keeps_its_model_when_articles_arrive(spark, sf0001, tmp_path):
+    copy = changed_copy(spark, sf0001, tmp_path / "arriving", lambda a: a.where("article_id % 5 > 0"))
+    before = {str(r) for r in streams.streaming_article_scoring(spark, copy).collect()}
+    late = spark.read.parquet(f"{sf0001}/news_articles.parquet").where("article_id % 5 = 0")
+    late.write.mode("append").parquet(f"{copy}/news_articles.parquet")
+    after = streams.streaming_article_scoring(spark, copy)
+    assert len([f for f in after.inputFiles() if "batch=0" not in f]) > 0
+    rows = {str(r) for r in after.collect()}
+    assert before < rows and len(rows) == len(before) + late.count()
+    again = streams.streaming_article_scoring(spark, copy, refit=True)
+    assert again.count() == len(rows) and not set(again.inputFiles()) & set(after.inputFiles())
+
+
+def test_error_template_comes_with_its_counts(spark, sf001):
+    rows = sparse.error_review_export(spark, sf001).collect()
+    key = split_store(spark, sf001).latest()["key"][:24]
+    path = workspace(spark, "review", "multinomial_nb_template", key)
+    summary = spark.read.json(f"{path}_summary").first()
+    kinds = [r["error_type"] for r in rows]
+    assert (summary["n_fp"], summary["n_fn"]) == (kinds.count("FP"), kinds.count("FN"))
+    assert summary["small_sample"] == (len(rows) < 30)
+    template = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    assert {int(r["news_id"]) for r in template.collect()} == {r["news_id"] for r in rows}
+
+
 def test_style_coefficients_are_ranked_by_size(spark, sf001):
     rows = linguistics.style_coefficients(spark, sf001).collect()
     assert len(rows) == 24 and len({r["text_field"] for r in rows if r["best_field"]}) == 1
