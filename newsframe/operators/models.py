@@ -10,9 +10,8 @@ sum.  Group columns let one job fit and score many configurations at once.
 * Logistic regression uses MLlib's L-BFGS on sparse count vectors, with the
   regularisation rescaled to the ``C``-weighted objective.
 * The linear SVM minimises the squared hinge with a penalised intercept, which
-  MLlib does not offer; :func:`fit_squared_hinge` runs L-BFGS on the driver
-  over model-sized vectors while every loss and gradient is one distributed
-  pass over the documents.
+  MLlib does not offer; :mod:`newsframe.operators.gridfit` fits it in one task, or
+  by passes spread over the cluster where the articles hold too many terms for one.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsframe.operators import gridfit as G
 from newsframe.session import checkpoint_root
 
 LABELS = (0, 1)
@@ -231,57 +231,16 @@ def fit_newton(rows: DataFrame, dim: int, models: list[tuple[str, float]], tol:
     raise RuntimeError(f"{len(at)} models did not converge in {max_passes} passes")
 
 
-# -- Squared-hinge SVM ---------------------------------------------------------
+# -- Models on sparse rows -----------------------------------------------------
 
-_GRAD_SCHEMA = T.StructType([T.StructField("j", T.IntegerType()), T.StructField("g", T.DoubleType())])
-
-
-def _loss_partition(w_b, dim: int, C: float, loss: str):
-    """Per-partition loss and gradient of ``C * sum(loss(y * margin))``.
+# How far a document's margin may be from the exact minimum's.
+MARGIN_ERROR = 1e-6
 
-    ``loss`` is ``squared_hinge`` (``max(0, 1 - z)^2``) or ``logistic``
-    (``ln(1 + exp(-z))``).  Emits the non-zero gradient entries, the intercept
-    entry at index ``dim`` and the loss at index -1.
-    """
-    w = np.asarray(w_b[:-1])
-    b = float(w_b[-1])
-
-    def run(batches):
-        total = 0.0
-        grad = np.zeros(dim + 1)
-        touched = False
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            touched = True
-            lens = pdf["indices"].map(len).to_numpy()
-            rows = np.repeat(np.arange(len(pdf)), lens)
-            if lens.sum():
-                idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["indices"]])
-                val = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf["values"]])
-            else:
-                idx, val = np.zeros(0, np.int64), np.zeros(0)
-            y = np.where(pdf["label"].to_numpy() == 1, 1.0, -1.0)
-            z = y * (np.bincount(rows, weights=val * w[idx], minlength=len(pdf)) + b)
-            if loss == "squared_hinge":
-                slack = np.maximum(0.0, 1.0 - z)
-                total += C * float(np.sum(slack * slack))
-                coef = -2.0 * C * y * slack
-            else:
-                total += C * float(np.sum(np.logaddexp(0.0, -z)))
-                coef = -C * y * np.exp(-np.logaddexp(0.0, z))
-            grad[:dim] += np.bincount(idx, weights=val * coef[rows], minlength=dim)
-            grad[dim] += float(np.sum(coef))
-        if touched:
-            nz = np.nonzero(grad)[0]
-            yield pd.DataFrame({"j": np.append(nz, -1).astype("int32"), "g": np.append(grad[nz], total)})
-    return run
+_GRAD_SCHEMA = T.StructType([T.StructField("j", T.IntegerType()), T.StructField("g", T.DoubleType())])
 
 
 # Training rows per partition when a fit sizes its own partitions.
 ROWS_PER_PARTITION = 20_000
-# Up to this many partitions, partial gradients are summed on the driver.
-DIRECT_SUM_PARTITIONS = 16
 
 
 def fit_partitions(n_rows: int) -> int:
@@ -308,111 +267,30 @@ def dense_margin(col: str, weights, intercept: float):
     return F.aggregate(products, F.lit(float(intercept)), lambda acc, x: acc + x)
 
 
-def fit_linear(rows: DataFrame, dim: int, C: float = 1.0, loss: str = "squared_hinge",
-               penalize_intercept: bool = True, max_iter: int = 1000, gtol: float = 1e-6,
-               memory: int = 20) -> tuple[np.ndarray, float, int]:
-    """Minimise ``0.5 |w|^2 (+ 0.5 b^2) + C * sum(loss(y (w.x + b)))`` over sparse rows.
+def fit_sparse(rows: DataFrame, dim: int, family: str, C: float = 1.0) -> tuple[np.ndarray, float]:
+    """Weights and intercept that minimise ``0.5 |w|^2 + C * sum(loss(y (w.x + b)))`` over sparse rows.
 
     ``rows`` has one row per training document with ``label`` and the sparse
-    ``indices``/``values`` arrays.  They are re-partitioned to about
-    ``ROWS_PER_PARTITION`` rows per task and persisted for the fit.  Each
-    evaluation is one pass that emits per-partition gradient entries, summed
-    by index in a shuffle and collected as a model-sized vector; the L-BFGS
-    iterations run on the driver over that vector only.  Returns the
-    weights, the intercept and the number of iterations.
+    ``indices``/``values`` arrays.  Without rows all weights are 0.
     """
-    rows = rows.select("label", "indices", "values")
-    rows = rows.repartition(fit_partitions(rows.count())).persist()
-    reg = np.ones(dim + 1)
-    if not penalize_intercept:
-        reg[dim] = 0.0
-    few = rows.rdd.getNumPartitions() <= DIRECT_SUM_PARTITIONS
-
-    def collect_vector(parts: DataFrame) -> tuple[np.ndarray, float]:
-        # With few partitions the partial vectors are summed on the driver
-        # (one stage); otherwise a shuffle sums them by index first.
-        out = np.zeros(dim + 1)
-        extra = 0.0
-        summed = parts.collect() if few else parts.groupBy("j").agg(F.sum("g").alias("g")).collect()
-        for r in summed:
-            if r["j"] < 0:
-                extra += r["g"]
-            else:
-                out[r["j"]] += r["g"]
-        return out, extra
-
-    def f_and_g(x: np.ndarray) -> tuple[float, np.ndarray]:
-        g, value = collect_vector(rows.mapInPandas(_loss_partition(x.tolist(), dim, C, loss), _GRAD_SCHEMA))
-        return value + 0.5 * float(x @ (reg * x)), g + reg * x
-
-    x, it = lbfgs(f_and_g, np.zeros(dim + 1), max_iter=max_iter, gtol=gtol, memory=memory)
-    rows.unpersist()
-    return x[:-1], float(x[-1]), it
-
-
-def fit_squared_hinge(rows: DataFrame, dim: int, C: float = 1.0, max_iter: int = 1000,
-                      gtol: float = 1e-6) -> tuple[np.ndarray, float, int]:
+    entries = F.zip_with("indices", "values", lambda i, v: F.struct(i.alias("idx"), v.alias("count"), v.alias("weight")))
+    docs = rows.select(F.lit("all").alias("grp"), F.lit("train").alias("split"),
+                       F.monotonically_increasing_id().alias("article_id"), "label", entries.alias("terms"),
+                       F.array(F.lit(1.0)).alias("norms"))
+    blocks = G.sparse_blocks(docs)
+    length = F.sqrt(F.aggregate("values", F.lit(1.0), lambda total, v: total + v * v))
+    held, longest = rows.agg(F.sum(F.size("indices")), F.max(length)).first()
+    group = {"all": G.Group(dim, held or 0, longest or 1.0)}
+    found = G.fit_models(blocks, group, {"all": [G.Model(family, C, dim, "bow")]}, (dim,), margin_error=MARGIN_ERROR).first()
+    weights = np.array(found["weights"]) if found else np.zeros(dim + 1)
+    return weights[:-1], float(weights[-1])
+
+
+def fit_squared_hinge(rows: DataFrame, dim: int, C: float = 1.0) -> tuple[np.ndarray, float]:
     """Linear SVM: squared hinge loss with the intercept penalised like a weight."""
-    return fit_linear(rows, dim, C, "squared_hinge", True, max_iter, gtol)
+    return fit_sparse(rows, dim, G.SQUARED_HINGE, C)
 
 
-def fit_logistic_sparse(rows: DataFrame, dim: int, C: float = 1.0, max_iter: int = 1000,
-                        gtol: float = 1e-6) -> tuple[np.ndarray, float]:
+def fit_logistic_sparse(rows: DataFrame, dim: int, C: float = 1.0) -> tuple[np.ndarray, float]:
     """Logistic regression with an unpenalised intercept on any sparse feature values."""
-    w, b, _ = fit_linear(rows, dim, C, "logistic", False, max_iter, gtol)
-    return w, b
-
-
-def lbfgs(f_and_g, x0: np.ndarray, max_iter: int = 500, gtol: float = 1e-6,
-          memory: int = 10) -> tuple[np.ndarray, int]:
-    """Limited-memory BFGS with a backtracking Armijo line search.
-
-    Stops when the largest gradient entry is below ``gtol`` times ``max(1, |f|)``, or
-    when no step lowers ``f`` any more; raises an error after ``max_iter`` iterations.
-    """
-    x = x0.copy()
-    f, g = f_and_g(x)
-    s_hist: list[np.ndarray] = []
-    y_hist: list[np.ndarray] = []
-    it = 0
-    for it in range(1, max_iter + 1):
-        if np.max(np.abs(g)) <= gtol * max(1.0, abs(f)):
-            break
-        q = g.copy()
-        alphas = []
-        for s, y in reversed(list(zip(s_hist, y_hist))):
-            a = (s @ q) / (y @ s)
-            alphas.append(a)
-            q -= a * y
-        if s_hist:
-            q *= (s_hist[-1] @ y_hist[-1]) / (y_hist[-1] @ y_hist[-1])
-        for (s, y), a in zip(zip(s_hist, y_hist), reversed(alphas)):
-            bcoef = (y @ q) / (y @ s)
-            q += s * (a - bcoef)
-        d = -q
-        slope = g @ d
-        if slope >= 0:
-            d, slope = -g, -(g @ g)
-            s_hist.clear()
-            y_hist.clear()
-        step = 1.0 if s_hist else min(1.0, 1.0 / max(np.linalg.norm(g), 1e-12))
-        while True:
-            x_new = x + step * d
-            f_new, g_new = f_and_g(x_new)
-            if f_new <= f + 1e-4 * step * slope or step < 1e-12:
-                break
-            step *= 0.5
-        s, y = x_new - x, g_new - g
-        if s @ y > 1e-12:
-            s_hist.append(s)
-            y_hist.append(y)
-            if len(s_hist) > memory:
-                s_hist.pop(0)
-                y_hist.pop(0)
-        converged = abs(f - f_new) <= 1e-15 * max(1.0, abs(f))
-        x, f, g = x_new, f_new, g_new
-        if converged:
-            break
-    else:
-        raise RuntimeError(f"the model did not converge in {max_iter} iterations")
-    return x, it
+    return fit_sparse(rows, dim, G.LOGISTIC, C)

@@ -454,7 +454,7 @@ def linear_svm_weights(spark: SparkSession, data_dir: str, C: float = 1.0,
     rows = docs.join(packed, DOC_IDS, "left").select(
         "label", F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
         F.coalesce("values", F.array().cast("array<double>")).alias("values")).persist()
-    w, b, _ = M.fit_squared_hinge(rows, len(terms), C=C)
+    w, b = M.fit_squared_hinge(rows, len(terms), C=C)
     rows.unpersist()
     out = [(t, float(w[i])) for i, t in enumerate(terms)] + [(None, float(b))]
     return spark.createDataFrame(out, "term string, weight double")

@@ -107,7 +107,7 @@ def fit_config(spark: SparkSession, data_dir: str, cfg: dict) -> tuple[DataFrame
         "label", F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
         F.coalesce("values", F.array().cast("array<double>")).alias("values")).persist()
     if cfg["model"] == "linear_svm":
-        w, b, _ = M.fit_squared_hinge(rows, len(terms), C=param)
+        w, b = M.fit_squared_hinge(rows, len(terms), C=param)
     else:
         w, b = M.fit_logistic_sparse(rows, len(terms), C=param)
     rows.unpersist()

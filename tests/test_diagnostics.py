@@ -66,11 +66,6 @@ def test_newton_reaches_the_minimum(spark):
     assert np.isfinite(one_class[1]).all()
 
 
-def test_a_solver_that_does_not_converge_raises():
-    with pytest.raises(RuntimeError):
-        M.lbfgs(lambda x: (float((x ** 4).sum()), 4 * x ** 3), np.ones(2), max_iter=2, gtol=1e-12)
-
-
 def test_trained_vectors_are_compared_with_supplied_ones(spark, sf001, tmp_path):
     result = embeddings.trained_vector_study(spark, sf001, output=str(tmp_path / "study"))
     found = {(r["representation"], r["model"]): r for r in result.collect()}

@@ -100,7 +100,7 @@ def _dense(data, dim):
 
 def test_squared_hinge_svm_is_stationary(spark):
     df, data = _sparse_problem(spark)
-    w, b, _ = M.fit_squared_hinge(df, 12, C=1.0)
+    w, b = M.fit_squared_hinge(df, 12, C=1.0)
     X, y = _dense(data, 12)
     slack = np.maximum(0, 1 - y * (X @ w + b))
     grad_w = w - 2 * (X.T @ (y * slack))
