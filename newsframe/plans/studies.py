@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsframe.functions import text as TX
+from newsframe.operators import evaluate as EV
 from newsframe.operators import results as R
 from newsframe.operators import sequence as SQ
 from newsframe.operators.corpus import SCOPE_FULL, SCOPE_POLITICS
 from newsframe.operators.fingerprint import fingerprint_value
 from newsframe.operators.vectorize import spread_by_document
 from newsframe.plans import linguistics as LP
-from newsframe.plans.baseline import baseline_study
+from newsframe.plans.baseline import baseline_study, masked_val_f2
 from newsframe.plans.corpus import split_store
+from newsframe.plans.embeddings import trained_vector_study
 from newsframe.plans import sparse as S
-from newsframe.session import workspace
+from newsframe.session import fresh_workspace, workspace
 from newsframe.sources import tables
 from newsframe.sources.models import ModelStore
+from newsframe.sources.records import write_decision, write_table
 
 CONFIG_COLUMNS = ["text_field", "stopwords", "ngram_max", "max_features", "vectorizer"]
 
@@ -66,6 +72,63 @@ def model_explanation(spark: SparkSession, data_dir: str, n_terms: int = 15) ->
     return out
 
 
+# -- all models compared ----------------------------------------------------------------
+
+MASKING_DROP = 0.03
+COMPARED = ["result_source", "dataset_scope", "model", "representation"]
+
+
+def masking_decision(spark: SparkSession, data_dir: str, baseline: DataFrame) -> bool:
+    """Whether the politics winner leans on agency names: masking them lowers its validation F2.
+
+    The decision is recorded with both values.
+    """
+    rows = baseline.where(F.col("dataset_scope") == SCOPE_POLITICS)
+    winner = rows.where("split = 'test'").first()
+    if winner is None:
+        return False
+    same = [F.col(c) == winner[c] for c in ("model", *CONFIG_COLUMNS)]
+    original = rows.where("split = 'val'").where(reduce(and_, same)).first()["f2"]
+    masked = masked_val_f2(spark, data_dir, SCOPE_POLITICS, winner.asDict())
+    use = original - masked >= MASKING_DROP
+    record = {"f2_original_val": original, "f2_normalized_val": masked, "threshold": MASKING_DROP,
+              "use_source_normalization": use} | {c: winner[c] for c in ("model", *CONFIG_COLUMNS, "best_param")}
+    key = split_store(spark, data_dir).latest()["key"][:24]
+    write_decision(spark, workspace(spark, "decisions", "study", key), record)
+    return use
+
+
+def study_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The whole study from raw articles: the test results of all kinds of models in one table.
+
+    The winners of :func:`baseline_study` in both scopes, the best style model and the
+    word-vector models, each chosen on validation.  If masking agency names costs the
+    politics winner much, style and word-vector models never see them.  The result is
+    written as a table and a CSV file.
+    """
+    baseline = baseline_study(spark, data_dir)
+    mask = masking_decision(spark, data_dir, baseline)
+    fits = LP.fit_style_models(spark, data_dir, LP.COEFFICIENT_C_GRID, mask)
+    style = fits[LP.best_style_field(fits)].predictions("test")
+    style = EV.classification_metrics(style, ["split"]).join(EV.roc_auc(style, ["split"]), "split", "left")
+    vectors = trained_vector_study(spark, data_dir, mask=mask)
+
+    def named(rows: DataFrame, **names: str | None) -> DataFrame:
+        return rows.withColumns({k: F.lit(v).cast("string") for k, v in names.items()}).select(
+            *COMPARED, *EV.METRIC_COLUMNS, "roc_auc")
+
+    rows = named(baseline.where("split = 'test'"), result_source="baseline", representation=None).unionByName(
+        named(style, result_source="linguistic", dataset_scope=SCOPE_POLITICS, model="linguistic_features_lr",
+              representation=None)).unionByName(
+        named(vectors, result_source="embedding", dataset_scope=SCOPE_POLITICS))
+    order = Window.orderBy(F.col("dataset_scope") != SCOPE_POLITICS, F.desc("f2"), "result_source", "model", "representation")
+    result = rows.select(F.row_number().over(order).alias("place"), *COMPARED,
+                         F.lit(mask).alias("use_source_normalization"), *EV.METRIC_COLUMNS, "roc_auc")
+    path = output or fresh_workspace(spark, "results", "study")
+    write_table(result, path)
+    return spark.read.schema(result.schema).parquet(f"{path}/parquet")
+
+
 # -- model store ----------------------------------------------------------------------
 
 MODEL_NAME = "sparse_chosen"
