@@ -38,6 +38,20 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 
+# Names that running text gives them, with their article.
+TITLES = {
+    "Apache-2.0": ["the Apache License 2.0", "the Apache 2.0 License"],
+    "MIT": ["the MIT License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "GPL-2.0": ["the GPL v2", "the GNU General Public License v2.0"],
+    "GPL-3.0": ["the GPL v3", "the GNU General Public License v3.0"],
+    "LGPL-3.0": ["the LGPL v3", "the GNU Lesser General Public License v3.0"],
+    "AGPL-3.0": ["the AGPL v3", "the GNU Affero General Public License v3.0"],
+    "MPL-2.0": ["the Mozilla Public License 2.0"],
+    "CC-BY-4.0": ["a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["a Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
 
 # Headers that licences recommend for source files.
 _GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
@@ -56,9 +70,11 @@ PLACES = 64
 
 
 def known_templates() -> list[tuple[str, str]]:
-    """Name and text of every notice, header and full licence text."""
+    """Name and text of every notice, tag, header and full licence text."""
     texts = sorted((Path(__file__).parent / "licence_texts").iterdir())
-    return [*NOTICES.items(), *HEADERS.items(), *((p.name, p.read_text("utf-8")) for p in texts)]
+    named = [(name, f"Licensed under {title}") for name, titles in TITLES.items() for title in titles]
+    tags = [(name, f"SPDX-License-Identifier: {name}") for name in NOTICES]
+    return [*NOTICES.items(), *named, *tags, *HEADERS.items(), *((p.name, p.read_text("utf-8")) for p in texts)]
 
 
 def words_of(text: Column) -> Column:

@@ -93,3 +93,49 @@ def test_whole_text_against_own_templates(spark):
     docs = spark.createDataFrame([(1, "a b c\nd e"), (2, "a b\nx y z")], "doc_id long, text string")
     found = licences.scan_licences(docs, {"own": "a b c d e f"}, 0.8, separator="$^").orderBy("doc_id").collect()
     assert [[round(m.dice, 3) for m in r.licences] for r in found] == [[round(8 / 9, 3)], []]
+
+
+def test_common_ways_to_name_a_licence(spark):
+    said = {"This project is licensed under the MIT License - see the LICENSE file.": "MIT",
+            "Licensed under the Apache License 2.0.": "Apache-2.0", "Licensed under the GPL v3.": "GPL-3.0",
+            "SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+            "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+            "It is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License, too.": "CC-BY-SA-4.0",
+            "Some of it is licensed under the GNU Lesser General Public License v3.0 or later.": "LGPL-3.0",
+            "The driver's license was issued under the old law, version 2.": None}
+    docs = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    found = {r.text: [m.licence for m in r.licences] for r in licences.scan_licences(docs).collect()}
+    assert found == {text: [name] if name else [] for text, name in said.items()}
+
+
+def test_matches_equal_a_comparison_of_all_windows(spark):
+    rng = np.random.default_rng(5)
+    templates = {"x": "a b c d e f a b", "y": "c d e a", "z": "f e d c b a f a c e"}
+    texts = [" ".join(rng.choice(list("abcdef"), rng.integers(0, 40))) for _ in range(150)]
+    for k in range(60):  # templates with one word changed, among other words
+        words = list(templates.values())[k % 3].split()
+        words[rng.integers(len(words))] = "g"
+        texts.append(f"{texts[k]} {' '.join(words)} {texts[k + 1]}")
+
+    def pairs(words):
+        return list(zip(words, words[1:]))
+
+    expected = {}
+    for i, text in enumerate(texts):
+        own, every = pairs(text.split()), []
+        for name, template in templates.items():
+            wanted = pairs(template.split())
+            for at in range(len(own)):
+                window = set(own[at : at + len(wanted)])
+                dice = 2 * len(window & set(wanted)) / (len(window) + len(set(wanted)))
+                if dice >= 0.8:
+                    every.append((dice, name, -at, len(wanted) + 1))
+        kept = []
+        for m in sorted(every, reverse=True):
+            if all(-m[2] >= -o[2] + o[3] or -o[2] >= -m[2] + m[3] for o in kept):
+                kept.append(m)
+        expected[i] = [(round(d, 9), name) for d, name, at, _ in sorted(kept, key=lambda m: -m[2])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.scan_licences(docs, templates)
+    assert {r.doc_id: [(round(m.dice, 9), m.licence) for m in r.licences] for r in found.collect()} == expected
+    assert sum(map(len, expected.values())) > 10
