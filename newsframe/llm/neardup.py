@@ -31,14 +31,15 @@ from pyspark.sql import functions as F
 from newsframe.llm.components import components
 from newsframe.llm.tables import scan_texts, stored
 from newsframe.llm.textarrays import Texts, mix
-from newsframe.operators.common import fits_broadcast
+from newsframe.operators.common import fits_broadcast, join_lookup
 
 CHUNKS, CHUNK_SLOTS, ERRORS = 4, 8, 2
 SLOTS = CHUNKS * CHUNK_SLOTS
 # Documents in one group are compared on full sets if at most so many slots differ.
 CHECKED_DISTANCE = 18
-# Shingles of either side of a comparison task.
-BLOCK_SHINGLES = 2_000_000
+# Shingles of either side of a comparison task; every set counts as at least SET_COST more.
+BLOCK_SHINGLES = 250_000
+SET_COST = 64
 # Up to so many grouped sets, about 100 bytes each, are sent to all executors to find their texts.
 BROADCAST_SETS = 200_000
 
@@ -175,11 +176,11 @@ def confirmed_links(members: DataFrame, pivots: DataFrame, percent: int) -> Data
         "grp", "node", "signature", "shingles", F.col("pivot.node").alias("a"),
         (100 * common >= percent * union).alias("core")), "compared")
 
-    weight = F.size("shingles").cast("long")
+    weight = F.size("shingles").cast("long") + SET_COST
     blocks = compared.groupBy("grp").agg(
         F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks"),
         F.ceil(F.sum(F.when(~F.col("core"), weight)) / BLOCK_SHINGLES).alias("probe_blocks"))
-    rest = compared.join(blocks.where("probe_blocks > 0"), "grp")
+    rest = join_lookup(compared, stored(blocks.where("probe_blocks > 0"), "blocks"), "grp", "inner")
     columns = ["grp", "node", "signature", "shingles", "core"]
     whole = rest.select(
         *columns, F.lit(False).alias("probe"), F.expr("pmod(xxhash64(node), blocks)").alias("block"),
@@ -188,7 +189,9 @@ def confirmed_links(members: DataFrame, pivots: DataFrame, percent: int) -> Data
         *columns, F.lit(True).alias("probe"),
         F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"),
         F.expr("pmod(xxhash64(node, 1), probe_blocks)").alias("probe_block"))
-    found = whole.unionByName(probes).groupBy("grp", "block", "probe_block").applyInArrow(
+    # Dealt by block, or all blocks of a group would stay in the task that holds the group.
+    dealt = whole.unionByName(probes).repartition("grp", "block", "probe_block")
+    found = dealt.groupBy("grp", "block", "probe_block").applyInArrow(
         lambda rows: link_block(rows, percent), "a long, b long")
     return compared.where("core").select("a", F.col("node").alias("b")).unionByName(found)
 
