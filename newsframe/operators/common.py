@@ -22,6 +22,9 @@ from newsframe.session import checkpoint_root
 # Lookup tables larger than this are joined with a shuffle instead of broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Keys that a split join takes out of the shuffle; each may bring a row of the dictionary along.
+FREQUENT_KEYS = 5_000
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -58,6 +61,35 @@ def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left",
     return big.join(side, on=on, how=how)
 
 
+def join_words(big: DataFrame, dictionary: DataFrame, on: str, how: str = "left",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Look up each row's word ``on`` in ``dictionary``, which holds a word at most once.
+
+    A dictionary of up to ``max_rows`` rows is broadcast.  For a larger one the join is
+    split, since a few words make up most of any text: entries of the most frequent
+    words are broadcast, and a shuffle looks up the rare ones.  Rows with a frequent
+    word or none travel through that shuffle too, but spread evenly, so the texts are
+    read only once more, to find the frequent words.  ``how``: ``left`` or ``inner``.
+    """
+    if fits_broadcast(dictionary, max_rows):
+        return big.join(F.broadcast(dictionary), on, how)
+    values = [c for c in dictionary.columns if c != on]
+    entries = dictionary.select(on, F.struct(*values).alias("_entry"))
+    top = big.agg(F.expr(f"approx_top_k(`{on}`, {FREQUENT_KEYS}, {20 * FREQUENT_KEYS})")).first()[0]
+    frequent = big.sparkSession.createDataFrame(
+        [(r["item"],) for r in top if r["item"] is not None], big.select(on).schema)
+    known = entries.join(F.broadcast(frequent), on, "left_semi")
+    frequent = frequent.join(F.broadcast(known), on, "left").select(
+        on, F.col("_entry").alias("_frequent"), F.lit(True).alias("_is_frequent"))
+    spread = F.when(F.col("_is_frequent") | F.col(on).isNull(), F.xxhash64(*big.columns)).otherwise(F.lit(0))
+    found = (big.join(F.broadcast(frequent), on, "left").withColumn("_spread", spread)
+             .join(entries.withColumn("_spread", F.lit(0).cast("long")), [on, "_spread"], "left")
+             .withColumn("_found", F.coalesce("_frequent", "_entry")))
+    found = found.where(F.col("_found").isNotNull()) if how == "inner" else found
+    rest = [c for c in big.columns if c != on]
+    return found.select(on, *rest, *[F.col("_found")[c].alias(c) for c in values])
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     """Join condition on ``cols`` where nulls compare equal."""
     conds = [left[c].eqNullSafe(right[c]) for c in cols]
