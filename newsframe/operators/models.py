@@ -164,10 +164,11 @@ def fit_newton(rows: DataFrame, dim: int, models: list[tuple[str, float]], tol:
 
     ``rows``: ``label`` and the array ``features`` of length ``dim``.  ``models`` lists
     the pairs of loss and C to fit side by side: ``logistic``, with a free intercept, or
-    ``squared_hinge``, whose intercept is penalised like a weight.  A pass over the rows
-    serves every model that has not converged; it sums their losses, gradients and
-    Hessians per partition and then by entry, so the driver gets about ``dim ** 2``
-    numbers a model.  Returns each model's weights with the intercept last.  If one class
+    ``squared_hinge``, whose intercept is penalised like a weight.  Models of one loss are
+    fitted by growing C, each from the one before, since a large C needs many more steps
+    from zero where the classes can be separated.  A pass over the rows serves one model of
+    each loss; it sums their losses, gradients and Hessians per partition and then by
+    entry, so the driver gets about ``dim ** 2`` numbers a model.  Returns each model's weights with the intercept last.  If one class
     is absent, the logistic weights are 0 and the intercept is infinite.
     """
     size = dim + 1
@@ -209,10 +210,19 @@ def fit_newton(rows: DataFrame, dim: int, models: list[tuple[str, float]], tol:
     if len(classes) < 2:
         one_sided = np.append(np.zeros(dim), np.inf if 1 in classes else -np.inf)
         fitted = {k: one_sided for k, (loss, _) in enumerate(models) if loss == "logistic"}
-    at = {k: np.zeros(size) for k in range(len(models)) if k not in fitted}
-    step = {k: np.zeros(size) for k in at}
-    bound = dict.fromkeys(at, np.inf)  # the loss a step must reach to be taken
-    slope = dict.fromkeys(at, 0.0)
+    waiting = sorted((k for k in range(len(models)) if k not in fitted), key=lambda k: models[k][1])
+    at, step = {}, {}
+    bound = dict.fromkeys(waiting, np.inf)  # the loss a step must reach to be taken
+    slope = dict.fromkeys(waiting, 0.0)
+
+    def start(loss: str, point: np.ndarray) -> None:
+        k = next((k for k in waiting if models[k][0] == loss), None)
+        if k is not None:
+            waiting.remove(k)
+            at[k], step[k] = point, np.zeros(size)
+
+    for loss in {loss for loss, _ in models}:
+        start(loss, np.zeros(size))
     for _ in range(max_passes):
         if not at:
             return [fitted[k] for k in range(len(models))]
@@ -228,7 +238,8 @@ def fit_newton(rows: DataFrame, dim: int, models: list[tuple[str, float]], tol:
             bound[k], slope[k] = value, gradient @ step[k]
             if -slope[k] <= tol * max(1.0, value):
                 fitted[k] = at.pop(k) + step[k]
-    raise RuntimeError(f"{len(at)} models did not converge in {max_passes} passes")
+                start(models[k][0], fitted[k])
+    raise RuntimeError(f"{len(at) + len(waiting)} models did not converge in {max_passes} passes")
 
 
 # -- Models on sparse rows -----------------------------------------------------
