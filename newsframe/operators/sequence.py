@@ -14,10 +14,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsframe.operators.vectorize import with_bigrams
+
 SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
 # Pre-tokenisation used for the vocabulary: letter runs, digit runs, single symbols.
 PIECE_PATTERN = r"\p{L}+|\p{N}+|[^\p{L}\p{N}\s]"
@@ -121,20 +123,28 @@ def subword_pieces(ids: F.Column, pad_id: int = 0) -> F.Column:
     return F.transform(F.filter(ids, lambda i: i != F.lit(pad_id)), lambda i: i.cast("string"))
 
 
-def fit_subword_classifier(train: DataFrame, vocab_size: int, reg: float = 1e-3,
-                           max_iter: int = 200, tol: float = 1e-6):
-    """A two-class softmax classifier over subword-id counts, fitted with MLlib.
+def _ordered_pieces(encoded: DataFrame, *keep: Column) -> DataFrame:
+    """``keep`` and the array ``pieces``: every subword, and every subword with the one after it."""
+    return encoded.select(*keep, subword_pieces(F.col("input_ids")).alias("_single")).withColumn(
+        "pieces", with_bigrams(F.col("_single"))).drop("_single")
+
+
+def fit_subword_classifier(train: DataFrame, reg: float = 1e-3, max_iter: int = 200, tol: float = 1e-6,
+                           buckets: int = 1 << 18):
+    """A two-class softmax classifier over subwords and their order, fitted with MLlib.
 
-    ``train`` holds ``input_ids`` and an integer ``label``.  The count
-    vocabulary is bounded by ``vocab_size``; the fit makes one pass over the
-    rows per iteration with tree-aggregated gradients.
+    ``train`` holds ``input_ids`` and an integer ``label``.  Features are counts of single
+    subwords and of neighbouring pairs, start and end marks included, so texts with the
+    same words in another order differ.  They are hashed to ``buckets`` weights a class,
+    which bounds the model whatever the corpus holds.  Each iteration is one pass over the
+    rows, whose gradients are summed by partition and then averaged.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import CountVectorizer
+    from pyspark.ml.feature import HashingTF
 
-    rows = train.select(subword_pieces(F.col("input_ids")).alias("pieces"), F.col("label").cast("double").alias("y"))
-    stages = [CountVectorizer(inputCol="pieces", outputCol="features", vocabSize=vocab_size),
+    rows = _ordered_pieces(train, F.col("label").cast("double").alias("y"))
+    stages = [HashingTF(inputCol="pieces", outputCol="features", numFeatures=buckets),
               LogisticRegression(featuresCol="features", labelCol="y", family="multinomial",
                                  regParam=reg, elasticNetParam=0.0, maxIter=max_iter, tol=tol)]
     model = Pipeline(stages=stages).fit(rows)
@@ -147,7 +157,7 @@ def score_with_classifier(encoded: DataFrame, model, keep: tuple[str, ...] = ())
     """Logits, predicted class and probability of class 1 from a fitted subword classifier."""
     from pyspark.ml.functions import vector_to_array
 
-    rows = encoded.select("article_id", *keep, "label", subword_pieces(F.col("input_ids")).alias("pieces"))
+    rows = _ordered_pieces(encoded, *map(F.col, ("article_id", *keep, "label")))
     scored = model.transform(rows).select("article_id", *keep, "label",
                                           vector_to_array("rawPrediction").alias("logits"))
     l0, l1 = F.col("logits")[0], F.col("logits")[1]

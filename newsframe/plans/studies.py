@@ -219,8 +219,8 @@ def transformer_scoring(spark: SparkSession, data_dir: str, max_length: int = 25
     """Score every article with a subword sequence classifier trained on the prepared train split.
 
     Texts are capped and encoded exactly as for :func:`encode_tokens`.  The
-    classifier is a two-class softmax over subword-id counts, fitted with
-    MLlib on the train split of the full prepared corpus; its raw margins are
+    classifier is a two-class softmax over subwords and neighbouring pairs, so word
+    order counts; MLlib fits it on the train split of the full prepared corpus; its raw margins are
     the logits.  A pretrained sequence model can be scored over the same
     encoded rows with ``score_sequences`` instead.  Rows: article_id, split
     (null for articles the prepared corpus dropped), label, logit_0, logit_1,
@@ -234,5 +234,5 @@ def transformer_scoring(spark: SparkSession, data_dir: str, max_length: int = 25
     vocab = SQ.wordpiece_vocabulary(docs, "model_text", vocab_size)
     encoded = S.materialize(SQ.encode(docs, "model_text", vocab, max_length, carry=("split",)))
     train = encoded.where((F.col("split") == "train") & F.col("label").isNotNull())
-    model = SQ.fit_subword_classifier(train, len(vocab), reg=reg)
+    model = SQ.fit_subword_classifier(train, reg=reg)
     return SQ.score_with_classifier(encoded, model, keep=("split",))

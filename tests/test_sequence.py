@@ -58,7 +58,7 @@ def test_classifier_held_out_accuracy(spark):
     docs = _docs(spark, rows)
     vocab = SQ.wordpiece_vocabulary(docs, "text", size=200)
     encoded = SQ.encode(docs, "text", vocab, MAX_LEN, carry=("split",)).persist()
-    model = SQ.fit_subword_classifier(encoded.where(F.col("split") == "train"), len(vocab))
+    model = SQ.fit_subword_classifier(encoded.where(F.col("split") == "train"))
     scored = SQ.score_with_classifier(encoded, model, keep=("split",)).collect()
     assert len(scored) == len(rows)
     held_out = [r for r in scored if r["split"] == "test" and r["article_id"] < 1000]
@@ -69,6 +69,21 @@ def test_classifier_held_out_accuracy(spark):
     encoded.unpersist()
 
 
+def test_classifier_tells_texts_apart_by_word_order_alone(spark):
+    # Made-up texts: both classes use the same words equally often.
+    names = ["anna", "ben", "carla", "dev", "emil", "fay"]
+    rows, pairs = [], [(a, b) for a in names for b in names if a != b]
+    for i, (a, b) in enumerate(pairs):
+        split = "test" if i % 4 == 0 else "train"
+        rows.append((2 * i, 1, split, f"{a} said nothing but {b} lied"))
+        rows.append((2 * i + 1, 0, split, f"{a} lied but {b} said nothing"))
+    docs = _docs(spark, rows)
+    encoded = SQ.encode(docs, "text", SQ.wordpiece_vocabulary(docs, "text", size=200), MAX_LEN, carry=("split",))
+    model = SQ.fit_subword_classifier(encoded.where(F.col("split") == "train"))
+    held_out = SQ.score_with_classifier(encoded, model, keep=("split",)).where("split = 'test'").collect()
+    assert len(held_out) == 16 and all(r["prediction"] == r["label"] for r in held_out)
+
+
 def test_transformer_scoring_scores_every_article_once(spark, data_root):
     out = studies.transformer_scoring(spark, os.path.join(data_root, "odd"), max_length=64, vocab_size=2000)
     got = out.collect()
@@ -83,4 +98,4 @@ def test_transformer_scoring_scores_every_article_once(spark, data_root):
 def test_a_fit_that_does_not_converge_raises(spark):
     train = spark.createDataFrame([([5, 6, 7 + k % 3], k % 2) for k in range(20)], "input_ids array<int>, label int")
     with pytest.raises(RuntimeError, match="did not converge"):
-        SQ.fit_subword_classifier(train, 10, max_iter=1)
+        SQ.fit_subword_classifier(train, max_iter=1)
