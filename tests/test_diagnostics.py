@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import os
 import shutil
+import uuid
 from pathlib import Path
 
 import numpy as np
@@ -124,9 +125,10 @@ def changed_copy(spark, source, target, change):
 
 
 def test_only_changed_texts_are_computed_again(spark, sf0001, tmp_path):
+    unseen = f"A new and wholly different text, {uuid.uuid4()}!"  # stored results may outlive a session
     first = F.col("article_id") == spark.read.parquet(f"{sf0001}/news_articles.parquet").agg(F.min("article_id")).first()[0]
     copy = changed_copy(spark, sf0001, tmp_path / "changed", lambda a: a.withColumn(
-        "text", F.when(first, "A new and wholly different text!").otherwise(F.col("text"))))
+        "text", F.when(first, unseen).otherwise(F.col("text"))))
 
     def parts(kind):
         return set(Path(workspace(spark, "cache", kind)).glob("*/*"))
