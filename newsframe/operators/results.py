@@ -90,3 +90,25 @@ def leaderboard(runs: DataFrame) -> DataFrame:
     return rows.select("run_id", "result_source", "model", "dataset_scope", "split",
                        F.col("f2_fake").alias("f2"), "accuracy", auc.alias("roc_auc"),
                        F.row_number().over(w).alias("place"))
+
+
+CHART_SOURCES = ("baseline", "linguistic", "embedding", "transformer")
+READABLE_MODELS = {"distilbert": "DistilBERT", "distilbert-base-uncased": "DistilBERT"}
+
+
+def model_comparison(runs: DataFrame, scope: str = PRIMARY_SCOPE) -> DataFrame:
+    """The best comparable run of each source and readable model label, in order of F2.
+
+    A run whose F2 is not a number ranks last.
+    """
+    rows = comparable_runs(runs).where(F.col("result_source").isin(*CHART_SOURCES) & (F.col("dataset_scope") == scope))
+    label = F.coalesce(*[F.when(F.col("model") == m, F.lit(name)) for m, name in READABLE_MODELS.items()],
+                       F.concat("representation", F.lit(" / "), "model"), "model")
+    f2 = F.when(~F.isnan("f2_fake"), F.col("f2_fake"))
+    best = rows.groupBy("result_source", label.alias("label")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.max(F.struct(f2.alias("_f2"), -F.col("run_id"), "run_id", "split", F.col("f2_fake").alias("f2"),
+                       F.col("recall_fake").alias("recall"), "accuracy")).alias("_best"))
+    order = Window.orderBy(F.desc_nulls_last("_best._f2"), "result_source", "label")
+    return best.select(F.row_number().over(order).alias("place"), "result_source", "label", "runs",
+                       *[F.col(f"_best.{c}").alias(c) for c in ("run_id", "split", "f2", "recall", "accuracy")])

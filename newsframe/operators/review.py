@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.functions.text import strip_ws
+from newsframe.operators.common import join_lookup
 
 # The error taxonomy reviewers choose from, in reporting order.
 TAXONOMY = (
@@ -80,3 +81,35 @@ def category_comparison(df: DataFrame, models: tuple[str, ...] = ("bow_linear_sv
     one = F.lit(1).alias("_one")
     gate = n_complete.where(F.col("_k") == len(models)).select(one)
     return cats.select("*", one).join(F.broadcast(gate), "_one", "inner").drop("_one")
+
+
+ISSUES = ("no_article", "label_changed", "text_changed", "wrong_type", "two_categories")
+
+
+def with_issues(reviews: DataFrame, articles: DataFrame, fragment_len: int = 300) -> DataFrame:
+    """Distinct reviews with the array ``issues``: why a review does not fit its article, empty if it does.
+
+    * ``no_article``: no article has its id; the next two then don't apply
+    * ``label_changed``, ``text_changed``: the label, or the title or start of the text, differs
+    * ``wrong_type``: neither a false positive nor a false negative by its own label and prediction
+    * ``two_categories``: reviews of the same model's error name different categories
+    """
+    reviews = reviews.distinct()
+    named = reviews.groupBy("news_id", "model").agg((F.min(_stripped()) != F.max(_stripped())).alias("_differ"))
+    start = F.substring(F.coalesce("text", F.lit("")), 1, fragment_len)
+    wanted = reviews.select(F.col("news_id").alias("article_id")).distinct()
+    found = join_lookup(articles, wanted, "article_id", "left_semi").select(
+        F.col("article_id").alias("news_id"),
+        F.struct(F.col("label"), F.col("title"), start.alias("start")).alias("_article"))
+    article, kind = F.col("_article"), F.upper("error_type")
+    same_text = F.col("title").eqNullSafe(article["title"]) & F.col("text_fragment").eqNullSafe(article["start"])
+    false_alarm = (kind == "FP") & (F.col("true_label") == 0) & (F.col("prediction") == 1)
+    missed = (kind == "FN") & (F.col("true_label") == 1) & (F.col("prediction") == 0)
+    tests = (article.isNull(),
+             article.isNotNull() & ~F.col("true_label").eqNullSafe(article["label"]),
+             article.isNotNull() & ~same_text,
+             ~F.coalesce(false_alarm | missed, F.lit(False)),
+             F.col("_differ"))
+    issues = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in zip(ISSUES, tests)]))
+    return reviews.join(named, ["news_id", "model"]).join(found, "news_id", "left").select(
+        *reviews.columns, issues.alias("issues"))

@@ -8,7 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from newsframe.operators import results as R
 from newsframe.operators import review as RV
-from newsframe.session import fresh_workspace
+from newsframe.session import checkpoint_root, fresh_workspace
 from newsframe.sources import tables
 from newsframe.sources.records import write_table
 
@@ -108,3 +108,25 @@ def annotation_review(spark: SparkSession, data_dir: str, strict: bool = False,
     complete = spark.read.parquet(f"{output}/status").where(F.col("complete")).select("model")
     cats = RV.error_categories(reviews)
     return cats.join(complete, cats["model"].eqNullSafe(complete["model"]), "left_semi")
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart-ready comparison of all models on politics: the best comparable logged run of each."""
+    return R.model_comparison(_runs(spark, data_dir))
+
+
+def audit_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Numbers of reviews that no longer fit their article, for each article, model and issue.
+
+    The new folder ``output`` gets two tables: ``sound`` reviews, and ``set_aside`` those with issues.
+    """
+    reviews = _reviews(spark, data_dir)
+    RV.check_columns(reviews)
+    output = output or fresh_workspace(spark, "review", "audit")
+    checkpoint_root(spark)
+    audited = RV.with_issues(reviews, tables.news_articles(spark, data_dir)).checkpoint()
+    sound = F.size("issues") == 0
+    audited.where(sound).drop("issues").write.parquet(f"{output}/sound")
+    audited.where(~sound).write.parquet(f"{output}/set_aside")
+    return audited.select("news_id", "model", F.explode("issues").alias("issue")).groupBy(
+        "news_id", "model", "issue").agg(F.count(F.lit(1)).alias("reviews"))
