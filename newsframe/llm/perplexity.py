@@ -36,8 +36,9 @@ from newsframe.llm.textarrays import Texts, mix, per_text, slices
 from newsframe.operators.common import fits_broadcast, widen
 
 ORDER = 4
-# Characters are told apart by the low 12 bits of their code points.
-BITS = 12
+# Four characters fill a 64-bit key.  Code points up to U+FFFF are told apart; those beyond it
+# count as the character with the same low bits.
+BITS = 16
 # Up to so many n-grams of the highest order are broadcast; lower orders have no more.
 IN_MEMORY = 1 << 23
 MERGE_EVERY = 8_000_000
@@ -54,6 +55,8 @@ def symbols(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     wide = ~lead[ends]
     before = data[ends[wide] - 1].astype(np.int64)
     low[wide] = ((before & 63) << 6) | (low[wide] & 63)
+    longer = np.flatnonzero(wide)[(before & 0xC0) == 0x80]  # three or four bytes
+    low[longer] |= (data[ends[longer] - 2].astype(np.int64) & 15) << 12
     return low, np.searchsorted(ends, texts.offsets)
 
 
@@ -176,7 +179,8 @@ class LargeModel:
                 grams.select(F.col("gram").alias("_key"), F.col("logp").alias("_seen")), "_key", "left")
             rest = rest.select("gram", F.coalesce("_seen", "logp").alias("logp"))
             # What the next order leaves to this one, if it knows the context.
-            rest = rest.withColumn("_key", F.shiftright(_suffix(k + 1), BITS)).join(
+            gram = _suffix(k + 1) if k + 1 < self.order else F.col("gram")
+            rest = rest.withColumn("_key", F.shiftright(gram, BITS)).join(
                 self.levels[k][1].select(F.col("context").alias("_key"), "left"), "_key", "left")
             left = F.greatest(F.coalesce("left", F.lit(1.0)), F.lit(1e-9))
             rest = rest.select("gram", (F.col("logp") + F.log(left)).alias("logp"))

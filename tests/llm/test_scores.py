@@ -77,6 +77,13 @@ def test_base_counts_match_a_plain_count():
         assert got == [len(words), len("".join(words)), sum(text.count(c) for c in "#*$%&|<>"), repeats, len(covered)]
 
 
+def test_characters_are_told_apart():
+    text = "aé߿ࠀ一帀\uffee\U0001f600"
+    for _, _, batch in slices(pa.array([text, None, text[::-1]])):
+        codes, offsets = perplexity.symbols(batch)
+    assert codes.tolist() == [ord(c) & 0xFFFF for c in text + text[::-1]] and offsets.tolist() == [0, 8, 8, 16]
+
+
 def test_model_is_a_distribution_and_rules_keep_prose(corpus):
     docs, _ = corpus
     model = perplexity.fit(docs)
@@ -96,6 +103,10 @@ def test_model_is_a_distribution_and_rules_keep_prose(corpus):
 
 def test_a_model_too_large_for_memory_keeps_every_ngram(corpus):
     docs = corpus[0].limit(300)
+    # Runs of neighbouring characters, made up for the test, whose keys need all bits.
+    wide = [(5100 + i, "".join(chr(start + k * k % 40) for k in range(60)), "zz", "x")
+            for i, start in enumerate((0x4E00, 0x5E00, 0xF900, 0x1F600))]
+    docs = docs.unionByName(docs.sparkSession.createDataFrame(wide, DOCS))
     small, large = perplexity.fit(docs), perplexity.fit(docs, in_memory=400)
     assert isinstance(large, perplexity.LargeModel) and large.levels[-1][0].count() == len(small.levels[-1].keys) > 400
     noise = "".join(random.Random(1).choices("xqzwv jpé", k=500))
