@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsframe.llm.tables import stored
+from newsframe.llm.tables import merge_join, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -24,14 +24,14 @@ def components(edges: DataFrame) -> DataFrame:
         to = stored(both.groupBy("a").agg(F.min("b").alias("to")).select(
             F.col("a").alias("node"), F.least("a", "to").alias("to")), "targets")
         steps.append(to)
-        moved = (left.join(to.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
-                 .join(to.select(F.col("node").alias("b"), F.col("to").alias("y")), "b"))
+        moved = merge_join(left, to.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
+        moved = merge_join(moved, to.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
         left = stored(moved.where("x != y").select(
             F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "edges")
     if not steps:
         return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found = steps[0].withColumnRenamed("to", "component")
     for to in steps[1:]:
-        found = found.join(to.withColumnRenamed("node", "component"), "component", "left").select(
+        found = merge_join(found, to.withColumnRenamed("node", "component"), "component", "left").select(
             "node", F.coalesce("to", "component").alias("component"))
     return found

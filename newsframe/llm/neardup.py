@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.llm.components import components
-from newsframe.llm.tables import scan_texts, stored
+from newsframe.llm.tables import merge_join, scan_texts, stored
 from newsframe.llm.textarrays import Texts, mix
 from newsframe.operators.common import fits_broadcast, join_lookup
 
@@ -122,7 +122,7 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     keyed = sets.select("node", F.explode(chunk_keys(F.col("signature"))).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last"))
     shared = shared.where("a != last").select("key", "a")
-    edges = keyed.withColumnRenamed("node", "b").join(shared, "key").where("a != b")
+    edges = merge_join(keyed.withColumnRenamed("node", "b"), shared, "key").where("a != b")
     return components(edges.select("a", "b")).withColumnRenamed("component", "grp")
 
 
@@ -172,7 +172,7 @@ def confirmed_links(members: DataFrame, pivots: DataFrame, percent: int) -> Data
     """
     common = F.size(F.array_intersect("shingles", "pivot.shingles"))
     union = F.size("shingles") + F.size("pivot.shingles") - common
-    compared = stored(members.join(pivots, "grp").select(
+    compared = stored(merge_join(members, pivots, "grp").select(
         "grp", "node", "signature", "shingles", F.col("pivot.node").alias("a"),
         (100 * common >= percent * union).alias("core")), "compared")
 
@@ -180,7 +180,7 @@ def confirmed_links(members: DataFrame, pivots: DataFrame, percent: int) -> Data
     blocks = compared.groupBy("grp").agg(
         F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks"),
         F.ceil(F.sum(F.when(~F.col("core"), weight)) / BLOCK_SHINGLES).alias("probe_blocks"))
-    rest = join_lookup(compared, stored(blocks.where("probe_blocks > 0"), "blocks"), "grp", "inner")
+    rest = join_lookup(compared, stored(blocks.where("probe_blocks > 0"), "blocks"), "grp", "inner", BROADCAST_SETS)
     columns = ["grp", "node", "signature", "shingles", "core"]
     whole = rest.select(
         *columns, F.lit(False).alias("probe"), F.expr("pmod(xxhash64(node), blocks)").alias("block"),
@@ -209,24 +209,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     sets = stored(signed.where("n_shingles > 0").groupBy("node").agg(
         F.min("id").alias("least_id"), F.count(F.lit(1)).alias("copies"),
         F.min("signature").alias("signature"), F.min("row").alias("row")), "sets")
-    groups = stored(candidate_groups(sets).join(sets, "node"), "groups")
+    groups = stored(merge_join(candidate_groups(sets), sets, "node"), "groups")
 
     # Read one text of each grouped set again, rather than keep the shingles of all texts.
     most = groups.groupBy("grp").agg(F.max_by("node", F.struct("copies", "node")).alias("most"))
-    wanted = groups.join(most, "grp").select(
+    wanted = merge_join(groups, most, "grp").select(
         "row", "grp", "signature", (F.col("node") == F.col("most")).alias("first"))
-    if fits_broadcast(groups.select("row"), BROADCAST_SETS):  # else all texts are shuffled by row
-        wanted = F.broadcast(wanted)
+    # Beyond BROADCAST_SETS all texts are shuffled by row.
+    wanted = F.broadcast(wanted) if fits_broadcast(groups.select("row"), BROADCAST_SETS) else wanted.hint("merge")
     texts = source.select("row", "text").join(wanted, "row").dropDuplicates(["row"]).drop("row")
     pivots = shingled(texts.where("first"), words).select("grp", F.struct("node", "shingles").alias("pivot"))
     links = confirmed_links(shingled(texts, words), pivots, percent)
     linked = components(links)
 
-    parts = sets.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = merge_join(sets, linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = parts.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = parts.join(least, "component").select("node", "component_id")
+    named = merge_join(parts, least, "component").select("node", "component_id")
     alone = F.col("n_shingles") == 0
-    result = signed.drop("signature", "row").join(named, "node", "left").withColumn(
+    result = merge_join(signed.drop("signature", "row"), named, "node", "left").withColumn(
         "component_id", F.when(alone, F.col("id")).otherwise(F.col("component_id")))
     return result.select(F.col("id").alias(id_col), "n_shingles", "component_id",
                          F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

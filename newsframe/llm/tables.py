@@ -37,6 +37,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def merge_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join two tables that grow with the corpus, without broadcasting either.
+
+    Spark would broadcast tables up to its size limit, and the driver holds each of them
+    several times over; a plan with many such joins fills its memory.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[], None]]:
     """Tables that :func:`stored` writes in this block are deleted at its end, except the last.

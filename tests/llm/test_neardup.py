@@ -78,3 +78,13 @@ def test_components_of_a_long_chain(spark):
     assert len(found) == 300
     assert len({found[n] for n in nodes[:200]}) == len({found[n] for n in nodes[200:]}) == 1
     assert found[nodes[0]] != found[nodes[-1]]
+
+
+def test_growing_tables_are_not_broadcast(spark):
+    chain = spark.range(200).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    grouped = components(chain)
+    assert grouped.select("component").distinct().count() == 1
+    docs = spark.createDataFrame(made_up_rows(), "doc_id long, text string")
+    for found in (grouped, neardup.near_duplicates(docs)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
