@@ -240,4 +240,4 @@ def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "
     """
     keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
     kept = near_duplicates(keyed, words, percent, "_row", text_col).where("kept").select("_row")
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return merge_join(keyed, kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

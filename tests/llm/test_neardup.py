@@ -85,6 +85,6 @@ def test_growing_tables_are_not_broadcast(spark):
     grouped = components(chain)
     assert grouped.select("component").distinct().count() == 1
     docs = spark.createDataFrame(made_up_rows(), "doc_id long, text string")
-    for found in (grouped, neardup.near_duplicates(docs)):
+    for found in (grouped, neardup.near_duplicates(docs), neardup.keep_one(docs)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
