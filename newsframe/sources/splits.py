@@ -3,7 +3,7 @@
 Layout below a store root::
 
     attempts/<attempt>/parquet/scope=<s>/split=<t>/part-*.parquet
-    attempts/<attempt>/csv/scope=<s>/split=<t>/part-*.csv
+    attempts/<attempt>/csv/scope=<s>/split=<t>/part-*.csv.gz
     _manifest/<millis>-<attempt>/part-*.json     one row: key, attempt, formats, row counts
 
 A write goes to a fresh attempt folder and becomes visible only when its
@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +50,15 @@ SPLIT_SCHEMA = T.StructType([
 STRING_COLUMNS = [f.name for f in SPLIT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 
 # CSV options that round-trip embedded quotes, line breaks and edge spaces.
-CSV_WRITE = {"header": "true", "escape": '"', "quote": '"',
+CSV_WRITE = {"header": "true", "escape": '"', "quote": '"', "compression": "gzip", "zlib.compress.level": "BEST_SPEED",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# A task keeps a file open for every scope and split, so its row groups have to be small.
+PARQUET_WRITE = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("attempt", T.StringType()),
@@ -62,6 +68,20 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, files: int = 16) -> Iterator[None]:
+    """Let tasks write up to ``files`` partitions of a table side by side.
+
+    Otherwise Spark sorts whole rows by partition first, and long texts spill to disk.
+    """
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, files)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
 class SplitStore:
     """Versioned, atomically published split tables below ``root``."""
 
@@ -103,12 +123,15 @@ class SplitStore:
             raise ValueError(f"unsupported format {sorted(unknown)}")
         source = df
         if "parquet" in formats:
-            df.write.mode("errorifexists").partitionBy("scope", "split").parquet(f"{base}/parquet")
+            with unsorted_writes(self.spark):
+                (df.write.mode("errorifexists").partitionBy("scope", "split")
+                 .options(**PARQUET_WRITE).parquet(f"{base}/parquet"))
             # Further copies read the stored rows instead of recomputing the plan.
             source = self.spark.read.schema(df.schema).parquet(f"{base}/parquet").select(*df.columns)
         if "csv" in formats:
-            (source.write.mode("errorifexists").partitionBy("scope", "split")
-             .options(**CSV_WRITE).csv(f"{base}/csv"))
+            with unsorted_writes(self.spark):
+                (source.write.mode("errorifexists").partitionBy("scope", "split")
+                 .options(**CSV_WRITE).csv(f"{base}/csv"))
         self._publish(key, attempt, list(formats), counts or {})
         return self.latest()
 
