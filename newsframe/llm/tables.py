@@ -11,12 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsframe.llm.textarrays import SLICE_BYTES, Texts, slices
-from newsframe.operators.common import widen
+from newsframe.operators.common import limit_batches, widen
 from newsframe.session import fresh_workspace
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
-
 # For each open block of :func:`temporary_tables`, the folders written in it.
 _temporary: list[list[str]] = []
 
@@ -106,12 +103,9 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
 def map_batches(df: DataFrame, run: Callable, schema) -> DataFrame:
     """``df.mapInArrow`` for tables with long texts, whose column names may hold dots.
 
-    Columns go by position.  A session that sends batches of more than ``BATCH_BYTES``
-    to Python is set to that size, since a task holds a batch several times over.
+    Columns go by position.
     """
-    conf = df.sparkSession.conf
-    if not 0 < int(conf.get(BATCH_SETTING).rstrip("b")) <= BATCH_BYTES:
-        conf.set(BATCH_SETTING, BATCH_BYTES)
+    limit_batches(df.sparkSession)
     return df.toDF(*[f"c{k}" for k in range(len(df.columns))]).mapInArrow(run, schema)
 
 
