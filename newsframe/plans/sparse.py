@@ -59,7 +59,7 @@ def grid_text_configs(masked: bool = False) -> list[TextConfig]:
 @dataclass
 class SparseFeatures:
     docs: DataFrame       # text keys..., article_id, split, label (one row per document and text config)
-    counts: DataFrame     # text keys..., ids..., term, count
+    counts: DataFrame     # text keys..., ids..., norms, term_rank, count (known terms)
     vocab: DataFrame      # text keys..., max_features, term, term_idx, term_rank, total_count, doc_freq, idf
     features: DataFrame   # run keys..., ids..., term, term_idx, value
 
@@ -90,10 +90,9 @@ def sparse_features(spark: SparkSession, data_dir: str, configs: list[TextConfig
                     scope: str = SCOPE_POLITICS) -> SparseFeatures:
     """Features of every configuration, vocabularies fitted on the train split only."""
     docs = config_documents(spark, data_dir, configs, scope)
-    counts = materialize(V.term_counts(docs, TEXT_KEYS, "terms", DOC_IDS))
-    train_docs = docs.where(F.col("split") == "train").select(*TEXT_KEYS, "article_id")
-    ranked = V.vocabulary(counts.where(F.col("split") == "train"), train_docs, TEXT_KEYS, max(sizes))
+    ranked = train_vocabulary(docs, max(sizes))
     vocab = V.cut_vocabulary(ranked, TEXT_KEYS, list(sizes))
+    counts = TA.known_terms(materialize(TA.encode_terms(docs, ranked, TEXT_KEYS, DOC_IDS, sizes)), sizes)
     features = V.weighted_terms(counts, vocab, TEXT_KEYS, weightings, DOC_IDS)
     return SparseFeatures(docs.select(*TEXT_KEYS, *DOC_IDS), counts, vocab, features)
 

@@ -37,3 +37,6 @@ def test_stored_tables_have_no_row_for_each_term_of_a_document(spark, sf0001, mo
     monkeypatch.setattr(S, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
     S.naive_bayes_grid_wide(spark, sf0001)
     assert stored and not any("article_id" in df.columns for df in stored)
+    stored.clear()
+    articles = S.default_features(spark, sf0001).docs.count()
+    assert [df.count() for df in stored if "article_id" in df.columns] == [articles]
