@@ -114,3 +114,14 @@ def test_sparse_logistic_is_stationary(spark):
     X, y = _dense(data, 12)
     s = 1 / (1 + np.exp(y * (X @ w + b)))
     assert np.max(np.abs(w - X.T @ (y * s))) < 1e-4 and abs(np.sum(y * s)) < 1e-4
+
+
+def test_models_fitted_side_by_side_equal_single_fits(spark):
+    df, data = _sparse_problem(spark, seed=3)
+    models = [("logistic_regression", 1.0), ("linear_svm", 1.0)]
+    for (w, b), (family, c) in zip(M.fit_sparse_models(df, 12, models), models):
+        alone, intercept = M.fit_sparse(df, 12, family, c)
+        np.testing.assert_allclose([*w, b], [*alone, intercept], atol=1e-6)
+    one_class = df.where("label = 1")
+    (w, b), (_, bounded) = M.fit_sparse_models(one_class, 12, models)
+    assert not w.any() and b == np.inf and np.isfinite(bounded)
