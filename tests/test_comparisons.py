@@ -1,8 +1,9 @@
-"""Jobs that compare linear models prepare their features once."""
+"""Jobs that compare linear models prepare their features once and fit them together."""
 
 import pytest
 
-from newsframe.plans import sparse, studies
+from newsframe.operators import gridfit as G
+from newsframe.plans import diagnostics, sparse, studies
 
 
 @pytest.mark.parametrize("job, kinds", [(sparse.term_overlap, 1), (studies.model_explanation, 2)])
@@ -11,3 +12,16 @@ def test_features_are_prepared_once_for_each_kind_of_terms(spark, sf0001, monkey
     monkeypatch.setattr(sparse, "sparse_features", lambda *args, **options: calls.append(1) or prepare(*args, **options))
     job(spark, sf0001)
     assert len(calls) == kinds
+
+
+@pytest.mark.parametrize("job", [diagnostics.shared_errors])
+def test_models_are_fitted_together(spark, sf0001, monkeypatch, job):
+    fitted, fit = [], G.fit_models
+
+    def noted(blocks, groups, models, *args, **options):
+        fitted.append([m.family for m in models["all"]])
+        return fit(blocks, groups, models, *args, **options)
+
+    monkeypatch.setattr(G, "fit_models", noted)
+    job(spark, sf0001)
+    assert fitted == [[G.LOGISTIC, G.SQUARED_HINGE]]
