@@ -3,7 +3,7 @@
 import pytest
 
 from newsframe.operators import gridfit as G
-from newsframe.plans import diagnostics, sparse, studies
+from newsframe.plans import audits, diagnostics, sparse, studies
 
 
 @pytest.mark.parametrize("job, kinds", [(sparse.term_overlap, 1), (studies.model_explanation, 2)])
@@ -14,7 +14,7 @@ def test_features_are_prepared_once_for_each_kind_of_terms(spark, sf0001, monkey
     assert len(calls) == kinds
 
 
-@pytest.mark.parametrize("job", [diagnostics.shared_errors])
+@pytest.mark.parametrize("job", [diagnostics.shared_errors, audits.model_lead])
 def test_models_are_fitted_together(spark, sf0001, monkeypatch, job):
     fitted, fit = [], G.fit_models
 
