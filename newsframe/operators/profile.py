@@ -261,17 +261,31 @@ _MG_SCHEMA = T.StructType([T.StructField("label", T.IntegerType()), T.StructFiel
                            T.StructField("count", T.LongType())])
 
 
-def _misra_gries(counters: int):
+def _misra_gries(counters: int, slice_words: int = 500_000):
+    """Summarise a task's words, of which it holds about ``slice_words`` at once."""
+    def cut(counts: pd.Series) -> pd.Series:
+        if len(counts) <= counters:
+            return counts
+        least = counts.nlargest(counters + 1).iloc[-1]
+        return counts[counts > least] - least
+
     def reduce_partition(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        words = pd.concat(frames, ignore_index=True)
-        for label, part in words.groupby("label"):
-            counts = part["word"].value_counts()
-            if len(counts) > counters:
-                cut = counts.iloc[counters]
-                counts = counts[counts > cut] - cut
+        held: dict[int, pd.Series] = {}
+
+        def add(frames: list[pd.DataFrame]) -> None:
+            for label, part in pd.concat(frames, ignore_index=True).groupby("label"):
+                counts = part["word"].value_counts()
+                held[label] = cut(held[label].add(counts, fill_value=0) if label in held else counts)
+
+        waiting: list[pd.DataFrame] = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= slice_words:
+                add(waiting)
+                waiting = []
+        if waiting:
+            add(waiting)
+        for label, counts in held.items():
             yield pd.DataFrame({"label": label, "word": counts.index.astype(str),
                                 "count": counts.values.astype("int64")})
     return reduce_partition
@@ -281,8 +295,8 @@ def approx_top_words(df: DataFrame, text_col: str = "full_text", support: float
                      counters: int = 2000) -> DataFrame:
     """Frequent words per class with mergeable Misra-Gries summaries.
 
-    Each partition keeps ``counters`` counters per class (an undercount of at
-    most ``W / (counters + 1)`` for ``W`` word occurrences); partition summaries
+    Each partition reads its words in slices and keeps ``counters`` counters per class (an
+    undercount of at most ``W / (counters + 1)`` for ``W`` word occurrences); partition summaries
     are merged by summing and cutting at the ``counters + 1``-th largest count
     again, which keeps the total undercount within ``W / (counters + 1)``.
     Words whose estimate reaches ``(support - 1 / (counters + 1)) * W`` are
