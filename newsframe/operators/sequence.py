@@ -24,6 +24,9 @@ SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
 # Pre-tokenisation used for the vocabulary: letter runs, digit runs, single symbols.
 PIECE_PATTERN = r"\p{L}+|\p{N}+|[^\p{L}\p{N}\s]"
 
+# Documents that a task encodes at a time.
+ENCODED_AT_ONCE = 500
+
 
 def wordpiece_vocabulary(docs: DataFrame, text_col: str, size: int = 30_000) -> list[str]:
     """A WordPiece vocabulary of at most ``size`` entries built from corpus word counts.
@@ -82,16 +85,18 @@ def encode(docs: DataFrame, text_col: str, vocab: list[str], max_length: int = 2
 
     def run(batches):
         tok = tokenizer()
-        for pdf in batches:
+        # An encoding takes far more memory than its ids, so few are held at once.
+        for pdf in (batch.iloc[first : first + ENCODED_AT_ONCE] for batch in batches
+                    for first in range(0, len(batch), ENCODED_AT_ONCE)):
             texts = pdf[text_col].fillna("").astype(str).tolist()
             enc = tok.encode_batch(texts)
             yield pd.DataFrame({
                 "article_id": pdf["article_id"].astype("int64"),
-                "input_ids": [e.ids for e in enc],
-                "attention_mask": [e.attention_mask for e in enc],
+                "input_ids": [np.array(e.ids, np.int32) for e in enc],
+                "attention_mask": [np.array(e.attention_mask, np.int32) for e in enc],
                 "label": pdf["label"].astype("int32"),
                 **{c: pdf[c] for c in carry},
-            })
+            }, index=pdf.index)
     return docs.select("article_id", text_col, "label", *carry).mapInPandas(run, schema)
 
 

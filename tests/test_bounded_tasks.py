@@ -4,6 +4,7 @@ import weakref
 
 import pandas as pd
 
+from newsframe.operators import sequence as SQ
 from newsframe.operators.profile import _misra_gries
 
 
@@ -21,3 +22,23 @@ def test_word_counters_release_earlier_words():
     found = pd.concat(_misra_gries(9, slice_words=20)(batches()))
     counts = dict(zip(found["word"], found["count"]))
     assert len(counts) <= 9 and 300 - 500 / 10 <= counts["often"] <= 300
+
+
+def test_encoder_works_on_few_documents_at_a_time():
+    class Docs:
+        """Stands in for a table and keeps the function that its tasks would run."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, run, schema):
+            return run
+
+    vocab = [*SQ.SPECIAL_TOKENS, "word", "other"]
+    run = SQ.encode(Docs(), "text", vocab, 6)
+    docs = pd.DataFrame({"article_id": range(1201), "text": ["word", "other word", None] * 400 + ["word"], "label": 1})
+    parts = list(run(iter([docs])))
+    assert max(map(len, parts)) <= 500
+    whole = pd.concat(parts)
+    assert whole["article_id"].tolist() == list(range(1201))
+    assert [list(ids) for ids in whole["input_ids"][:3]] == [[2, 5, 3, 0, 0, 0], [2, 6, 5, 3, 0, 0], [2, 3, 0, 0, 0, 0]]
