@@ -1,9 +1,10 @@
-"""Python tasks hold a bounded part of their rows."""
+"""Python tasks hold a bounded part of their rows, and fits of moderate size run in one task."""
 
 import weakref
 
 import pandas as pd
 
+from newsframe.operators import gridfit as G
 from newsframe.operators import sequence as SQ
 from newsframe.operators.profile import _misra_gries
 
@@ -42,3 +43,15 @@ def test_encoder_works_on_few_documents_at_a_time():
     whole = pd.concat(parts)
     assert whole["article_id"].tolist() == list(range(1201))
     assert [list(ids) for ids in whole["input_ids"][:3]] == [[2, 5, 3, 0, 0, 0], [2, 6, 5, 3, 0, 0], [2, 3, 0, 0, 0, 0]]
+
+
+def test_three_million_entries_are_fitted_without_passes(spark, monkeypatch):
+    monkeypatch.setattr(G, "fit_spread", None)
+    docs = spark.createDataFrame(
+        [("g", "train", k, k % 2, [(k % 2, 1.0, 1.0)], [1.0]) for k in range(6)],
+        "grp string, split string, article_id long, label int, "
+        "terms array<struct<idx: int, count: double, weight: double>>, norms array<double>")
+    # The size is only claimed, so that the test stays small.
+    group = {"g": G.Group(terms=2, entries=3_000_000, longest=2.0)}
+    fitted = G.fit_models(G.sparse_blocks(docs), group, {"g": [G.Model(G.LOGISTIC, 1.0, 2, "bow")]}, (2,)).first()
+    assert fitted["weights"][1] > 0 > fitted["weights"][0]
